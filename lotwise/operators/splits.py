@@ -22,6 +22,10 @@ class Selection:
     last: int
     held_out: range = range(0)
 
+    @property
+    def size(self) -> int:
+        return self.last - len(range(self.held_out.start, min(self.held_out.stop, self.last + 1)))
+
     def holds_out(self, rank):
         """Works on a Column of ranks as on an array of them, and so does ``learns_from``."""
         return (rank >= self.held_out.start) & (rank < self.held_out.stop)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import boxcox, inverse_boxcox
 from lotwise.operators.distributions import density_curves, full_histograms, shape_moments
-from lotwise.operators.targets import fit_boxcox, positive_shift, usable
-from lotwise.sources.tables import from_records, read_table
+from lotwise.operators.targets import fit_boxcox, positive_shift
+from lotwise.plans.inputs import usable_listings
+from lotwise.sources.tables import from_records
 
 # The Box-Cox exponent of an earlier lot. Holding it fixed makes the figures of different lots comparable.
 STANDING_EXPONENT = 0.18301396146066823
@@ -18,7 +19,7 @@ TARGETS = ("price", "price_log", "price_boxcox")
 
 def boxcox_lambda(spark: SparkSession, source: str) -> DataFrame:
     """The Box-Cox exponent under which the prices are most nearly normal, with its log-likelihood."""
-    fit = fit_boxcox(usable(read_table(spark, source, "priced_listings")), "price")
+    fit = fit_boxcox(usable_listings(spark, source), "price")
     schema = {"listings": "bigint", "best_lambda": "double", "log_likelihood": "double"}
     return from_records(spark, [dict(zip(schema, fit))], schema)
 
@@ -57,5 +58,5 @@ def target_moments(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _targets(spark: SparkSession, source: str, exponent: float = STANDING_EXPONENT) -> DataFrame:
-    listings = usable(read_table(spark, source, "priced_listings"))
+    listings = usable_listings(spark, source)
     return listings.withColumn("price_boxcox", boxcox(F.col("price"), exponent))
