@@ -84,6 +84,7 @@ class Page:
         self.elements = [Element("", {}, frozenset(), -1, None, 1, [], 0, 0, 0)]
         self._by_mark: dict[str, list[int]] = defaultdict(list)
         self._open = self.elements[:]
+        self._open_tags: dict[str, int] = defaultdict(int)
         done = 0
         for markup in _MARKUP.finditer(html):
             start, end = markup.span()
@@ -148,18 +149,20 @@ class Page:
         )
         self.elements.append(element)
         self._open.append(element)
+        self._open_tags[tag] += 1
         for mark in marks:
             self._by_mark[mark].append(number)
         if empty:
             self._close(end)
 
     def _end_tag(self, tag: str, end: int) -> None:
-        if self._open[-1].tag == tag or any(element.tag == tag for element in reversed(self._open)):
+        if self._open_tags[tag]:
             while self._close(end).tag != tag:
                 pass
 
     def _close(self, end: int) -> Element:
         element = self._open.pop()
+        self._open_tags[element.tag] -= 1
         element.end_element, element.end_text, element.end_character = len(self.elements), len(self.texts), end
         return element
 

@@ -140,10 +140,10 @@ def _spark_kmeans(rows: DataFrame, clusters: int, iterations: int, seed: int, le
     """
     distinct = checkpoint(rows.where(learn_from).groupBy("features").count())
     points = distinct.count()
-    if not points:
+    if points < 2:
         return rows.withColumn("cluster", F.lit(0))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(points // _MIN_POINTS_PER_TASK, cores), points // _MAX_POINTS_PER_TASK)
     laid_out = distinct.repartition(tasks, "features").sortWithinPartitions(F.xxhash64("features"))
-    kmeans = KMeans(k=clusters, maxIter=iterations, initMode="random", weightCol="count", predictionCol="cluster")
-    return kmeans.setSeed(seed).fit(laid_out).transform(rows)
+    kmeans = KMeans(k=min(clusters, points), maxIter=iterations, initMode="random", seed=seed, weightCol="count")
+    return kmeans.setPredictionCol("cluster").fit(laid_out).transform(rows)

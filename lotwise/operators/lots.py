@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.schemas import RAW_LISTING
-from lotwise.sources.csv_files import file_headers, named_records
+from lotwise.sources.csv_files import CsvFiles
 
 
-def lot_records(files: DataFrame) -> DataFrame:
+def lot_records(files: CsvFiles) -> DataFrame:
     """The records of lot files as raw listings. Rejected ones have a ``reason`` and keep their ``record``."""
     number = F.when(F.col("id").rlike(r"\A-?[0-9]+\z"), F.col("id").try_cast("bigint"))
     reason = F.coalesce("reason", F.when(number.isNull(), "id is not a 64-bit integer"))
-    typed = named_records(files, list(RAW_LISTING)).withColumns({"id": number, "reason": reason})
+    typed = files.named_records(list(RAW_LISTING)).withColumns({"id": number, "reason": reason})
     return typed.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
 
 
-def lot_summary(files: DataFrame, records: DataFrame) -> DataFrame:
+def lot_summary(files: CsvFiles, records: DataFrame) -> DataFrame:
     """Per file, the shape of its header and how many of its records are accepted and rejected."""
     counts = records.groupBy("file_path").agg(
         F.count_if(F.col("reason").isNull()).alias("accepted"), F.count("reason").alias("rejected")
     )
     return (
-        file_headers(files)
+        files.headers()
         .join(counts, "file_path", "left")
         .select(
             "file_path",

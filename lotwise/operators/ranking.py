@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.numbers import constant_array
@@ -41,3 +41,16 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     offsets = list(accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=start))
     number = constant_array(offsets, "bigint")[partition] + F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
     return Numbered(pinned.withColumn(name, number), sum(sizes.values()))
+
+
+def running_total(rows: DataFrame, by: Sequence[str], chunk: str, order: str, amount: str, name: str) -> DataFrame:
+    """Add as ``name`` the sum of ``amount`` up to and including each row of its group.
+
+    Groups must be cut into consecutive chunks of bounded size, numbered by ``chunk``. Windows then run over
+    the rows of one chunk and over the totals of a group's chunks, never over a whole group.
+    """
+    totals = rows.groupBy(*by, chunk).agg(F.sum(amount).alias("_total"))
+    before = F.sum("_total").over(Window.partitionBy(*by).orderBy(chunk)) - F.col("_total")
+    within = F.sum(amount).over(Window.partitionBy(*by, chunk).orderBy(order))
+    offset = rows.join(totals.select(*by, chunk, before.alias(name)), [*by, chunk])
+    return offset.withColumn(name, F.col(name) + within)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import first, or_else
+from lotwise.functions.text import first
 from lotwise.operators.lots import lot_records, lot_summary
 from lotwise.schemas import PRODUCT_FIELDS, RAW_LISTING
-from lotwise.sources.csv_files import csv_files, named_records, plain_records, read_csv
+from lotwise.sources.csv_files import CsvFiles, read_csv
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table
 from lotwise.storage import checkpoint
@@ -17,7 +17,7 @@ from lotwise.storage import checkpoint
 def combine_csv_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stack the product files in ``bak/`` by column name and write them as one CSV table."""
     out = Output(spark, output)
-    records = checkpoint(named_records(csv_files(spark, source, "bak"), PRODUCT_FIELDS))
+    records = checkpoint(CsvFiles.read(spark, source, "bak").named_records(PRODUCT_FIELDS))
     products = out.set_aside("rejected_products", records, "file_path", "record").drop("record")
     out.csv("combined_products", products)
     return products
@@ -33,7 +33,7 @@ def export_listing_lot(spark: SparkSession, source: str, output: str | None = No
 def load_listing_lots(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the lots in ``lots/`` into one table, listing bad records and files without any."""
     out = Output(spark, output)
-    files = csv_files(spark, source, "lots")
+    files = CsvFiles.read(spark, source, "lots")
     records = checkpoint(lot_records(files))
     out.table("empty_lots", lot_summary(files, records).where("is_empty").select("file_path"))
     accepted = out.set_aside("rejected_records", records, "file_path", "record").drop("record")
@@ -42,7 +42,7 @@ def load_listing_lots(spark: SparkSession, source: str, output: str | None = Non
 
 def lot_file_check(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check each lot before it is loaded: its columns, its good and bad records, and whether it is empty."""
-    files = csv_files(spark, source, "lots")
+    files = CsvFiles.read(spark, source, "lots")
     summary = checkpoint(lot_summary(files, lot_records(files)))
     Output(spark, output).table("empty_lots", summary.where("is_empty").select("file_path"))
     return summary
@@ -50,13 +50,13 @@ def lot_file_check(spark: SparkSession, source: str, output: str | None = None)
 
 def start_url_list(spark: SparkSession, source: str) -> DataFrame:
     """The start addresses in the headerless files of ``navs/``: the first field of each record, in order."""
-    records = plain_records(csv_files(spark, source, "navs"))
-    return records.select("file_path", "record_no", or_else(first(F.col("fields")), "").alias("url"))
+    records = CsvFiles.read(spark, source, "navs").plain_records()
+    return records.select("file_path", "record_no", first(F.col("fields")).alias("url"))
 
 
 def proxy_address_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the hosts and ports listed in ``proxies/`` as plain ``ip:port`` lines."""
-    records = named_records(csv_files(spark, source, "proxies"), ["ip", "port"])
+    records = CsvFiles.read(spark, source, "proxies").named_records(["ip", "port"])
     line = F.when(F.col("reason").isNull(), F.concat("ip", F.lit(":"), "port"))
     lines = checkpoint(records.select(line.alias("address_line"))).dropna()
     Output(spark, output).lines("proxy_addresses", lines)

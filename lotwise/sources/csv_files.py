@@ -1,17 +1,27 @@
-"""CSV files: the dialect that jobs write, and folders of files whose headers differ."""
+"""CSV files: the dialect that jobs write, and folders of files whose headers differ.
+
+Spark's CSV reader takes one header for all files, can't tell a surplus empty field from none, and gives a
+file with quoted line breaks to a single task. So foreign files are cut into records and fields here.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.text import first, null_if_missing, or_else
-from lotwise.schemas import Schema, ddl
-from lotwise.sources.tables import read_table, spread, stream_table, table_location
-from lotwise.storage import absolute_path, exists
+from lotwise.functions.text import first, null_if_missing
+from lotwise.operators.joins import lookup
+from lotwise.operators.ranking import running_total
+from lotwise.schemas import TABLES, Schema, ddl
+from lotwise.sources.tables import from_records, read_table, spread, stream_reader, stream_table, table_location
+from lotwise.storage import absolute_path, checkpoint, empty_files, exists
+
+WHOLE_FILE_LIMIT_SETTING = "spark.lotwise.wholeFileBytes"
+_DEFAULT_WHOLE_FILE_BYTES = 16 << 20
 
 _DIALECT = {
     "header": True,
@@ -23,7 +33,8 @@ _DIALECT = {
 
 # Every repetition is possessive, so matching needs neither backtracking nor stack, however long the text.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_BYTE_ORDER_MARK = r"\A\x{feff}"
+_RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
 def write_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> None:
@@ -36,68 +47,85 @@ def read_csv(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     return rows.withColumns({name: null_if_missing(F.col(name)) for name, kind in schema.items() if kind == "string"})
 
 
-def csv_files(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """``file_path`` and ``file_text`` of the ``.csv`` files directly in one folder of exports.
+@dataclass(frozen=True)
+class CsvFiles:
+    """The ``.csv`` files directly in one folder of exports.
 
-    The exports are either packed into the table ``export_files`` or lie in ``source`` as plain files.
+    Exports are either packed into the table ``export_files`` or lie in the source folder as plain files.
+    Small files are held ``whole``, as ``file_path`` and ``file_text``, and need no shuffle. The records of
+    large files, if there are any, are ``scattered`` over tasks as ``file_path``, ``record_no`` and ``record``.
     """
-    if _is_packed(spark, source):
-        return spread(_directly_in(read_table(spark, source, "export_files"), folder))
-    return _plain_files(spark, spark.read, source, folder)
-
-
-def stream_csv_files(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``csv_files`` as a stream that watches for new files."""
-    if _is_packed(spark, source):
-        return _directly_in(stream_table(spark, source, "export_files", files_per_batch), folder)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _plain_files(spark, reader, source, folder)
 
-
-def plain_records(files: DataFrame) -> DataFrame:
-    """``file_path``, ``record_no`` from 1 and ``fields`` for each record of files without a header."""
-    records = files.select("file_path", F.posexplode(_records(F.col("file_text"))).alias("position", "record"))
-    return records.select(
-        "file_path",
-        (F.col("position") + 1).cast("bigint").alias("record_no"),
-        _fields(F.col("record")).alias("fields"),
-    )
-
-
-def file_headers(files: DataFrame) -> DataFrame:
-    """``file_path`` and ``header``, the fields of the file's first record; empty if it has none."""
-    record = F.nullif(F.regexp_extract("file_text", _RECORD, 1), F.lit(""))
-    return files.select("file_path", F.coalesce(_fields(record), F.array()).alias("header"))
-
-
-def named_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records below each file's own header, matched to ``columns`` by name.
-
-    A column is null where the file lacks it, the record ends early or the value is a null token. Each row
-    also has its ``file_path``, the ``record`` as written, and a ``reason`` that is null unless it is bad.
-    """
-    headed = files.select("file_path", _records(F.col("file_text")).alias("records")).withColumn(
-        "header", _fields(first(F.col("records")))
-    )
-    laid_out = headed.select(
-        "file_path",
-        "records",
-        F.size("header").alias("width"),
-        F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1).alias("at"),
-    )
-    records = laid_out.select(
-        "file_path", "width", "at", F.explode(F.slice("records", 2, F.size("records"))).alias("record")
-    ).withColumn("fields", _fields(F.col("record")))
-    picked = records.select(
-        "file_path",
-        "record",
-        F.when(F.size("fields") > F.col("width"), "more fields than the header").alias("reason"),
-        F.transform("at", lambda at: null_if_missing(F.get("fields", or_else(at, -1)))).alias("values"),
-    )
-    values = (F.col("values")[at].alias(name) for at, name in enumerate(columns))
-    return picked.select("file_path", *values, "record", "reason")
+    whole: DataFrame
+    scattered: DataFrame | None = None
+
+    @classmethod
+    def read(cls, spark: SparkSession, source: str, folder: str) -> CsvFiles:
+        limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
+        if _is_packed(spark, source):
+            files = _directly_in(read_table(spark, source, "export_files"), folder)
+            is_large = F.octet_length("file_text") > limit
+            small, large, cut = files.where(~is_large), files.where(is_large), _records_of_texts
+        else:
+            is_large = F.col("file_size") > limit
+            # Spark's readers pass over files of zero bytes.
+            blank = [{"file_path": f"{folder}/{name}", "file_text": ""} for name in empty_files(spark, source, folder)]
+            small = _directly_in(from_records(spark, blank, TABLES["export_files"]), folder).union(
+                _plain_files(spark, spark.read, source, folder).where(~is_large).select("file_path", "value")
+            )
+            large, cut = _plain_files(spark, spark.read, source, folder, False).where(is_large), _records_of_lines
+        return cls(spread(small), None if large.isEmpty() else checkpoint(cut(large).hint("rebalance")))
+
+    @classmethod
+    def watch(cls, spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> CsvFiles:
+        """A stream of the files as they arrive. Each is held whole, so none may reach 2 GB."""
+        if _is_packed(spark, source):
+            return cls(_directly_in(stream_table(spark, source, "export_files", files_per_batch), folder))
+        files = _plain_files(spark, stream_reader(spark, files_per_batch), source, folder)
+        return cls(files.select("file_path", F.col("value").alias("file_text")))
+
+    def plain_records(self) -> DataFrame:
+        """``file_path``, ``record_no`` from 1 and ``fields`` for each record of files without a header."""
+        records = _records_of_texts(self.whole)
+        if self.scattered:
+            records = records.union(self.scattered)
+        return records.select("file_path", "record_no", _fields(F.col("record")).alias("fields"))
+
+    def headers(self) -> DataFrame:
+        """``file_path`` and ``header``, the fields of the file's first record; empty if it has none."""
+        record = F.nullif(F.regexp_extract("file_text", _RECORD, 1), F.lit(""))
+        firsts = self.whole.select("file_path", record.alias("record"))
+        if self.scattered:
+            firsts = firsts.union(self.scattered.where("record_no = 1").drop("record_no"))
+        return firsts.select("file_path", F.coalesce(_fields(F.col("record")), F.array()).alias("header"))
+
+    def named_records(self, columns: Sequence[str]) -> DataFrame:
+        """The records below each file's own header, matched to ``columns`` by name.
+
+        A column is null where the file lacks it, the record ends early or the value is a null token. Each row
+        also has its ``file_path``, the ``record`` as written, and a ``reason`` that is null unless it is bad.
+        """
+        positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+        layout = F.struct(F.size("header").alias("width"), positions.alias("positions")).alias("layout")
+        records = (
+            self.whole.select("file_path", _records(F.col("file_text")).alias("records"))
+            .withColumn("header", _fields(first(F.col("records"))))
+            .select("file_path", layout, "records")
+            .select("file_path", "layout", F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
+        )
+        if self.scattered:
+            headers = self.scattered.where("record_no = 1").withColumn("header", _fields(F.col("record")))
+            below = self.scattered.where("record_no > 1")
+            laid_out = lookup(below, checkpoint(headers.select("file_path", layout)), "file_path")
+            records = records.union(laid_out.select("file_path", "layout", "record"))
+        picked = records.withColumn("fields", _fields(F.col("record"))).select(
+            "file_path",
+            "record",
+            F.when(F.size("fields") > F.col("layout.width"), "more fields than the header").alias("reason"),
+            F.transform("layout.positions", lambda at: null_if_missing(F.get("fields", at))).alias("values"),
+        )
+        values = (F.col("values")[at].alias(name) for at, name in enumerate(columns))
+        return picked.select("file_path", *values, "record", "reason")
 
 
 def _records(text: Column) -> Column:
@@ -112,6 +140,29 @@ def _fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), unquoted)
 
 
+def _records_of_texts(files: DataFrame) -> DataFrame:
+    records = files.select("file_path", F.posexplode(_records(F.col("file_text"))).alias("position", "record"))
+    return records.selectExpr("file_path", "position + 1L AS record_no", "record")
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Join lines that were read in parallel: one starts a record if an even number of quotes precedes it."""
+
+    def through_file(rows: DataFrame, amount: str, name: str) -> DataFrame:
+        return running_total(checkpoint(rows), ["file_path"], "file_block_start", "line_no", amount, name)
+
+    line = F.col("value")
+    unmarked = F.when(F.col("file_block_start") == 0, F.regexp_replace(line, _BYTE_ORDER_MARK, "")).otherwise(line)
+    lines = lines.withColumns(
+        {"value": unmarked, "line_no": F.monotonically_increasing_id(), "quotes": F.regexp_count(line, F.lit('"'))}
+    )
+    outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
+    filled = through_file(lines, "quotes", "quotes_so_far").where(~(outside_quotes & line.isin("", "\r")))
+    numbered = through_file(filled.withColumn("starts", outside_quotes.cast("int")), "starts", "record_no")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    return numbered.groupBy("file_path", "record_no").agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+
+
 def _is_packed(spark: SparkSession, source: str) -> bool:
     return exists(spark, table_location(source, "export_files"))
 
@@ -121,9 +172,13 @@ def _directly_in(files: DataFrame, folder: str) -> DataFrame:
     return files.where(path.startswith(f"{folder}/") & path.rlike(rf"\A{re.escape(folder)}/[^/]*\.csv\z"))
 
 
-def _plain_files(spark: SparkSession, reader, source: str, folder: str) -> DataFrame:
-    texts = reader.text(f"{source}/{folder}", wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+def _plain_files(spark: SparkSession, reader, source: str, folder: str, whole: bool = True) -> DataFrame:
+    """Whole texts or lines as ``value``, with the ``file_path`` below ``source`` and the place in the file."""
+    texts = reader.text(
+        f"{source}/{folder}", wholetext=whole, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
     address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(address, "^[^/]*(?://[^/]*)?", "")
-    below_source = F.substr(path, F.lit(len(absolute_path(spark, source).rstrip("/")) + 2))
-    return _directly_in(texts.select(below_source.alias("file_path"), F.col("value").alias("file_text")), folder)
+    below_source = F.substr(path, F.lit(len(absolute_path(spark, source).rstrip("/")) + 2)).alias("file_path")
+    located = texts.select(below_source, "_metadata.file_size", "_metadata.file_block_start", "value")
+    return _directly_in(located, folder)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotwise.schemas import TABLES, Schema, ddl
 
@@ -33,11 +34,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_location(folder, name)), TABLES[name])
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the Parquet files that are added to it."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(ddl(TABLES[name]))
     # A stream refuses the plain path of a single file; as a glob, it takes files and directories alike.
     return reader.parquet(table_location(folder, "{" + name + "}"))
 

@@ -45,6 +45,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
+def empty_files(spark: SparkSession, *folder: str) -> list[str]:
+    """The names of the files of zero bytes directly in a folder, given by the parts of its location."""
+    file_system, path = _locate(spark, "/".join(folder))
+    return [entry.getPath().getName() for entry in file_system.listStatus(path) if not entry.getLen() and entry.isFile()]
+
+
 def write_json(spark: SparkSession, location: str, content: Any) -> None:
     file_system, path = _locate(spark, location)
     stream = file_system.create(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators.lots import lot_records
-from lotwise.sources.csv_files import stream_csv_files
+from lotwise.sources.csv_files import CsvFiles
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import table_location
 from lotwise.streaming.running import run_stream
@@ -27,7 +27,7 @@ def stream_listing_lots(
     out = Output(spark, output)
     location = table_location(out.folder, "lot_records")
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    records = lot_records(stream_csv_files(spark, source, "lots", files_per_batch)).withColumn("status", status)
+    records = lot_records(CsvFiles.watch(spark, source, "lots", files_per_batch)).withColumn("status", status)
     run_stream(records.writeStream.format("parquet").partitionBy("status").option("path", location), out, "lots", every)
     loaded = spark.read.schema(records.schema).parquet(location)
     return loaded.where(F.col("status") == "accepted").drop("record", "reason", "status")
