@@ -36,6 +36,10 @@ class TreeSum(CompactModel):
         bins = self.grid.to_bins(matrix)
         return self.grid.from_steps(sum(tree_values(tree, bins) for tree in self.trees))
 
+    def after(self, iterations: int) -> TreeSum:
+        """The model as it was after some iterations. The first tree is the constant that boosting starts from."""
+        return TreeSum(self.grid, self.trees[: iterations + 1])
+
     def describe(self) -> dict:
         return {"kind": "tree_sum", "grid": asdict(self.grid), "trees": [tree.tolist() for tree in self.trees]}
 
@@ -53,8 +57,8 @@ class Boosting(Learner):
 
     def fit_each(self, data: TrainingSet, selections: Sequence[Selection]) -> list[TreeSum]:
         fits = [Fit(self, selection) for selection in selections]
-        added = [trees for trees, _ in _boost(data, fits, self.iterations)]
-        return [TreeSum(data.grid, [trees[model] for trees in added]) for model in range(len(fits))]
+        iterations = self.iterations if data.count else 0
+        return boost(data, fits, iterations, keep=range(len(fits))).models
 
 
 class Fit(NamedTuple):
@@ -77,28 +81,18 @@ class _State(NamedTuple):
     drawn: np.ndarray
 
 
-def staged_errors(data: TrainingSet, fits: Sequence[Fit], after: Collection[int]) -> dict[int, list[Errors]]:
-    """The errors of every fit after each of the given numbers of iterations. No trees are kept."""
-
-    def squares(state: _State) -> np.ndarray:
-        sums, ranks = np.zeros((len(fits), 2, 2)), state.block.ranks
-        for model, (_, selection) in enumerate(fits):
-            for part, rows in enumerate((selection.learns_from(ranks), selection.holds_out(ranks))):
-                sums[model, part] = np.square(state.residuals[model][rows], dtype=float).sum(), rows.sum()
-        return sums
-
-    def errors(states: RDD[_State]) -> list[Errors]:
-        sums = states.map(squares).treeAggregate(np.zeros((len(fits), 2, 2)), np.add, np.add)
-        scale = data.grid.step**2
-        return [Errors(*(total / rows * scale if rows else None for total, rows in fit)) for fit in sums.tolist()]
+class Boosted(NamedTuple):
+    """The models of the fits that were kept, and by number of iterations the errors of all fits."""
 
-    stages = enumerate(_boost(data, fits, max(after)))
-    return {iteration: errors(states) for iteration, (_, states) in stages if iteration in after}
+    models: list[TreeSum]
+    errors: dict[int, list[Errors]]
 
 
-def _boost(data: TrainingSet, fits: Sequence[Fit], iterations: int) -> Iterator[tuple[Trees, RDD[_State]]]:
-    """Yield each fit's starting constant and then its trees, each time with the state that they lead to."""
-    grid = data.grid
+def boost(
+    data: TrainingSet, fits: Sequence[Fit], iterations: int, keep: Sequence[int] = (), measure: Collection[int] = ()
+) -> Boosted:
+    """Run all fits, ``keep`` the trees of some, and ``measure`` all after the given numbers of iterations."""
+    grid, kept, errors = data.grid, {model: [] for model in keep}, {}
 
     def start(block: Block) -> _State:
         block = grid.snap(block)
@@ -109,7 +103,23 @@ def _boost(data: TrainingSet, fits: Sequence[Fit], iterations: int) -> Iterator[
         for iteration in range(iterations + 1):
             trees = _next_trees(states.blocks, fits, iteration) if iteration else _constants(states.blocks, fits)
             states.advance(partial(_subtract_and_draw, trees, fits, SEED + iteration))
-            yield trees, states.blocks
+            for model in keep:
+                kept[model].append(trees[model])
+            if iteration in measure:
+                errors[iteration] = _errors(states.blocks, fits, grid.step)
+    return Boosted([TreeSum(grid, trees) for trees in kept.values()], errors)
+
+
+def _errors(states: RDD[_State], fits: Sequence[Fit], step: float) -> list[Errors]:
+    def squares(state: _State) -> np.ndarray:
+        sums, ranks = np.zeros((len(fits), 2, 2)), state.block.ranks
+        for model, (_, selection) in enumerate(fits):
+            for part, rows in enumerate((selection.learns_from(ranks), selection.holds_out(ranks))):
+                sums[model, part] = np.square(state.residuals[model][rows], dtype=float).sum(), rows.sum()
+        return sums
+
+    sums = states.map(squares).treeAggregate(np.zeros((len(fits), 2, 2)), np.add, np.add)
+    return [Errors(*(total / rows * step**2 if rows else None for total, rows in fit)) for fit in sums.tolist()]
 
 
 def _constants(states: RDD[_State], fits: Sequence[Fit]) -> Trees:

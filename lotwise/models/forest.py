@@ -23,8 +23,7 @@ from lotwise.models.training_set import Block, Evolving, Grid, TrainingSet, feat
 from lotwise.models.trees import HANDED_OFF, NODE, Rows, TreeSettings, finished, tree_values
 from lotwise.operators.splits import SEED, Selection
 from lotwise.session import ship_package
-from lotwise.sources.outputs import write_table
-from lotwise.storage import checkpoint
+from lotwise.storage import checkpoint, write_table
 
 # A tree's crown is stored as its node 0, every branch under the number of the crown node that it replaces.
 _PIECE = "tree int, node int, nodes binary"
@@ -114,7 +113,7 @@ class RandomForest(Learner):
             return *piece[0], finished(piece[1]).tobytes()
 
         settings = {tree: replace(self.tree, seed=-tree) for tree in batch}
-        crowns = grow_crowns(blocks, sample, settings, self.branch_rows)
+        crowns = grow_crowns(blocks, sample, settings, self.branch_rows, singly=True)
         tops = blocks.context.parallelize([((tree, _CROWN), crown) for tree, crown in crowns.items()], 1)
         return grow_branches(blocks, sample, settings, crowns).map(packed).union(tops.map(packed))
 

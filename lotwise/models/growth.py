@@ -1,8 +1,8 @@
 """Growing many trees at once over partitioned rows, after PLANET (Panda et al., 2009).
 
 The crown of a tree, its upper levels, is grown by one histogram pass per level, in which rows stay where
-they are. A node below the root that was counted to hold few rows is handed off: its rows are shuffled to
-one task, which finishes that branch. Both ways choose the same splits, so the limit only affects speed.
+they are. A node below the root that was counted to hold few rows can be handed off: its rows are shuffled
+to one task, which finishes that branch. Both ways choose the same splits, so the limit only affects speed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ Trees = dict[int, np.ndarray]
 
 def grow_trees(blocks: RDD, sample: Sampler, settings: Settings, branch_rows: int) -> Trees:
     """One whole tree per model. Their size must be bounded by the settings, as they are collected."""
-    crowns = grow_crowns(blocks, sample, settings, branch_rows)
+    crowns = grow_crowns(blocks, sample, settings, branch_rows, singly=False)
     whole = dict(crowns)
     if any((crown["state"] == HANDED_OFF).any() for crown in crowns.values()):
         for (model, node), branch in sorted(grow_branches(blocks, sample, settings, crowns).collect()):
@@ -39,17 +39,22 @@ def grow_trees(blocks: RDD, sample: Sampler, settings: Settings, branch_rows: in
     return {model: trees.finished(tree) for model, tree in whole.items()}
 
 
-def grow_crowns(blocks: RDD, sample: Sampler, settings: Settings, branch_rows: int) -> Trees:
-    """Split level by level until every node is a leaf or weighs at most ``branch_rows``."""
+def grow_crowns(blocks: RDD, sample: Sampler, settings: Settings, branch_rows: int, singly: bool) -> Trees:
+    """Split level by level until every node is a leaf or is handed off, weighing at most ``branch_rows``.
+
+    Handing nodes off ``singly`` keeps the crown of a deep tree small. Otherwise only a whole level is handed
+    off, because while one large node needs another pass, that pass serves the small ones without a shuffle.
+    """
     crowns = {model: trees.seedling() for model in settings}
     while growing := {model: crown for model, crown in crowns.items() if (crown["state"] == OPEN).any()}:
         splits = _find_splits(blocks, sample, settings, growing)
         for model, crown in growing.items():
             crowns[model] = trees.apply_splits(crown, splits.get(model, np.zeros(0, trees.SPLIT)), settings[model])
             children = crowns[model][len(crown) :]
-            # Under Huber loss even a leaf has work left, since its value needs the median of its rows.
-            unfinished = (children["state"] == OPEN) | (settings[model].huber_threshold is not None)
-            children["state"][unfinished & (children["weight"] <= branch_rows)] = HANDED_OFF
+            is_open, small = children["state"] == OPEN, children["weight"] <= branch_rows
+            if is_open.any() and (singly or small.all()):
+                # Under Huber loss even a leaf has work left, since its value needs the median of its rows.
+                children["state"][small & (is_open | (settings[model].huber_threshold is not None))] = HANDED_OFF
     _settle_huber_leaves(blocks, sample, settings, crowns)
     return crowns
 
@@ -95,7 +100,7 @@ def _find_splits(blocks: RDD, sample: Sampler, settings: Settings, crowns: Trees
 
 
 def _settle_huber_leaves(blocks: RDD, sample: Sampler, settings: Settings, crowns: Trees) -> None:
-    """Give the leaves that are too large to be handed off their Huber values, in one more pass."""
+    """Give the leaves that weren't handed off their Huber values, in one more pass."""
     is_leaf = {
         model: (crown["left"] == 0) & (crown["state"] != HANDED_OFF)
         for model, crown in crowns.items()

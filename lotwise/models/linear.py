@@ -1,4 +1,4 @@
-"""Least squares, ridge and lasso. One aggregation gives the moments; the solve doesn't grow with the data."""
+"""Least squares, ridge and lasso. One pass gives the moments; the solve doesn't grow with the data."""
 
 from __future__ import annotations
 

@@ -26,9 +26,9 @@ from lotwise.storage import shared_folder
 
 BINS = 256
 
-# A block has 2,048 to 262,144 rows, and fewer if the models trained together need more than 16M residuals.
+# A block has 2K to 1M rows, and fewer if the models trained together would need more than 16M residuals.
 _MIN_BLOCK_ROWS = 1 << 11
-_MAX_BLOCK_ROWS = 1 << 18
+_MAX_BLOCK_ROWS = 1 << 20
 _MAX_BLOCK_RESIDUALS = 1 << 24
 
 _TARGET_BITS = 20

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.html import Step
-from lotwise.functions.text import first
-from lotwise.functions.urls import canonical_url, resolve_link, store_key
-from lotwise.operators.joins import fits_broadcast, lookup
+from lotwise.functions.urls import canonical_url, store_key
+from lotwise.operators.joins import lookup
 from lotwise.operators.pages import attributes, fetched, read_pages
 from lotwise.operators.ranking import earliest
-from lotwise.sources.tables import spread
 from lotwise.storage import checkpoint
 
-PAGE_BUDGET = 500
-
 # Menu sections that show tiles, and those that show cards, with how many of the cards are followed.
 TILE_SECTIONS = ("Women's Clothing", "Men's Clothing")
 CARD_SECTIONS = {"Women's Shoes": 2, "Men's Shoes": 5}
@@ -27,7 +23,7 @@ ITEM_LINK_ORDER = ("fetch_id", "position")
 # The classes that mark each kind of link in the marketplace's markup.
 TILES = {"tiles": attributes("href", Step("a", "b-visualnav__tile"))}
 CARDS = {"cards": attributes("href", Step("a", "b-guidancecard__link", lacks_class="b-guidancecard__link--noimg"))}
-NEXT_LINKS = {"next_links": attributes("href", Step("a", "pagination__next"))}
+NEXT_LINKS = attributes("href", Step("a", "pagination__next"))
 ITEM_LINKS = {"item_links": attributes("href", Step(classes="b-list__items_nofooter"), Step("a", "s-item__link"))}
 
 
@@ -59,44 +55,8 @@ def _finds(pages: DataFrame, addresses: Column, name: Column, followed: bool = F
     )
 
 
-def result_pages(fetches: DataFrame, with_items: bool = False) -> DataFrame:
-    """The first good fetch of each ``url``, with its ``next_url`` and, if asked for, its ``item_links``."""
-    found = read_pages(spread(fetched(fetches, "url")), {**NEXT_LINKS, **(ITEM_LINKS if with_items else {})})
-    href = first(F.col("next_links"))
-    linked = found.withColumn("next_url", F.when(href != "", resolve_link(F.col("url"), href)))
-    return checkpoint(earliest(linked.drop("next_links", "reason"), ["url"], ["fetch_id"]))
-
-
 def item_links(pages: DataFrame) -> DataFrame:
     """One candidate for the queue per item link of ``pages``, with a ``reason`` if it can't be queued."""
     links = pages.select("fetch_id", F.posexplode("item_links").alias("position", "url_txt"))
     keyed = links.withColumns({"url": store_key(canonical_url(F.col("url_txt"))), "name": F.lit(None).cast("string")})
     return keyed.withColumn("reason", F.when(F.col("url").isNull(), "not an http(s) address"))
-
-
-def walk_chains(starts: DataFrame, pages: DataFrame, budget: int = PAGE_BUDGET) -> DataFrame:
-    """``start_id``, ``page_no`` and ``fetch_id`` of the pages reached from each start by next-page links.
-
-    Every step doubles the distance covered, by jumping ahead and then joining the jumps to themselves, so
-    500 pages take nine steps. Keeping only the first visit of a page ends a walk where it runs into a loop.
-    Starts that share a ``start_id`` form one walk, in which each page counts from the nearest of them.
-    """
-    addresses = pages.select("url", F.col("fetch_id").alias("target"))
-    small = fits_broadcast(addresses)
-    next_urls = pages.where(F.col("next_url").isNotNull()).select("fetch_id", F.col("next_url").alias("url"))
-    jumps = lookup(next_urls, addresses, "url", "inner", small).select("fetch_id", "target")
-    visits = lookup(starts, addresses, "url", "inner", small).selectExpr(
-        "start_id", "target AS fetch_id", "1 AS page_no"
-    )
-    covered = 1
-    while covered < budget:
-        jumps = checkpoint(jumps)
-        ahead = lookup(visits.where(F.col("page_no") <= budget - covered), jumps, "fetch_id", "inner", small)
-        both = visits.union(ahead.select("start_id", "target", F.col("page_no") + covered))
-        visits = checkpoint(both.groupBy("start_id", "fetch_id").agg(F.min("page_no").alias("page_no")))
-        covered *= 2
-        if visits.where(F.col("page_no") == covered).isEmpty():
-            break
-        halfway = jumps.selectExpr("fetch_id AS origin", "target AS fetch_id")
-        jumps = lookup(halfway, jumps, "fetch_id", "inner", small).selectExpr("origin AS fetch_id", "target")
-    return visits

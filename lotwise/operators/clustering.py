@@ -17,8 +17,7 @@ from lotwise.functions.numbers import constant_array, stable_sum
 from lotwise.functions.text import or_else
 from lotwise.operators.joins import fits_broadcast
 from lotwise.operators.tfidf import bounded_vectors, project
-from lotwise.sources.outputs import write_table
-from lotwise.storage import checkpoint, read_json, write_json
+from lotwise.storage import checkpoint, read_json, write_json, write_table
 
 log = logging.getLogger("lotwise")
 

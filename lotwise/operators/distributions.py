@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.frames import aggregate_to_rows, from_records
 from lotwise.functions.text import or_else
 from lotwise.operators.quantiles import Quartiles
-from lotwise.sources.tables import from_records
 
 # Keeps a value that lies on the lower edge of a bin out of the bin before.
 _EDGE_TOLERANCE = 1e-9
@@ -133,7 +133,7 @@ def shape_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.when(varies, F.kurtosis(name)).alias("excess_kurtosis"),
         )
 
-    return rows.agg(F.array(*map(figures, columns)).alias("figures")).select(F.inline("figures"))
+    return aggregate_to_rows(rows, map(figures, columns))
 
 
 def _extents(rows: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:

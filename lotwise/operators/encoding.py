@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.numbers import stable_sum
 from lotwise.operators.joins import fits_broadcast, lookup
 from lotwise.operators.ranking import number_rows
-from lotwise.sources.outputs import write_table
-from lotwise.storage import checkpoint, read_json, write_json
+from lotwise.storage import checkpoint, read_json, write_json, write_table
 
 UNSEEN_CODE = -1
 
@@ -36,7 +35,8 @@ class _Encoder:
         numbers = self.table.where(F.col("feature") == feature).select(
             F.col("feature_value").alias(feature), F.col(number).alias("_number")
         )
-        found = lookup(rows, numbers, feature, small=self._small)
+        # If the whole table is too large, one feature's part of it may still be small.
+        found = lookup(rows, numbers, feature, small=self._small or None)
         return found.withColumn(feature, F.coalesce("_number", default)).select(*rows.columns)
 
 

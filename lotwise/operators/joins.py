@@ -13,13 +13,13 @@ BROADCAST_LIMIT_SETTING = "spark.lotwise.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
-# No key outside the most frequent 1,000 can hold more than a thousandth of the rows.
-_HOT_KEYS = 1000
-_SALTS = 256
+# No key outside the most frequent 10,000 can hold more than a ten-thousandth of the rows.
+HOT_KEYS_SETTING = "spark.lotwise.hotKeys"
+_DEFAULT_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of texts, numbers and number arrays against the broadcast limit."""
+    """Measure a table of texts, numbers and arrays of numbers against the broadcast limit."""
     widths = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))]
     for name, kind in table.dtypes:
         if kind == "string":
@@ -34,16 +34,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small
     """Join ``rows`` to a ``table`` that has one row per key.
 
     The table is broadcast if it is measured to be small; pass ``small`` to reuse a measurement. Otherwise
-    both sides are shuffled, with the rows of null and of the most frequent keys salted over many tasks.
+    only its rows for the most frequent keys are, and just the rows with rarer keys are shuffled.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), key, how)
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(_HOT_KEYS)
-    hot = F.broadcast(checkpoint(frequent.select(key, F.least("count", F.lit(_SALTS)).alias("_salts"))))
-    salts = F.when(F.col(key).isNull(), _SALTS).otherwise(F.coalesce("_salts", F.lit(1)))
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    hot_keys = int(rows.sparkSession.conf.get(HOT_KEYS_SETTING, str(_DEFAULT_HOT_KEYS)))
+    frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(hot_keys)
+    hot, is_hot = F.broadcast(checkpoint(frequent.select(F.col(key).alias("_hot")))), F.expr(f"`{key}` <=> _hot")
+    in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(table.join(hot, is_hot, "left_semi")), key, how)
+    return in_place.union(rows.join(hot, is_hot, "left_anti").join(table, key, how))
 
 
 def present_in(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

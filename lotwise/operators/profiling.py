@@ -8,9 +8,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.frames import aggregate_to_rows, from_records
 from lotwise.functions.numbers import constant_array
 from lotwise.functions.text import is_missing, null_if_missing
-from lotwise.sources.tables import from_records
 
 # A sketch of 2^15 buckets has a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -43,7 +43,7 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return present.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return aggregate_to_rows(present, figures)
 
 
 def count_markers(rows: DataFrame, column: str, markers: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def count_markers(rows: DataFrame, column: str, markers: Sequence[str]) -> DataF
         F.struct(F.lit(marker).alias("marker"), F.count_if(F.col(column).contains(marker)).alias("listings"))
         for marker in markers
     ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return aggregate_to_rows(rows, figures)
 
 
 def presence_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.ranking import running_total
 from lotwise.storage import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -53,18 +54,7 @@ def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 def running_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to value counts the rows ``up_to`` each value and the group's ``all_rows`` and ``all_values``."""
     ranges = checkpoint(counts.repartitionByRange(*by, "value").withColumn("range_no", F.spark_partition_id()))
-    sizes = ranges.groupBy(*by, "range_no").agg(F.sum("rows").alias("rows"), F.count("*").alias("values"))
-    group = Window.partitionBy(*by)
-    offsets = sizes.select(
-        *by,
-        "range_no",
-        (F.sum("rows").over(group.orderBy("range_no")) - F.col("rows")).alias("before"),
-        F.sum("rows").over(group).alias("all_rows"),
-        F.sum("values").over(group).alias("all_values"),
-    )
-    within_range = F.sum("rows").over(Window.partitionBy(*by, "range_no").orderBy("value"))
-    running = ranges.join(offsets, [*by, "range_no"]).withColumn("up_to", F.col("before") + within_range)
-    return running.drop("range_no", "before")
+    return running_total(ranges, by, "range_no", "value", "rows", "up_to", all_rows=F.col("rows"), all_values=F.lit(1))
 
 
 def quantile(probability: float) -> Column:
@@ -77,7 +67,8 @@ def quantile(probability: float) -> Column:
 
 def group_quantiles(counts: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
     """Per group of value counts: its ``rows``, its ``mean`` and the named quantiles."""
-    return running_counts(counts, by).groupBy(*by).agg(
+    groups = running_counts(counts, by).groupBy(*by)
+    return groups.agg(
         F.sum("rows").alias("rows"),
         (F.sum(F.col("value") * F.col("rows")) / F.sum("rows")).alias("mean"),
         *(quantile(probability).alias(name) for name, probability in probabilities.items()),

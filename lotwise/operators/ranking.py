@@ -43,14 +43,18 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (),
     return Numbered(pinned.withColumn(name, number), sum(sizes.values()))
 
 
-def running_total(rows: DataFrame, by: Sequence[str], chunk: str, order: str, amount: str, name: str) -> DataFrame:
-    """Add as ``name`` the sum of ``amount`` up to and including each row of its group.
+def running_total(
+    rows: DataFrame, by: Sequence[str], chunk: str, order: str, amount: str, name: str, **group_sums: Column
+) -> DataFrame:
+    """Add as ``name`` the sum of ``amount`` up to and including each row of its group, and any ``group_sums``.
 
     Groups must be cut into consecutive chunks of bounded size, numbered by ``chunk``. Windows then run over
     the rows of one chunk and over the totals of a group's chunks, never over a whole group.
     """
-    totals = rows.groupBy(*by, chunk).agg(F.sum(amount).alias("_total"))
-    before = F.sum("_total").over(Window.partitionBy(*by).orderBy(chunk)) - F.col("_total")
+    sums = {name: F.col(amount), **group_sums}
+    chunks = rows.groupBy(*by, chunk).agg(*(F.sum(value).alias(label) for label, value in sums.items()))
+    group = Window.partitionBy(*by)
+    before = F.sum(name).over(group.orderBy(chunk)) - F.col(name)
+    offsets = chunks.withColumns({name: before, **{label: F.sum(label).over(group) for label in group_sums}})
     within = F.sum(amount).over(Window.partitionBy(*by, chunk).orderBy(order))
-    offset = rows.join(totals.select(*by, chunk, before.alias(name)), [*by, chunk])
-    return offset.withColumn(name, F.col(name) + within)
+    return rows.join(offsets, [*by, chunk]).withColumn(name, F.col(name) + within)

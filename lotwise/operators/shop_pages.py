@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.frames import spread
 from lotwise.functions.html import Step
 from lotwise.functions.text import first, or_else, trimmed, without
 from lotwise.functions.urls import resolve_link
@@ -21,7 +22,6 @@ from lotwise.operators.pages import (
     texts_beside_heading,
 )
 from lotwise.operators.ranking import earliest
-from lotwise.sources.tables import spread
 
 # Per shop, the tags, classes and ids under which list pages show links and product pages show fields.
 _LIST_PICKS = {
@@ -54,9 +54,15 @@ _PRODUCT_PICKS = {
     },
 }
 
+RETAILER_NEXT_LINKS = attributes("href", Step(classes="s-pagination-container"), Step("a"))
+
 SHOPS = tuple(_LIST_PICKS)
 
 
+def fetches_of(fetches: DataFrame, shop: str, kind: str) -> DataFrame:
+    return fetches.where((F.col("shop") == shop) & (F.col("page_kind") == kind))
+
+
 def list_pages(fetches: DataFrame, *shops: str) -> DataFrame:
     """``fetch_id``, ``shop``, ``url`` and the distinct absolute ``product_urls`` of each fetched list page."""
 
@@ -107,7 +113,7 @@ def retailer_products(fetches: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def _pages_of(fetches: DataFrame, shop: str, kind: str) -> DataFrame:
-    return spread(fetched(fetches.where((F.col("shop") == shop) & (F.col("page_kind") == kind)), "url"))
+    return spread(fetched(fetches_of(fetches, shop, kind), "url"))
 
 
 def _linked_products(fetches: DataFrame, lists: DataFrame, shop: str) -> DataFrame:

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotwise.frames import from_records
 from lotwise.functions.numbers import stable_sum
 from lotwise.functions.text import or_else, tokens, trigrams
 from lotwise.operators.joins import fits_broadcast, lookup
-from lotwise.sources.outputs import write_table
-from lotwise.sources.tables import from_records
-from lotwise.storage import checkpoint
+from lotwise.storage import checkpoint, write_table
 
 # Products are added as whole multiples of 2^-40, which is exact: equal titles get bit-equal results.
 _FIXED_POINT = float(1 << 40)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.text import first
-from lotwise.operators.lots import lot_records, lot_summary
 from lotwise.schemas import PRODUCT_FIELDS, RAW_LISTING
 from lotwise.sources.csv_files import CsvFiles, read_csv
+from lotwise.sources.lots import lot_records, lot_summary
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table
 from lotwise.storage import checkpoint

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.frames import spread
 from lotwise.operators.features import TABULAR_FEATURES, featurize_holdout
 from lotwise.operators.splits import Holdout, split_holdout
 from lotwise.operators.targets import usable
 from lotwise.operators.tfidf import Vocabulary, titles_of
-from lotwise.sources.tables import read_table, spread
+from lotwise.sources.tables import read_table
 
 
 def usable_listings(spark: SparkSession, source: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.frames import spread
 from lotwise.functions.urls import canonical_url
 from lotwise.operators import item_pages
 from lotwise.operators.pages import fetched
-from lotwise.sources.tables import read_table, spread
+from lotwise.sources.tables import read_table
 
 
 def listing_offer_fields(spark: SparkSession, source: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.models.catalog import LEARNERS
 from lotwise.models.linear import LinearModel
 from lotwise.models.training_set import TrainingSet
@@ -14,7 +15,6 @@ from lotwise.operators.metrics import mse, rmse, rmsle
 from lotwise.operators.splits import Holdout
 from lotwise.plans.inputs import split_listings
 from lotwise.sources.outputs import Output
-from lotwise.sources.tables import from_records
 from lotwise.storage import checkpoint
 
 

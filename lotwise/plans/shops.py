@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.text import first, trimmed
 from lotwise.operators import shop_pages
+from lotwise.operators.chains import PAGE_BUDGET, linked_pages, list_chains
+from lotwise.operators.joins import lookup
+from lotwise.operators.ranking import earliest
+from lotwise.sources.csv_files import CsvFiles
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table
 from lotwise.storage import checkpoint
@@ -19,6 +24,28 @@ def shop_product_links(spark: SparkSession, source: str, output: str | None = No
     return lists.select("fetch_id", "shop", F.explode("product_urls").alias("url"))
 
 
+def start_url_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """For each start address in ``navs/``, its first stored list page and that page's number of products.
+
+    An address without a ``fetch_id`` is still to be fetched; one without products may be out of date.
+    """
+    records = CsvFiles.read(spark, source, "navs").plain_records()
+    starts = records.select("file_path", "record_no", trimmed(first(F.col("fields"))).alias("url"))
+    lists = shop_pages.list_pages(read_table(spark, source, "shop_pages"), "department")
+    sized = lists.select("url", "fetch_id", F.size("product_urls").alias("products"))
+    covered = lookup(starts, checkpoint(earliest(sized, ["url"], ["fetch_id"])), "url")
+    return covered.select("file_path", "record_no", "url", "fetch_id", "products")
+
+
+def retailer_result_chains(spark: SparkSession, source: str, budget: int = PAGE_BUDGET) -> DataFrame:
+    """The retailer's search results in paging order, from every list page that no other page leads to."""
+    fetches = shop_pages.fetches_of(read_table(spark, source, "shop_pages"), "retailer", "list")
+    pages = linked_pages(fetches, shop_pages.RETAILER_NEXT_LINKS)
+    led_to = pages.where(F.col("next_url") != F.col("url")).select(F.col("next_url").alias("url")).distinct()
+    starts = pages.join(led_to, "url", "left_anti").select(F.col("fetch_id").alias("start_id"), "url")
+    return list_chains(starts, pages, budget)
+
+
 def scrape_department_store(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Extract the department store's linked products.
 

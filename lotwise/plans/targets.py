@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.functions.numbers import boxcox, inverse_boxcox
 from lotwise.operators.distributions import density_curves, full_histograms, shape_moments
 from lotwise.operators.targets import fit_boxcox, positive_shift
 from lotwise.plans.inputs import usable_listings
-from lotwise.sources.tables import from_records
 
 # The Box-Cox exponent of an earlier lot. Holding it fixed makes the figures of different lots comparable.
 STANDING_EXPONENT = 0.18301396146066823

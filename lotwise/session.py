@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Isolated sessions share neither generated classes nor Python workers with their streams.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Training runs hundreds of short Python stages, and loopback TCP stalls each for about 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a call site for every column expression dominates the time to build wide plans.

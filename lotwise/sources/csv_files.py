@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records, spread
 from lotwise.functions.text import first, null_if_missing
 from lotwise.operators.joins import lookup
 from lotwise.operators.ranking import running_total
 from lotwise.schemas import TABLES, Schema, ddl
-from lotwise.sources.tables import from_records, read_table, spread, stream_reader, stream_table, table_location
+from lotwise.sources.tables import read_table, stream_reader, stream_table, table_location
 from lotwise.storage import absolute_path, checkpoint, empty_files, exists
 
 WHOLE_FILE_LIMIT_SETTING = "spark.lotwise.wholeFileBytes"
@@ -69,7 +70,8 @@ class CsvFiles:
         else:
             is_large = F.col("file_size") > limit
             # Spark's readers pass over files of zero bytes.
-            blank = [{"file_path": f"{folder}/{name}", "file_text": ""} for name in empty_files(spark, source, folder)]
+            names = empty_files(spark, f"{source}/{folder}")
+            blank = [{"file_path": f"{folder}/{name}", "file_text": ""} for name in names]
             small = _directly_in(from_records(spark, blank, TABLES["export_files"]), folder).union(
                 _plain_files(spark, spark.read, source, folder).where(~is_large).select("file_path", "value")
             )
@@ -106,23 +108,24 @@ class CsvFiles:
         also has its ``file_path``, the ``record`` as written, and a ``reason`` that is null unless it is bad.
         """
         positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-        layout = F.struct(F.size("header").alias("width"), positions.alias("positions")).alias("layout")
+        layout = ("file_path", F.size("header").alias("width"), positions.alias("positions"))
         records = (
             self.whole.select("file_path", _records(F.col("file_text")).alias("records"))
             .withColumn("header", _fields(first(F.col("records"))))
-            .select("file_path", layout, "records")
-            .select("file_path", "layout", F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
+            .select(*layout, "records")
+            .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
+            .drop("records")
         )
         if self.scattered:
             headers = self.scattered.where("record_no = 1").withColumn("header", _fields(F.col("record")))
             below = self.scattered.where("record_no > 1")
-            laid_out = lookup(below, checkpoint(headers.select("file_path", layout)), "file_path")
-            records = records.union(laid_out.select("file_path", "layout", "record"))
+            laid_out = lookup(below, checkpoint(headers.select(*layout)), "file_path")
+            records = records.unionByName(laid_out.drop("record_no"))
         picked = records.withColumn("fields", _fields(F.col("record"))).select(
             "file_path",
             "record",
-            F.when(F.size("fields") > F.col("layout.width"), "more fields than the header").alias("reason"),
-            F.transform("layout.positions", lambda at: null_if_missing(F.get("fields", at))).alias("values"),
+            F.when(F.size("fields") > F.col("width"), "more fields than the header").alias("reason"),
+            F.transform("positions", lambda at: null_if_missing(F.get("fields", at))).alias("values"),
         )
         values = (F.col("values")[at].alias(name) for at, name in enumerate(columns))
         return picked.select("file_path", *values, "record", "reason")
@@ -159,7 +162,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
     filled = through_file(lines, "quotes", "quotes_so_far").where(~(outside_quotes & line.isin("", "\r")))
     numbered = through_file(filled.withColumn("starts", outside_quotes.cast("int")), "starts", "record_no")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))["value"], "\n")
     return numbered.groupBy("file_path", "record_no").agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotwise.operators.joins import absent_from
 from lotwise.sources.csv_files import read_csv, write_csv
 from lotwise.sources.tables import table_location
-from lotwise.storage import exists, fresh_folder, write_json
+from lotwise.storage import exists, fresh_folder, write_json, write_table
 
 log = logging.getLogger("lotwise")
 
@@ -66,8 +66,3 @@ class Output:
     def report_rows(self, name: str, summary: DataFrame) -> None:
         """Report a summary whose number of rows doesn't grow with the data."""
         self.report(name, *(row.asDict() for row in summary.collect()))
-
-
-def write_table(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)

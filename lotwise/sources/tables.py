@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lotwise.schemas import TABLES, Schema, ddl
@@ -47,13 +43,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 def read_database_table(spark: SparkSession, jdbc_url: str, name: str, partitions: int, **options: str) -> DataFrame:
     """One of the three keyed tables from a SQL database, read in parallel ranges of its id."""
-    def reader():
-        return spark.read.format("jdbc").options(url=jdbc_url, **options)
-
-    lowest, highest = reader().load(query=f"SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {name}").first()
-    rows = reader().load(
-        dbtable=name, partitionColumn="id", lowerBound=lowest or 0, upperBound=highest or 0, numPartitions=partitions
-    )
+    extent = f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {name}) extent"
+    lowest, highest = spark.read.jdbc(jdbc_url, extent, properties=options).first()
+    rows = spark.read.jdbc(jdbc_url, name, "id", lowest or 0, highest or 0, partitions, properties=options)
     return conform(rows, TABLES[name])
 
 
@@ -68,15 +60,3 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     if problems:
         raise SchemaError("; ".join(problems))
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
-
-
-def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: Schema) -> DataFrame:
-    """A few records as a DataFrame, matched to ``schema`` by name. No Python worker is involved."""
-    parsed = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{ddl(schema)}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan over all cores before heavy per-row work. One with enough partitions isn't shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -34,6 +34,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, location: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, and go on from the written files."""
+    rows.write.mode("overwrite").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -45,10 +51,10 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
-def empty_files(spark: SparkSession, *folder: str) -> list[str]:
-    """The names of the files of zero bytes directly in a folder, given by the parts of its location."""
-    file_system, path = _locate(spark, "/".join(folder))
-    return [entry.getPath().getName() for entry in file_system.listStatus(path) if not entry.getLen() and entry.isFile()]
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files of zero bytes directly in a folder."""
+    file_system, path = _locate(spark, folder)
+    return [each.getPath().getName() for each in file_system.listStatus(path) if not each.getLen() and each.isFile()]
 
 
 def write_json(spark: SparkSession, location: str, content: Any) -> None:

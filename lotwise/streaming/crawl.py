@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.urls import canonical_url, store_key
-from lotwise.operators.browse_pages import ITEM_LINK_ORDER, ITEM_LINKS, item_links
-from lotwise.operators.item_pages import storable_listings
+from lotwise.frames import spread
+from lotwise.operators.browse_pages import ITEM_LINKS, ITEM_LINK_ORDER, item_links
+from lotwise.operators.item_pages import storable_listings, with_store_key
 from lotwise.operators.pages import fetched, read_pages
 from lotwise.sources.outputs import Output
 from lotwise.sources.stores import StreamedStore
-from lotwise.sources.tables import spread, stream_table
+from lotwise.sources.tables import stream_table
 from lotwise.storage import checkpoint
 from lotwise.streaming.running import run_stream
 
@@ -54,7 +54,7 @@ def stream_listing_ingest(
     store = StreamedStore(spark, "scraped_links", source, out.folder)
 
     def merge(fetches: DataFrame, _: int) -> None:
-        keyed = fetches.withColumns({"url_full": F.col("url"), "url": store_key(canonical_url(F.col("url")))})
+        keyed = with_store_key(fetches)
         fault = F.when(F.col("html").isNull(), "no page").when(F.col("url").isNull(), "not an http(s) address")
         listings = checkpoint(storable_listings(spread(fetched(keyed.where(fault.isNull()), "url", "url_full"))))
         faults = listings.select("fetch_id", "url_full", "reason").union(keyed.select("fetch_id", "url_full", fault))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.lots import lot_records
 from lotwise.sources.csv_files import CsvFiles
+from lotwise.sources.lots import lot_records
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import table_location
 from lotwise.streaming.running import run_stream

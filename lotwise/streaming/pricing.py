@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.models.price_model import screened
 from lotwise.plans.pricing import MODEL_FOLDER, saved_model
 from lotwise.schemas import ddl
 from lotwise.sources.outputs import Output
-from lotwise.sources.tables import from_records, stream_table, table_location
+from lotwise.sources.tables import stream_table, table_location
 from lotwise.storage import checkpoint, exists
 from lotwise.streaming.running import run_stream
 

@@ -22,7 +22,8 @@ COMMENTS = (
 )
 TITLES = (
     "Red wool coat", "COAT, wool; red!", "the red wool coat", "red red coat", "The and", "", "x y z", "***",
-    "Caf\xe9 cr\xe8me scarf", "Cafe\N{COMBINING ACUTE ACCENT} scarf", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}zmir rug",
+    "Caf\xe9 cr\xe8me scarf", "Cafe\N{COMBINING ACUTE ACCENT} scarf",
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}zmir rug",
     "snake_case 42 a b blue denim jacket", "blue denim jacket blue denim jacket",
     "\N{MATHEMATICAL BOLD SMALL A}\N{MATHEMATICAL BOLD SMALL B} \N{FULLWIDTH LATIN SMALL LETTER A}b boots",
     "\N{GREEK CAPITAL LETTER OMICRON}\N{GREEK CAPITAL LETTER SIGMA} hat \N{TOP HAT}",
@@ -192,14 +193,14 @@ def _export_files() -> list[dict]:
         "bak/empty.csv": "",
         "bak/upper.CSV": "title\nx\n",
         "bak/deeper/c.csv": "title\nx\n",
-        "lots/a.csv": 'name,id,extra\nx,1,y\n"a\nb",-007\nx,1,y\nx,1.0\nx,+1\nx, 1\nx,\nx,9223372036854775808\nx,1,,\nx',
+        "lots/a.csv": f'name,id,extra\nx,1,y\n"a\nb",-007\nx,1,y\nx,1.0\nx,+1\nx, 1\nx,\nx,{2**63}\nx,1,,\nx',
         "lots/b.csv": 'id,name\n"1\n",x\n-9223372036854775808,"' + 'long ""text"", ' * 5000 + '"\n',
         "lots/no_id.csv": "Id,name\n1,x\n",
         "lots/header.csv": "id,url\r\n",
         "lots/blank.csv": "\n\r\n",
         "lots/empty.csv": "",
         "lots/old.csv.old": "id\n1\n",
-        "navs/a.csv": 'https://s.example/1 ,x\n\n,y\n"https://s.example/?a,b"\r\nN/A\nN/A\n""',
+        "navs/a.csv": 'https://s.example/c/1 ,x\n\n,y\n"https://s.example/?a,b"\r\nN/A\nN/A\n""',
         "proxies/a.csv": "port,ip\n8080,192.0.2.1\n8080,192.0.2.1\n,192.0.2.2\n80,nan\n80,192.0.2.3,x\n080, h\n",
     }
     return [{"file_path": path, "file_text": text} for path, text in files.items()]
@@ -222,7 +223,8 @@ def _offer(draw: random.Random) -> dict:
 def _priced_listings() -> list[dict]:
     draw = random.Random(1)
     rows = [
-        {"listing_id": 7 * at - 20, "price": float(draw.randrange(1, 90)), "category": draw.choice(TITLES), **_offer(draw)}
+        {"listing_id": 7 * at - 20, "price": float(draw.randrange(1, 90)), "category": draw.choice(TITLES)}
+        | _offer(draw)
         for at in range(88)
     ]
     unusable = [{"price": 0.0}, {"price": -1.0}, {"price": math.nan}, {"price": math.inf}, {"shipping": math.nan}]

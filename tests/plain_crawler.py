@@ -196,15 +196,19 @@ def section_links(fetches):
     return [{"url": href[:255], "name": name, "url_txt": href} for href, name in on_menus + behind_cards]
 
 
-def chains(starts, fetches, budget=500):
+def next_url(row, css):
+    href = head(Document(row["html"]).values(css))
+    return resolve(row["url"], href) if href else None
+
+
+def chains(starts, fetches, css="a.pagination__next", budget=500):
     pages = page_by_url(fetches)
     for start in starts:
         url, seen = start["url"], set()
         while url in pages and url not in seen and len(seen) < budget:
             seen.add(url)
             yield {"start_id": start["id"], "page_no": len(seen), "url": url, "fetch_id": pages[url]["fetch_id"]}
-            href = head(Document(pages[url]["html"]).values("a.pagination__next"))
-            url = resolve(url, href) if href else None
+            url = next_url(pages[url], css)
 
 
 def reached(starts, fetches):

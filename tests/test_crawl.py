@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from lotwise.operators.browse_pages import walk_chains
+from lotwise.frames import from_records
+from lotwise.operators.chains import walk_chains
 from lotwise.plans import crawl
-from lotwise.sources.tables import from_records
 from tests import plain_crawler as plain
 from tests.awkward import MARKET, fetch, result_page, titled
 from tests.support import assert_merged, assert_same_rows, report, rows_of, table_rows, write_tables

@@ -4,8 +4,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.functions import numbers, text, urls
-from lotwise.sources.tables import from_records
 
 
 def assert_maps(spark, expression, expected: dict, kind: str = "string") -> None:

@@ -1,9 +1,9 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lotwise.frames import from_records
 from lotwise.functions.html import Page, Step
 from lotwise.operators import pages
-from lotwise.sources.tables import from_records
 from tests.plain_crawler import Document
 
 PATHS = {

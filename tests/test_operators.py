@@ -1,23 +1,25 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.operators.encoding import CodeBook
 from lotwise.operators.joins import absent_from, fits_broadcast, lookup
 from lotwise.operators.ranking import number_rows
 from lotwise.operators.splits import Holdout, Selection, split_holdout
-from lotwise.sources.tables import from_records
 
 
-def test_a_hot_key_and_null_are_spread_over_tasks(spark, as_on_a_cluster):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_no_task_gets_all_rows_of_a_hot_key_or_of_null(spark, as_on_a_cluster, how):
     key = F.when(F.col("id") < 8000, 7).when(F.col("id") >= 16_000, F.col("id"))
-    rows = spark.range(24_000).withColumn("key", key)
+    rows = spark.range(24_000, numPartitions=8).withColumn("key", key)
     table = spark.range(20_000).selectExpr("id AS key", "id * 2 AS found")
-    joined = lookup(rows, table, "key")
-    assert sorted(joined.select("id", "found").collect()) == sorted(rows.join(table, "key", "left").drop("key").collect())
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
-    assert len(sizes) == 8 and max(sizes) < 1.3 * 24_000 / 8
+    joined = lookup(rows, table, "key", how)
+    assert Counter(joined.collect()) == Counter(rows.join(table, "key", how).collect())
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) <= 24_000 / 8
 
 
 def test_broadcast_depends_on_measured_bytes(spark, configure):

@@ -1,5 +1,8 @@
+from collections import Counter
+
 from lotwise.plans import shops
 from tests import plain_crawler as plain
+from tests.plain_files import parsed_files
 from tests.support import assert_same_rows, csv_rows, rows_of, table_rows
 
 
@@ -12,6 +15,28 @@ def test_product_links(spark, source, tmp_path):
     assert {row["fetch_id"] for row in table_rows(tmp_path, "list_pages_without_products")} == barren
 
 
+def test_start_addresses_are_matched_to_list_pages(spark, source):
+    fetches = [row for row in table_rows(source, "shop_pages") if row["shop"] == "department"]
+    pages = plain.page_by_url(row for row in fetches if row["page_kind"] == "list")
+    products, expected = Counter(link["fetch_id"] for link in plain.product_links(fetches)), []
+    for path, records in parsed_files(source, "navs").items():
+        for number, url in enumerate((record[0].strip() for record in records), start=1):
+            fetch_id = pages[url]["fetch_id"] if url in pages else None
+            found = {"fetch_id": fetch_id, "products": products[fetch_id] if url in pages else None}
+            expected.append({"file_path": path, "record_no": number, "url": url, **found})
+    assert any(row["products"] for row in expected)
+    assert_same_rows(rows_of(shops.start_url_coverage(spark, source)), expected)
+
+
+def test_retailer_pages_are_chained(spark, source):
+    fetches = [row for row in table_rows(source, "shop_pages") if row["shop"] == "retailer"]
+    pages, css = plain.page_by_url(row for row in fetches if row["page_kind"] == "list"), ".s-pagination-container a"
+    led_to = {target for url, row in pages.items() if (target := plain.next_url(row, css)) != url}
+    starts = [{"id": row["fetch_id"], "url": url} for url, row in pages.items() if url not in led_to]
+    expected = list(plain.chains(starts, pages.values(), css))
+    assert_same_rows(rows_of(shops.retailer_result_chains(spark, source)), expected)
+
+
 def test_retailer_products(spark, source):
     expected = plain.retailer_products(table_rows(source, "shop_pages"))
     assert_same_rows(rows_of(shops.scrape_retailer(spark, source)), list(expected))

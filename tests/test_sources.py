@@ -1,11 +1,11 @@
-from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
+from lotwise.frames import from_records
 from lotwise.schemas import LINK
 from lotwise.sources.stores import KeyedStore
-from lotwise.sources.tables import SchemaError, conform, from_records
+from lotwise.sources.tables import SchemaError, conform
 from lotwise.storage import fresh_folder, shared_folder
 from tests.support import assert_merged, rows_of, write_tables
 
@@ -43,17 +43,20 @@ def test_of_initial_rows_with_one_url_the_oldest_is_taken_over(spark, tmp_path):
     source = write_tables(tmp_path / "in", page_links=[link("a", id=3), link("a", id=2), link("b", id=1)])
     store = KeyedStore(spark, "page_links", source, str(tmp_path / "out"))
     offer(spark, store, link("c", arrival=0))
-    assert sorted(store.rows().select("id", "url", "is_new").collect()) == [(1, "b", False), (2, "a", False), (4, "c", True)]
+    stored = store.rows().select("id", "url", "is_new").collect()
+    assert sorted(stored) == [(1, "b", False), (2, "a", False), (4, "c", True)]
 
 
-def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, configure, tmp_path):
-    shared_folder(spark)
-    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
-    configure("spark.checkpoint.dir", str(tmp_path))
-    assert Path(fresh_folder(spark)).parent == tmp_path
+def cluster_session(settings: dict) -> Mock:
+    return Mock(conf=settings, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_scratch_space_lies_in_the_folder_that_the_session_names():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert fresh_folder(session).startswith("hdfs:///shared/lotwise-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster_session({}))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.functions.text import NULL_TOKENS
 from lotwise.operators import cleaning as cleaning_steps
 from lotwise.operators.countries import to_countries
@@ -11,8 +12,10 @@ from lotwise.operators.distributions import density_curves, full_histograms, sha
 from lotwise.operators.quantiles import group_quantiles, value_counts
 from lotwise.operators.targets import fit_boxcox
 from lotwise.plans import cleaning, cleaning_sql, prices, profiling, targets, targets_sql
-from lotwise.sources.tables import from_records, read_table
-from tests.support import assert_same_rows, csv_rows, report, rows_of, run_sql, table_rows
+from lotwise.schemas import TABLES
+from lotwise.sources.csv_files import CsvFiles
+from lotwise.sources.tables import read_table
+from tests.support import assert_same_rows, csv_rows, report, rows_of, run_sql, table_rows, write_tables
 
 
 def column_of(spark, values):
@@ -40,7 +43,8 @@ def assert_true_density(curve: list[dict], values: np.ndarray) -> None:
 
 def test_quantiles_are_exact_across_many_ranges(spark, as_on_a_cluster):
     draw = np.random.default_rng(0)
-    groups = {"hot": [*[5.0] * 400, *draw.normal(5, 2, 700)], "one": [3.0], "two": [1.0, 2.0], "ties": [1.0] * 9 + [7.0]}
+    hot = [*[5.0] * 400, *draw.normal(5, 2, 700)]
+    groups = {"hot": hot, "one": [3.0], "two": [1.0, 2.0], "ties": [1.0] * 9 + [7.0]}
     records = [{"group": name, "x": value} for name, values in groups.items() for value in [*values, None]]
     counts = value_counts(from_records(spark, records, {"group": "string", "x": "double"}), "x", ["group"])
     probabilities = {"low": 0.0, "tenth": 0.1, "middle": 0.5, "upper": 0.95, "high": 1.0}
@@ -76,7 +80,8 @@ def test_boxcox_lambda_of_the_lot(spark, source):
     count, exponent, likelihood = targets.boxcox_lambda(spark, source).first()
     assert count == len(values)
     assert_best_exponent(values, exponent)
-    by_definition = (exponent - 1) * np.log(values).sum() - count / 2 * np.log(((values**exponent - 1) / exponent).var())
+    transformed = (values**exponent - 1) / exponent
+    by_definition = (exponent - 1) * np.log(values).sum() - count / 2 * np.log(transformed.var())
     assert likelihood == pytest.approx(by_definition, rel=1e-10)
 
 
@@ -122,6 +127,20 @@ def test_clean_listings(spark, source, tmp_path):
     assert len(table_rows(tmp_path, "unreadable_listings")) == invalid
 
 
+def test_unexpected_texts_still_give_flags(spark):
+    text = "name,trending,return_policy\nCoat,maybe,ask me\nHat,YES!,Not after washing"
+    files = CsvFiles(from_records(spark, [{"file_path": "typed.csv", "file_text": text}], TABLES["export_files"]))
+    flags = cleaning_steps.flag_columns()
+    assert files.named_records(list(flags)).select(*flags.values()).collect() == [(0.0, 1, 0, 0), (0.0, 0, 0, 1)]
+
+
+def test_imputing_a_column_without_any_value_leaves_it_null(spark, odd, tmp_path):
+    listings = [row | {"item_condition": "N/A"} for row in table_rows(odd, "scraped_links")]
+    source = write_tables(tmp_path, scraped_links=listings, countries=[])
+    expected = run_sql(source, cleaning_sql.IMPUTED_LISTINGS)
+    assert_same_rows(rows_of(cleaning.clean_listings_imputed(spark, source)), expected)
+
+
 def test_the_most_frequent_value_is_the_smallest_on_a_tie(spark):
     rows = from_records(spark, [{"c": value} for value in ("b", "a", "b", "a", None, None, None)], {"c": "string"})
     assert cleaning_steps.most_frequent(rows, "c") == "a"

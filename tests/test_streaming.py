@@ -2,8 +2,8 @@
 
 from lotwise.streaming import crawl, lots
 from tests import plain_crawler as plain
+from tests.plain_files import lot_rows, unpack
 from tests.support import assert_merged, assert_same_rows, forget_last_commit, rows_of, table_rows, write_tables
-from tests.test_files import lot_rows, unpack
 
 
 def run_in_pieces(spark, job, source: str, tmp_path, pages: str, store: str) -> list[dict]:

@@ -104,7 +104,8 @@ def test_the_feature_lot_keeps_every_row_and_its_price(spark, odd, tmp_path):
     codes = {(row["feature"], row["feature_value"]): row["code"] for row in run_sql(odd, features_sql.CODE_BOOKS)}
     assert list(lot.category) == [codes["category", value] for value in given.category]
     encodings = pd.DataFrame(run_sql(odd, features_sql.TARGET_ENCODINGS)).set_index(["feature", "feature_value"])
-    assert list(lot.brand) == pytest.approx(list(given.brand.map(encodings.encoding["brand"]).fillna(encodings.prior.max())))
+    brands = given.brand.map(encodings.encoding["brand"]).fillna(encodings.prior.max())
+    assert list(lot.brand) == pytest.approx(list(brands))
     assert lot.price_log.isna().sum() == 5
     assert len(csv_rows(tmp_path / "vectorized_lot")) == len(given)
 

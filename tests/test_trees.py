@@ -8,7 +8,7 @@ import pytest
 
 from lotwise.models import training_set
 from lotwise.models.adaboost import AdaBoost
-from lotwise.models.boosting import Boosting, Fit, staged_errors
+from lotwise.models.boosting import Boosting, Fit, boost
 from lotwise.models.catalog import load_model
 from lotwise.models.forest import RandomForest
 from lotwise.models.linear import LeastSquares
@@ -87,7 +87,7 @@ def test_squared_boosting(data, tree, branch_rows):
 def test_a_huber_step_follows_friedman(data):
     tree, median = TreeSettings(max_depth=3, min_leaf=10), np.quantile(ROWS.y, 0.5, method="inverted_cdf")
     model = Boosting(tree, iterations=1, rate=1.0, huber_quantile=0.8).fit(data)
-    start = replace(model, trees=model.trees[:1]).predict_matrix(MATRIX)
+    start = model.after(0).predict_matrix(MATRIX)
     assert start == pytest.approx(median, abs=0.02)
     residuals, expected = ROWS.y.to_numpy() - start, start.copy()
     threshold = np.quantile(np.abs(residuals), 0.8, method="inverted_cdf")
@@ -134,9 +134,9 @@ def test_fits_that_share_passes_equal_separate_fits_and_ignore_held_out_rows(spa
     alone = ROBUST.fit_each(training(spark, shuffled), selections[:1])[0]
     assert np.array_equal(alone.predict_matrix(MATRIX), together[0].predict_matrix(MATRIX))
 
-    staged = staged_errors(data, [Fit(ROBUST, selection) for selection in selections], [1, 3])
+    staged = boost(data, [Fit(ROBUST, selection) for selection in selections], 3, measure=[1, 3]).errors
     for iterations, errors in staged.items():
-        predicted = replace(together[1], trees=together[1].trees[: iterations + 1]).predict_matrix(MATRIX)
+        predicted = together[1].after(iterations).predict_matrix(MATRIX)
         squares = (predicted - ROWS.y) ** 2
         assert errors[1] == pytest.approx((squares[50:250].mean(), squares[:50].mean()), rel=1e-4)
         assert errors[2].train_mse is None
