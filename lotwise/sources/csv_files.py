@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.frames import from_records, spread
+from lotwise.functions.numbers import constant_array
 from lotwise.functions.text import first, null_if_missing
 from lotwise.operators.joins import lookup
 from lotwise.operators.ranking import running_total
@@ -24,6 +25,7 @@ from lotwise.storage import absolute_path, checkpoint, empty_files, exists
 WHOLE_FILE_LIMIT_SETTING = "spark.lotwise.wholeFileBytes"
 _DEFAULT_WHOLE_FILE_BYTES = 16 << 20
 
+_ONLY_CSV = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -48,6 +50,15 @@ def read_csv(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     return rows.withColumns({name: null_if_missing(F.col(name)) for name, kind in schema.items() if kind == "string"})
 
 
+def watch_folder(spark: SparkSession, source: str, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream with one row per arriving export, whose batches ``CsvFiles.read`` takes as ``arrivals``."""
+    if _is_packed(spark, source):
+        return stream_table(spark, source, "export_files", files_per_batch)
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = stream_reader(spark, files_per_batch).format("binaryFile").schema(columns)
+    return reader.load(f"{source}/{folder}", **_ONLY_CSV).select(F.col("_metadata.file_path").alias("address"))
+
+
 @dataclass(frozen=True)
 class CsvFiles:
     """The ``.csv`` files directly in one folder of exports.
@@ -61,35 +72,26 @@ class CsvFiles:
     scattered: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str, folder: str) -> CsvFiles:
+    def read(cls, spark: SparkSession, source: str, folder: str, arrivals: DataFrame | None = None) -> CsvFiles:
+        """All files of the folder, or only those of one batch of ``watch_folder``."""
         limit = int(spark.conf.get(WHOLE_FILE_LIMIT_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
         if _is_packed(spark, source):
-            files = _directly_in(read_table(spark, source, "export_files"), folder)
+            files = _directly_in(read_table(spark, source, "export_files") if arrivals is None else arrivals, folder)
             is_large = F.octet_length("file_text") > limit
             small, large, cut = files.where(~is_large), files.where(is_large), _records_of_texts
         else:
+            texts, lines = (_plain_files(spark, source, folder, whole, arrivals) for whole in (True, False))
             is_large = F.col("file_size") > limit
-            # Spark's readers pass over files of zero bytes.
-            names = empty_files(spark, f"{source}/{folder}")
-            blank = [{"file_path": f"{folder}/{name}", "file_text": ""} for name in names]
-            small = _directly_in(from_records(spark, blank, TABLES["export_files"]), folder).union(
-                _plain_files(spark, spark.read, source, folder).where(~is_large).select("file_path", "value")
-            )
-            large, cut = _plain_files(spark, spark.read, source, folder, False).where(is_large), _records_of_lines
+            small = texts.where(~is_large).select("file_path", F.col("value").alias("file_text"))
+            if arrivals is None:
+                small = small.union(_files_without_bytes(spark, source, folder))
+            large, cut = lines.where(is_large), _records_of_lines
         return cls(spread(small), None if large.isEmpty() else checkpoint(cut(large).hint("rebalance")))
 
-    @classmethod
-    def watch(cls, spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> CsvFiles:
-        """A stream of the files as they arrive. Each is held whole, so none may reach 2 GB."""
-        if _is_packed(spark, source):
-            return cls(_directly_in(stream_table(spark, source, "export_files", files_per_batch), folder))
-        files = _plain_files(spark, stream_reader(spark, files_per_batch), source, folder)
-        return cls(files.select("file_path", F.col("value").alias("file_text")))
-
     def plain_records(self) -> DataFrame:
         """``file_path``, ``record_no`` from 1 and ``fields`` for each record of files without a header."""
         records = _records_of_texts(self.whole)
-        if self.scattered:
+        if self.scattered is not None:
             records = records.union(self.scattered)
         return records.select("file_path", "record_no", _fields(F.col("record")).alias("fields"))
 
@@ -97,7 +99,7 @@ class CsvFiles:
         """``file_path`` and ``header``, the fields of the file's first record; empty if it has none."""
         record = F.nullif(F.regexp_extract("file_text", _RECORD, 1), F.lit(""))
         firsts = self.whole.select("file_path", record.alias("record"))
-        if self.scattered:
+        if self.scattered is not None:
             firsts = firsts.union(self.scattered.where("record_no = 1").drop("record_no"))
         return firsts.select("file_path", F.coalesce(_fields(F.col("record")), F.array()).alias("header"))
 
@@ -116,7 +118,7 @@ class CsvFiles:
             .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
             .drop("records")
         )
-        if self.scattered:
+        if self.scattered is not None:
             headers = self.scattered.where("record_no = 1").withColumn("header", _fields(F.col("record")))
             below = self.scattered.where("record_no > 1")
             laid_out = lookup(below, checkpoint(headers.select(*layout)), "file_path")
@@ -175,13 +177,19 @@ def _directly_in(files: DataFrame, folder: str) -> DataFrame:
     return files.where(path.startswith(f"{folder}/") & path.rlike(rf"\A{re.escape(folder)}/[^/]*\.csv\z"))
 
 
-def _plain_files(spark: SparkSession, reader, source: str, folder: str, whole: bool = True) -> DataFrame:
+def _plain_files(spark: SparkSession, source: str, folder: str, whole: bool, arrivals: DataFrame | None) -> DataFrame:
     """Whole texts or lines as ``value``, with the ``file_path`` below ``source`` and the place in the file."""
-    texts = reader.text(
-        f"{source}/{folder}", wholetext=whole, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(address, "^[^/]*(?://[^/]*)?", "")
+    texts = spark.read.text(f"{source}/{folder}", wholetext=whole, lineSep="\n", **_ONLY_CSV)
+    address = F.col("_metadata.file_path")
+    if arrivals is not None:
+        texts = texts.where(F.array_contains(constant_array(arrivals.toArrow()[0].to_pylist(), "string"), address))
+    path = F.regexp_replace(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), "^[^/]*(?://[^/]*)?", "")
     below_source = F.substr(path, F.lit(len(absolute_path(spark, source).rstrip("/")) + 2)).alias("file_path")
     located = texts.select(below_source, "_metadata.file_size", "_metadata.file_block_start", "value")
     return _directly_in(located, folder)
+
+
+def _files_without_bytes(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Spark's readers pass over these."""
+    files = [{"file_path": f"{folder}/{name}", "file_text": ""} for name in empty_files(spark, f"{source}/{folder}")]
+    return _directly_in(from_records(spark, files, TABLES["export_files"]), folder)

@@ -8,7 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.frames import from_records
 from lotwise.operators.joins import absent_from
+from lotwise.schemas import Schema, ddl
 from lotwise.sources.csv_files import read_csv, write_csv
 from lotwise.sources.tables import table_location
 from lotwise.storage import exists, fresh_folder, write_json, write_table
@@ -30,6 +32,13 @@ class Output:
         """Write a Parquet table in place of an earlier one, and go on from the written files."""
         return write_table(rows, table_location(self.folder, name))
 
+    def read(self, name: str, schema: Schema) -> DataFrame:
+        """What has been appended to a table so far, which may be nothing."""
+        location = table_location(self.folder, name)
+        if not exists(self.spark, location):
+            return from_records(self.spark, [], schema)
+        return self.spark.read.schema(ddl(schema)).parquet(location).select(*schema)
+
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write a folder of CSV files with headers in place of an earlier one."""
         write_csv(rows, self.path(name))

@@ -38,7 +38,7 @@ def stream_item_links(
         queue.insert(links.where(F.col("reason").isNull()), ITEM_LINK_ORDER)
 
     arriving = stream_table(spark, source, "browse_pages", files_per_batch)
-    run_stream(arriving.writeStream.foreachBatch(merge), out, "item_links", every)
+    run_stream(arriving, merge, out, "item_links", every)
     return queue.rows()
 
 
@@ -62,5 +62,5 @@ def stream_listing_ingest(
         store.insert(listings.where(F.col("reason").isNull()), ["fetch_id"])
 
     arriving = stream_table(spark, source, "item_pages", files_per_batch)
-    run_stream(arriving.writeStream.foreachBatch(merge), out, "listings", every)
+    run_stream(arriving, merge, out, "listings", every)
     return store.rows()

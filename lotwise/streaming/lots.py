@@ -5,29 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.sources.csv_files import CsvFiles
+from lotwise.schemas import RAW_LISTING
+from lotwise.sources.csv_files import CsvFiles, watch_folder
 from lotwise.sources.lots import lot_records
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import table_location
+from lotwise.storage import checkpoint, write_table
 from lotwise.streaming.running import run_stream
 
+LOADED = {"file_path": "string", **RAW_LISTING}
+
 
 def stream_listing_lots(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 10_000,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the records of each new file in ``lots/`` to the table ``lot_records``, and return the accepted.
+    """Append the records of each new file in ``lots/`` to a table, and the rejected ones to a second table.
 
-    Rejected records go to their own partition of the same table, with file and reason. So a single commit of
-    Spark's file sink covers both kinds, and no file is loaded twice or by half.
+    Records have no key to tell a replay by. So each batch goes to a partition of its own, which a replay of
+    that batch writes anew.
     """
     out = Output(spark, output)
-    location = table_location(out.folder, "lot_records")
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    records = lot_records(CsvFiles.watch(spark, source, "lots", files_per_batch)).withColumn("status", status)
-    run_stream(records.writeStream.format("parquet").partitionBy("status").option("path", location), out, "lots", every)
-    loaded = spark.read.schema(records.schema).parquet(location)
-    return loaded.where(F.col("status") == "accepted").drop("record", "reason", "status")
+    loaded, rejected = (table_location(out.folder, name) for name in ("streamed_listings", "streamed_rejects"))
+
+    def load(arrivals: DataFrame, batch_no: int) -> None:
+        records = checkpoint(lot_records(CsvFiles.read(spark, source, "lots", arrivals)))
+        accepted = F.col("reason").isNull()
+        write_table(records.where(~accepted).select("file_path", "record", "reason"), f"{rejected}/batch={batch_no}")
+        write_table(records.where(accepted).select(*LOADED), f"{loaded}/batch={batch_no}")
+
+    run_stream(watch_folder(spark, source, "lots", files_per_batch), load, out, "lots", every)
+    return out.read("streamed_listings", LOADED)

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.frames import from_records
 from lotwise.models.price_model import screened
 from lotwise.plans.pricing import MODEL_FOLDER, saved_model
-from lotwise.schemas import ddl
 from lotwise.sources.outputs import Output
-from lotwise.sources.tables import stream_table, table_location
+from lotwise.sources.tables import stream_table
 from lotwise.storage import checkpoint, exists
 from lotwise.streaming.running import run_stream
 
@@ -40,6 +38,5 @@ def stream_price_requests(
         out.append_table("answers", checkpoint(price_model.answer(requests)), ["request_id"])
 
     arriving = stream_table(spark, source, "price_requests", files_per_batch)
-    run_stream(arriving.writeStream.foreachBatch(answer), out, "requests", every)
-    table = table_location(out.folder, "answers")
-    return spark.read.schema(ddl(ANSWER)).parquet(table) if exists(spark, table) else from_records(spark, [], ANSWER)
+    run_stream(arriving, answer, out, "requests", every)
+    return out.read("answers", ANSWER)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from lotwise.sources.outputs import Output
 
 
-def run_stream(writer: DataStreamWriter, out: Output, name: str, every: str | None) -> None:
-    """Work off what has arrived and stop; with an interval like '1 minute', keep looking for more.
+def run_stream(
+    arriving: DataFrame, handle: Callable[[DataFrame, int], None], out: Output, name: str, every: str | None
+) -> None:
+    """Handle what has arrived and stop; with an interval like '1 minute', keep looking for more.
 
-    Progress is kept in the job's output folder, so the next start on that folder goes on from there.
+    Progress is kept in the job's output folder, so the next start on that folder goes on from there. It
+    may hand over the last batch once more, which must not change what ``handle`` has written.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.option("checkpointLocation", out.path(f"progress/{name}")).trigger(**trigger).start().awaitTermination()
+    writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", out.path(f"progress/{name}"))
+    writer.trigger(**trigger).start().awaitTermination()

@@ -45,12 +45,13 @@ def test_lots_from_the_packed_table(spark, source):
     assert_same_rows(rows_of(lots.stream_listing_lots(spark, source)), lot_rows(source))
 
 
-def test_each_file_of_a_watched_folder_is_loaded_once(spark, source, tmp_path):
+def test_each_file_of_a_watched_folder_is_loaded_once(spark, source, tmp_path, configure):
+    configure("spark.lotwise.wholeFileBytes", 50_000)
     files = [row for row in table_rows(source, "export_files") if row["file_path"].startswith("lots/")]
     output = tmp_path / "out"
     lots.stream_listing_lots(spark, unpack(files[:2], tmp_path / "in"), str(output))
     forget_last_commit(output)
     result = lots.stream_listing_lots(spark, unpack(files[2:], tmp_path / "in"), str(output), files_per_batch=20)
     assert_same_rows(rows_of(result), lot_rows(source))
-    rejected = spark.read.parquet(str(output / "lot_records.parquet")).where("status = 'rejected'").collect()
-    assert rejected and all(row.file_path and row.reason and row.record for row in rejected)
+    rejected = table_rows(output, "streamed_rejects")
+    assert rejected and all(row["file_path"] and row["reason"] and row["record"] for row in rejected)
