@@ -18,7 +18,7 @@ from lotwise.models.histograms import decide_on_histograms, runs, spread_evenly
 from lotwise.models.trees import CLOSED, HANDED_OFF, OPEN, Rows, TreeSettings
 
 BRANCH_ROWS = 100_000
-_BRANCH_ROWS_PER_TASK = 2_000_000
+_BRANCH_ROWS_PER_TASK = 500_000
 
 # Gives the rows of a block that one model's tree learns from.
 Sampler = Callable[[Any, int], Rows]
@@ -52,7 +52,8 @@ def grow_crowns(blocks: RDD, sample: Sampler, settings: Settings, branch_rows: i
             crowns[model] = trees.apply_splits(crown, splits.get(model, np.zeros(0, trees.SPLIT)), settings[model])
             children = crowns[model][len(crown) :]
             is_open, small = children["state"] == OPEN, children["weight"] <= branch_rows
-            if is_open.any() and (singly or small.all()):
+            saves_passes = is_open & (children["path"] < 2 ** (settings[model].max_depth - 1))
+            if saves_passes.any() and (singly or small.all()):
                 # Under Huber loss even a leaf has work left, since its value needs the median of its rows.
                 children["state"][small & (is_open | (settings[model].huber_threshold is not None))] = HANDED_OFF
     _settle_huber_leaves(blocks, sample, settings, crowns)

@@ -2,6 +2,7 @@
 
 import json
 import re
+from functools import cache
 from html.parser import HTMLParser
 from urllib.parse import urldefrag, urljoin, urlparse
 
@@ -112,6 +113,7 @@ def additions(stored, candidates):
     return [row for row in table.values() if row]
 
 
+@cache
 def item_fields(html):
     page = Document(html)
     prices = {"price": "", "us_price": ""}

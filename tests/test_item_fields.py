@@ -1,5 +1,3 @@
-from functools import cache
-
 import pytest
 
 from lotwise.plans import item_fields
@@ -16,7 +14,6 @@ JOBS = (
 )
 
 
-@cache
 def all_fields(source: str) -> list[dict]:
     return [
         {"fetch_id": row["fetch_id"], "url": plain.canonical(row["url"]), **plain.item_fields(row["html"])}

@@ -23,6 +23,7 @@ def test_item_links_in_any_order(spark, source, tmp_path):
     expected = plain.additions(stored, plain.item_links(table_rows(source, "browse_pages")))
     result = run_in_pieces(spark, crawl.stream_item_links, source, tmp_path, "browse_pages", "scrape_links")
     assert_merged(result, stored, expected)
+    assert len(table_rows(tmp_path / "out", "scrape_links")) == len(result)
     rejected = [(row["fetch_id"], row["position"]) for row in table_rows(tmp_path / "out", "rejected_links")]
     assert len(set(rejected)) == len(rejected) > 0
 
