@@ -27,11 +27,12 @@ def parse_price(text: Column) -> Column:
     return F.nullif(digits.try_cast("double"), F.lit(math.inf))
 
 
-def parse_short_count(text: Column) -> Column:
-    """Counts like 901, 4.8K or 2.1M as numbers; null for any other text."""
+def parse_short_count(text: Column, strict: bool = False) -> Column:
+    """Counts like 901, 4.8K or 2.1M as numbers. Any other text gives null, or fails the job if ``strict``."""
     number, zeros = _split_suffix(text)
     count = F.regexp_extract(number, _DECIMAL, 0).try_cast("double") * F.pow(F.lit(10.0), zeros)
-    return F.when(F.abs(count) < math.inf, count)
+    parsed = F.when(F.abs(count) < math.inf, count)
+    return parsed.when(~is_missing(text), F.raise_error(F.concat(F.lit("not a count: "), text))) if strict else parsed
 
 
 def whole_short_count(text: Column) -> Column:

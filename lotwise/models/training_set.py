@@ -26,9 +26,10 @@ from lotwise.storage import shared_folder
 
 BINS = 256
 
-# A block has 2K to 1M rows, and fewer if the models trained together would need more than 16M residuals.
+# A block has 2K to 1M rows, and 8K to 16M residuals: one for each row and each model trained on it.
 _MIN_BLOCK_ROWS = 1 << 11
 _MAX_BLOCK_ROWS = 1 << 20
+_MIN_BLOCK_RESIDUALS = 1 << 13
 _MAX_BLOCK_RESIDUALS = 1 << 24
 
 _TARGET_BITS = 20
@@ -109,7 +110,8 @@ class TrainingSet:
                 block = Block(ids, ranks, feature_matrix(*(table[name] for name in features)), values)
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-        busy = min(self.count // _MIN_BLOCK_ROWS, spark.sparkContext.defaultParallelism)
+        worthwhile = self.count // max(_MIN_BLOCK_ROWS, _MIN_BLOCK_RESIDUALS // models)
+        busy = min(worthwhile, spark.sparkContext.defaultParallelism)
         needed = math.ceil(self.count / min(_MAX_BLOCK_ROWS, _MAX_BLOCK_RESIDUALS / models))
         columns = self.rows.select("listing_id", "train_rank", target, *features)
         ship_package(spark)

@@ -1,7 +1,9 @@
 import math
 import random
+from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotwise.frames import from_records
@@ -54,6 +56,13 @@ def test_short_counts(spark):
     assert_maps(spark, numbers.parse_short_count, readable | dict.fromkeys(unreadable))
 
 
+def test_strict_short_counts_fail_on_bad_text_but_not_on_missing_text(spark):
+    strictly = partial(numbers.parse_short_count, strict=True)
+    assert_maps(spark, strictly, {"5K": 5e3, "N/A": None})
+    with pytest.raises(PySparkException, match="not a count: 5k"):
+        assert_maps(spark, strictly, {"5k": None})
+
+
 def test_whole_short_counts_are_exact(spark):
     expected = {
         "32.3K": 32300, "1.005K": 1005, "0.0019K": 1, "-2.7": -2, "1e-999": 0, "0e99999999999": 0, "00012e-1": 1,

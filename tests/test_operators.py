@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.frames import from_records
 from lotwise.operators.encoding import CodeBook
 from lotwise.operators.joins import absent_from, fits_broadcast, lookup
+from lotwise.operators.metrics import rmsle
 from lotwise.operators.ranking import number_rows
 from lotwise.operators.splits import Holdout, Selection, split_holdout
 
@@ -68,3 +70,10 @@ def test_a_strict_code_book_refuses_unseen_values(spark):
     assert sorted(book.transform(labels("b", "c", None), ["label"]).collect()) == [(-1,), (-1,), (1,)]
     with pytest.raises(PySparkException, match="no code for label c"):
         book.transform(labels("a", "c"), ["label"], strict=True).collect()
+
+
+def test_rmsle_raises_negative_values_to_zero_unless_it_is_strict(spark):
+    rows = from_records(spark, [{"y": math.e - 1, "p": -3.0}], {"y": "double", "p": "double"})
+    assert rows.agg(rmsle("y", "p")).first()[0] == pytest.approx(1.0)
+    with pytest.raises(PySparkException, match="negative value"):
+        rows.agg(rmsle("y", "p", strict=True)).collect()

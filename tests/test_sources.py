@@ -5,7 +5,7 @@ import pytest
 from lotwise.frames import from_records
 from lotwise.schemas import LINK
 from lotwise.sources.stores import KeyedStore
-from lotwise.sources.tables import SchemaError, conform
+from lotwise.sources.tables import SchemaError, conform, read_database_table
 from lotwise.storage import fresh_folder, shared_folder
 from tests.support import assert_merged, rows_of, write_tables
 
@@ -24,6 +24,14 @@ def test_an_input_with_wrong_columns_is_refused(spark):
         conform(spark.sql("SELECT '1' AS id, 'x' AS name, 'y' AS url_txt"), LINK)
 
 
+def test_a_database_table_is_read_in_ranges_of_its_id(spark):
+    session, stored = Mock(), from_records(spark, [link("a", id=3)], {**LINK, "id": "int"})
+    session.read.jdbc.side_effect = [spark.sql("SELECT 3, 90"), stored]
+    rows = read_database_table(session, "jdbc:example", "page_links", 4, fetchsize="100")
+    assert dict(rows.dtypes) == LINK
+    session.read.jdbc.assert_called_with("jdbc:example", "page_links", "id", 3, 90, 4, properties={"fetchsize": "100"})
+
+
 def test_the_stored_row_wins_and_then_the_first_candidate(spark, tmp_path):
     initial = [link("a", "stored", id=40)]
     store = KeyedStore(spark, "page_links", write_tables(tmp_path / "in", page_links=initial), str(tmp_path / "out"))

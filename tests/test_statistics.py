@@ -11,9 +11,9 @@ from lotwise.operators.countries import to_countries
 from lotwise.operators.distributions import density_curves, full_histograms, shape_moments
 from lotwise.operators.quantiles import group_quantiles, value_counts
 from lotwise.operators.targets import fit_boxcox
-from lotwise.plans import cleaning, cleaning_sql, prices, profiling, targets, targets_sql
+from lotwise.plans import cleaning, cleaning_sql, features, prices, profiling, targets, targets_sql, titles
 from lotwise.schemas import TABLES
-from lotwise.sources.csv_files import CsvFiles
+from lotwise.sources.csv_files import CsvFiles, write_csv
 from lotwise.sources.tables import read_table
 from tests.support import assert_same_rows, csv_rows, report, rows_of, run_sql, table_rows, write_tables
 
@@ -127,6 +127,21 @@ def test_clean_listings(spark, source, tmp_path):
     assert len(table_rows(tmp_path, "unreadable_listings")) == invalid
 
 
+def test_overlapping_lots_are_cleaned_like_the_store_they_came_from(spark, odd, tmp_path):
+    for mode in ("overwrite", "append"):
+        write_csv(read_table(spark, odd, "scraped_links"), str(tmp_path / "lots"), mode)
+    lots = write_tables(tmp_path, countries=table_rows(odd, "countries"))
+    assert_same_rows(rows_of(cleaning.clean_listing_lots(spark, lots)), rows_of(cleaning.clean_listings(spark, odd)))
+
+
+def test_the_cleaned_store_can_be_trained_on(spark, odd, tmp_path):
+    cleaning.prepare_training_source(spark, odd, str(tmp_path))
+    expected = {row["id"] for row in run_sql(odd, cleaning_sql.CLEANED_LISTINGS_WITHOUT_BOXCOX)}
+    training = str(tmp_path / "training")
+    assert {row.listing_id for row in features.holdout_split(spark, training).collect()} == expected
+    assert "coat" in {row.term for row in titles.name_vocabulary(spark, training).collect()}
+
+
 def test_unexpected_texts_still_give_flags(spark):
     text = "name,trending,return_policy\nCoat,maybe,ask me\nHat,YES!,Not after washing"
     files = CsvFiles(from_records(spark, [{"file_path": "typed.csv", "file_text": text}], TABLES["export_files"]))
