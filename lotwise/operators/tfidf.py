@@ -103,7 +103,8 @@ def bounded_vectors(vectors: DataFrame) -> DataFrame:
     """Per ``id``, a sparse Spark ML vector ``features`` of fixed width, and whether the title ``has_terms``."""
     slot = F.coalesce("slot", F.when(F.col("term").isNotNull(), _OWN_SLOTS + F.pmod(F.hash("term"), _SHARED_SLOTS)))
     slotted = vectors.join(heaviest_terms(term_totals(vectors), _OWN_SLOTS), "term", "left").repartition("id")
-    merged = slotted.groupBy("id", slot.alias("slot")).agg(stable_sum(F.col("weight")).alias("weight"))
+    millionths = F.sum(F.rint(F.col("weight") * 1e6))
+    merged = slotted.groupBy("id", slot.alias("slot")).agg((millionths / 1e6).alias("weight"))
     entries = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))))
     sparse = F.struct(
         F.lit(0).alias("type"),

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from lotwise.session import ship_package
 from lotwise.sources.outputs import Output
 
 
@@ -17,6 +18,8 @@ def run_stream(
     Progress is kept in the job's output folder, so the next start on that folder goes on from there. It
     may hand over the last batch once more, which must not change what ``handle`` has written.
     """
+    # Files added from inside a batch would reach only the tasks of this stream's own session.
+    ship_package(out.spark)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", out.path(f"progress/{name}"))
     writer.trigger(**trigger).start().awaitTermination()
