@@ -151,7 +151,10 @@ def _records_of_texts(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join lines that were read in parallel: one starts a record if an even number of quotes precedes it."""
+    """Join lines that were read in parallel: one starts a record if an even number of quotes precedes it.
+
+    This relies on proper quoting. Unlike a small file, a large one may not have a quote in an unquoted field.
+    """
 
     def through_file(rows: DataFrame, amount: str, name: str) -> DataFrame:
         return running_total(checkpoint(rows), ["file_path"], "file_block_start", "line_no", amount, name)

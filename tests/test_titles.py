@@ -87,6 +87,17 @@ def test_latent_components_are_close_to_the_true_ones(spark, source, tmp_path):
     assert list(result.explained_share) == pytest.approx(written.var(axis=0) / overall)
 
 
+def test_latent_components_converge_when_no_direction_stands_out(spark, tmp_path):
+    words = np.random.default_rng(0).integers(0, 900, (1500, 8))
+    listings = [{"listing_id": at, "name": " ".join(f"w{word}" for word in title)} for at, title in enumerate(words)]
+    source = write_tables(tmp_path, priced_listings=listings, stop_words=[])
+    result = titles.name_latent_components(spark, source).toPandas().sort_values("component_no")
+    values, points = true_components(source)
+    assert list(result.singular_value) == pytest.approx(values, rel=0.04)
+    true_share = points.var(ddof=0).sum() / title_matrix(source).var(ddof=0).sum()
+    assert result.total_share.iloc[0] == pytest.approx(true_share, abs=0.015)
+
+
 def test_latent_groups_are_tight(spark, source, tmp_path):
     lot = features.vectorize_listings_latent(spark, source, str(tmp_path))
     groups = lot.toPandas().set_index("listing_id").sort_index().name_group
