@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 # Elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,17 +29,16 @@ _IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 
+_ATTRIBUTES = r"""(?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+"""
 _MARKUP = re.compile(
-    r"""<(?:
-        /([a-z][^\s/>]*+) [^>]*+ >?                                     # end tag
-      | ((script|style|textarea|title)(?=[\s>]) | [a-z][^\s/>]*+)       # start tag
-        ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?        # its attributes
-        (?(3) (.*?) (?=</\3[\s/>]|\Z))                                  # content that holds no elements
-      | !-- (?: -?> | .*? (?:-->|\Z) )                                  # comment
-      | [!?] [^>]*+ >?                                                  # doctype
-    )""",
+    rf"""(<(?:
+        (?: /[a-z] | !(?!--) | \? ) [^>]*+ >?                                       # end tag or doctype
+      | (?: (script|style|textarea|title)(?=[\s>]) | [a-z] ) {_ATTRIBUTES} >?       # start tag
+      | !-- (?: -?> | .*? (?:-->|\Z) )                                              # comment
+    ))((?(2) .*? (?=</\2[\s/>]|\Z) ))                                               # content without elements""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_TAG = re.compile(r"<(/?)([^\s/>]+)(.*?)>?", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
@@ -54,136 +55,111 @@ class Step:
     nth_child: int = 0
     direct_child: bool = False
 
+    @cached_property
+    def marks(self) -> frozenset[str]:
+        return _marks(self.tag, self.classes, self.id)
 
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element. It spans the elements, text nodes and characters from its ``first_*`` to its ``end_*``."""
 
-    tag: str
-    attributes: dict[str, str]
+class Tag(NamedTuple):
+    """A piece of markup. Only start tags have ``marks``: their name, their '.class' names and their '#id'."""
+
+    name: str
     marks: frozenset[str]
-    parent: int
-    previous: Element | None
-    nth_child: int
-    own_texts: list[int]
-    first_element: int
-    first_text: int
-    first_character: int
-    end_element: int = 0
-    end_text: int = 0
-    end_character: int = 0
-    last_child: Element | None = None
+    has_content: bool
+    attributes: dict[str, str]
 
 
 class Page:
-    """The elements and text nodes of a page in document order, indexed by tag, class and id."""
+    """A page cut into tags, each followed by a text. An element is the number of its start tag; 0 is the page.
+
+    ``end`` has for each element the number of the tag that ends it, and ``previous`` its previous sibling or 0.
+    """
 
     def __init__(self, html: str):
-        self.html = html
-        self.texts: list[str] = []
-        self.elements = [Element("", {}, frozenset(), -1, None, 1, [], 0, 0, 0)]
+        pieces = _MARKUP.split("<!page>" + html)
+        self._written, self._contents, self._texts = pieces[1::4], pieces[3::4], pieces[4::4]
+        self.tags = tags = list(map(_read_tag, self._written))
+        self.end = end = [len(tags)] * len(tags)
+        self.previous, self._parent, self._position, self._text_owner, last_child = ([0] * len(tags) for _ in range(5))
         self._by_mark: dict[str, list[int]] = defaultdict(list)
-        self._open = self.elements[:]
-        self._open_tags: dict[str, int] = defaultdict(int)
-        done = 0
-        for markup in _MARKUP.finditer(html):
-            start, end = markup.span()
-            if start > done:
-                self._add_text(unescape(html[done:start]))
-            closing, tag, _, attributes, content = markup.groups()
-            if closing:
-                self._end_tag(closing.lower(), end)
-            elif tag:
-                self._start_tag(*_read_tag(tag, attributes), start, end)
-                if content:
-                    self._add_text(content)
-            done = end
-        if done < len(html):
-            self._add_text(unescape(html[done:]))
-        while self._open:
-            self._close(len(html))
-
-    def find(self, *path: Step, inside: Element | None = None) -> list[Element]:
+
+        current, open_count = 0, defaultdict(int)
+        for at, (name, marks, has_content, _) in enumerate(tags):
+            if marks:
+                while name in _IMPLIED_ENDS and (closed := tags[current].name) in _IMPLIED_ENDS[name]:
+                    open_count[closed] -= 1
+                    end[current], current = at, self._parent[current]
+                self._parent[at], self.previous[at], last_child[current] = current, last_child[current], at
+                self._position[at] = self._position[self.previous[at]] + 1
+                for mark in marks:
+                    self._by_mark[mark].append(at)
+                if has_content:
+                    open_count[name] += 1
+                    current = at
+                else:
+                    end[at] = at
+            elif still_open := open_count[name]:
+                while open_count[name] == still_open:
+                    open_count[tags[current].name] -= 1
+                    end[current], current = at, self._parent[current]
+            self._text_owner[at] = current
+
+    def find(self, *path: Step, inside: int = 0) -> list[int]:
         """The elements that ``path`` leads to, each once, in document order."""
-        found = [inside or self.elements[0]]
+        found = [inside]
         for step in path:
-            marks = _marks(step.tag, step.classes, step.id)
-            candidates = min((self._by_mark[mark] for mark in marks), key=len)
-            parents = {scope.first_element for scope in found}
-            below = (
-                self.elements[number]
-                for scope in outermost(found)
-                for number in candidates[
-                    bisect_left(candidates, scope.first_element + 1) : bisect_left(candidates, scope.end_element)
-                ]
-            )
+            marked, scopes, found = min(map(self._by_mark.__getitem__, step.marks), key=len), found, []
+            for span in self._spans(scopes):
+                found += marked[bisect_left(marked, span.start + 1) : bisect_left(marked, span.stop)]
+            parents = set(scopes)
             found = [
                 element
-                for element in below
-                if marks <= element.marks
-                and step.nth_child in (0, element.nth_child)
-                and not (step.lacks_class and "." + step.lacks_class in element.marks)
-                and not (step.only_these_classes and element.attributes["class"] != step.classes)
-                and not (step.direct_child and element.parent not in parents)
+                for element in found
+                if step.marks <= (tag := self.tags[element]).marks
+                and step.nth_child in (0, self._position[element])
+                and not (step.lacks_class and "." + step.lacks_class in tag.marks)
+                and not (step.only_these_classes and tag.attributes["class"] != step.classes)
+                and not (step.direct_child and self._parent[element] not in parents)
             ]
         return found
 
-    def own_texts(self, *elements: Element) -> list[str]:
-        return [self.texts[at] for at in sorted(at for element in elements for at in element.own_texts)]
-
-    def all_texts(self, *elements: Element) -> list[str]:
-        return [text for outer in outermost(elements) for text in self.texts[outer.first_text : outer.end_text]]
-
-    def _add_text(self, text: str) -> None:
-        self._open[-1].own_texts.append(len(self.texts))
-        self.texts.append(text)
-
-    def _start_tag(self, tag: str, attributes: dict, marks: frozenset, empty: bool, start: int, end: int) -> None:
-        while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
-            self._close(start)
-        parent, number = self._open[-1], len(self.elements)
-        previous = parent.last_child
-        position = previous.nth_child + 1 if previous else 1
-        parent.last_child = element = Element(
-            tag, attributes, marks, parent.first_element, previous, position, [], number, len(self.texts), start
-        )
-        self.elements.append(element)
-        self._open.append(element)
-        self._open_tags[tag] += 1
-        for mark in marks:
-            self._by_mark[mark].append(number)
-        if empty:
-            self._close(end)
-
-    def _end_tag(self, tag: str, end: int) -> None:
-        if self._open_tags[tag]:
-            while self._close(end).tag != tag:
-                pass
-
-    def _close(self, end: int) -> Element:
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        element.end_element, element.end_text, element.end_character = len(self.elements), len(self.texts), end
-        return element
-
-
-def outermost(elements):
-    """Those of some elements in document order that don't lie inside another one of them."""
-    reached = 0
-    for element in elements:
-        if element.first_element >= reached:
-            reached = element.end_element
-            yield element
+    def own_texts(self, *elements: int) -> list[str]:
+        owners = set(elements)
+        return self._decoded(at for span in self._spans(elements) for at in span if self._text_owner[at] in owners)
+
+    def all_texts(self, *elements: int) -> list[str]:
+        return self._decoded(at for span in self._spans(elements) for at in span)
+
+    def markup(self, element: int) -> str:
+        """An element as it is written, with its own tags."""
+        end, name = self.end[element], self.tags[element].name
+        written = "".join(self._written[at] + self._contents[at] + self._texts[at] for at in range(element, end))
+        has_own_end = end == element or self.tags[end : end + 1] == [_read_tag(f"</{name}>")]
+        return written + self._written[end] if has_own_end else written
+
+    def _spans(self, elements: Iterable[int]) -> Iterator[range]:
+        """The tags of those elements that don't lie inside an earlier one of them."""
+        reached = 0
+        for element in elements:
+            if element >= reached:
+                reached = self.end[element]
+                yield range(element, reached)
+
+    def _decoded(self, after_tags: Iterable[int]) -> list[str]:
+        return [text for at in after_tags if (text := self._contents[at] or unescape(self._texts[at]))]
 
 
 @lru_cache(maxsize=4096)
-def _read_tag(tag: str, written: str) -> tuple[str, dict[str, str], frozenset[str], bool]:
-    """Name, attributes, marks and emptiness of a start tag. Pages of one site share most of their tags."""
-    tag, attributes = tag.lower(), {}
-    for name, *value in _ATTRIBUTE.findall(written):
-        attributes.setdefault(name.lower(), _ATTRIBUTE_ENTITY.sub(_decode_entity, "".join(value)))
-    marks = _marks(tag, attributes.get("class", ""), attributes.get("id", ""))
-    return tag, attributes, marks, tag in _VOID or written[-2:] in ("/", " /", '"/', "'/")
+def _read_tag(written: str) -> Tag:
+    """Pages of one site share most of their tags, so each is read only once."""
+    slash, name, rest = _TAG.fullmatch(written).groups()
+    name, attributes = name.lower(), {}
+    if slash or name[0] in "!?":
+        return Tag(name, frozenset(), False, attributes)
+    for attribute, *value in _ATTRIBUTE.findall(rest):
+        attributes.setdefault(attribute.lower(), _ATTRIBUTE_ENTITY.sub(_decode_entity, "".join(value)))
+    marks = _marks(name, attributes.get("class", ""), attributes.get("id", ""))
+    return Tag(name, marks, name not in _VOID and rest[-2:] not in ("/", " /", '"/', "'/"), attributes)
 
 
 @lru_cache(maxsize=4096)

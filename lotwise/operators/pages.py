@@ -57,14 +57,14 @@ def nested_texts(*path: Step) -> Pick:
 
 def markup(*path: Step) -> Pick:
     """The first element as it is written, with its own tags."""
-    return lambda page: [page.html[found.first_character : found.end_character] for found in page.find(*path)[:1]]
+    return lambda page: [page.markup(element) for element in page.find(*path)[:1]]
 
 
 def attributes(name: str, *path: Step, default: str | None = None) -> Pick:
     """An attribute of each element. Elements without it are left out unless there is a default."""
 
     def pick(page: Page) -> list[str]:
-        values = (element.attributes.get(name, default) for element in page.find(*path))
+        values = (page.tags[element].attributes.get(name, default) for element in page.find(*path))
         return [value for value in values if value is not None]
 
     return pick
@@ -73,8 +73,8 @@ def attributes(name: str, *path: Step, default: str | None = None) -> Pick:
 def first_href_in_each(tile: Step, *path: Step, containing: str = "") -> Pick:
     """For every tile, the first link inside it whose address holds a phrase."""
 
-    def first_href(page: Page, inside) -> list[str]:
-        hrefs = (link.attributes.get("href") for link in page.find(*path, inside=inside))
+    def first_href(page: Page, inside: int) -> list[str]:
+        hrefs = (page.tags[link].attributes.get("href") for link in page.find(*path, inside=inside))
         return [href for href in hrefs if href is not None and containing in href][:1]
 
     return lambda page: [href for inside in page.find(tile) for href in first_href(page, inside)]
@@ -84,9 +84,9 @@ def texts_after_label(label: str, label_path: tuple[Step, ...], value: Step) ->
     """The texts of the first ``value`` element after the first element that has ``label`` as a text."""
 
     def pick(page: Page) -> list[str]:
-        ends = (element.end_element for element in page.find(*label_path) if label in page.own_texts(element))
-        end = next(ends, len(page.elements))
-        return page.own_texts(*[element for element in page.find(value) if element.first_element >= end][:1])
+        ends = (page.end[element] for element in page.find(*label_path) if label in page.own_texts(element))
+        end = next(ends, len(page.tags))
+        return page.own_texts(*[element for element in page.find(value) if element >= end][:1])
 
     return pick
 
@@ -95,7 +95,7 @@ def texts_beside_heading(heading: str, *path: Step) -> Pick:
     """The texts of the table cells that directly follow a ``th`` containing ``heading``."""
 
     def pick(page: Page) -> list[str]:
-        cells = (cell for cell in page.find(*path) if cell.previous and cell.previous.tag == "th")
-        return page.own_texts(*(cell for cell in cells if heading in "".join(page.all_texts(cell.previous))))
+        cells = (cell for cell in page.find(*path) if page.tags[page.previous[cell]].name == "th")
+        return page.own_texts(*(cell for cell in cells if heading in "".join(page.all_texts(page.previous[cell]))))
 
     return pick
