@@ -27,7 +27,6 @@ from lotwise.plans import (
     tuning,
 )
 from lotwise.session import build_session
-from lotwise.sources.outputs import Output
 from lotwise.streaming import crawl as crawl_streams
 from lotwise.streaming import lots as lot_streams
 from lotwise.streaming import pricing as pricing_streams
@@ -39,6 +38,7 @@ _JOB_MODULES = (
 
 # Job parameters that can be set from the command line.
 _OPTIONS = {
+    "output": {"help": "folder for the tables, files, models and reports that the job writes"},
     "model": {"help": "location of a saved model; without it, one is fitted first"},
     "budget": {"type": int, "help": "most pages to follow from one start"},
     "exhaustive": {"action": "store_true", "help": "try every combination of the grid"},
@@ -67,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--source", required=True, help="folder of the input tables")
-        command.add_argument("--output", help="folder for what the job writes; without it, the result is only shown")
+        command.add_argument("--result", help="write the rows that the job returns to this Parquet location")
         for option in sorted(_OPTIONS.keys() & inspect.signature(job).parameters.keys()):
             command.add_argument("--" + option.replace("_", "-"), default=argparse.SUPPRESS, **_OPTIONS[option])
     single = commands.add_parser("suggest_price", help="Print the price of a single offer.")
@@ -76,18 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, job: str, output: str | None = None, **options) -> None:
-    """Run one job. With an ``output`` folder its result is written there as ``results/<job>.parquet``."""
+def run(spark: SparkSession, job: str, result: str | None = None, **options) -> None:
+    """Run one job, and show the first of its rows or write them all to ``result``, which must not exist yet."""
     if job == "suggest_price":
         print(f"{pricing.suggest_price(spark, **options):.2f}")
-        return
-    function = jobs()[job]
-    if "output" in inspect.signature(function).parameters:
-        options["output"] = output
-    result = function(spark, **options)
-    if output:
-        result = Output(spark, output).table(f"results/{job}", result)
-    result.show()
+    elif result:
+        jobs()[job](spark, **options).write.parquet(result)
+    else:
+        jobs()[job](spark, **options).show()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -13,7 +13,7 @@ BROADCAST_LIMIT_SETTING = "spark.lotwise.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
-# No key outside the most frequent 10,000 can hold more than a ten-thousandth of the rows.
+# A key is hot if it holds at least one in 10,000 rows, so there are at most 10,000 hot keys.
 HOT_KEYS_SETTING = "spark.lotwise.hotKeys"
 _DEFAULT_HOT_KEYS = 10_000
 
@@ -34,12 +34,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small
     """Join ``rows`` to a ``table`` that has one row per key.
 
     The table is broadcast if it is measured to be small; pass ``small`` to reuse a measurement. Otherwise
-    only its rows for the most frequent keys are, and just the rows with rarer keys are shuffled.
+    only its rows for the hot keys are, and just the rows with rarer keys are shuffled.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), key, how)
     hot_keys = int(rows.sparkSession.conf.get(HOT_KEYS_SETTING, str(_DEFAULT_HOT_KEYS)))
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(hot_keys)
+    frequent = rows.groupBy(key).count().where(F.col("count") >= rows.count() / hot_keys)
     hot, is_hot = F.broadcast(checkpoint(frequent.select(F.col(key).alias("_hot")))), F.expr(f"`{key}` <=> _hot")
     in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(table.join(hot, is_hot, "left_semi")), key, how)
     return in_place.union(rows.join(hot, is_hot, "left_anti").join(table, key, how))

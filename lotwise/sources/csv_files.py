@@ -86,7 +86,8 @@ class CsvFiles:
             if arrivals is None:
                 small = small.union(_files_without_bytes(spark, source, folder))
             large, cut = lines.where(is_large), _records_of_lines
-        return cls(spread(small), None if large.isEmpty() else checkpoint(cut(large).hint("rebalance")))
+        scattered = None if large.isEmpty() else checkpoint(cut(large).repartition("file_path", "record_no"))
+        return cls(spread(small), scattered)
 
     def plain_records(self) -> DataFrame:
         """``file_path``, ``record_no`` from 1 and ``fields`` for each record of files without a header."""

@@ -63,6 +63,6 @@ def configure(spark):
 def as_on_a_cluster(configure):
     """Take the paths that large data takes: nothing measured is broadcast and partitions aren't merged."""
     configure("spark.lotwise.broadcastBytes", 0)
-    configure("spark.lotwise.hotKeys", 2)
+    configure("spark.lotwise.hotKeys", 12)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

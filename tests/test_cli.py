@@ -10,9 +10,9 @@ def test_every_job_is_described_in_the_help():
 
 
 def test_a_job_writes_its_result_and_its_reports(spark, odd, tmp_path):
-    arguments = cli.build_parser().parse_args(["parse_prices", "--source", odd, "--output", str(tmp_path)])
-    cli.run(spark, **vars(arguments))
-    invalid = sum(row["status"] == "invalid" for row in table_rows(tmp_path, "results/parse_prices"))
+    locations = ["--source", odd, "--output", str(tmp_path), "--result", str(tmp_path / "parsed.parquet")]
+    cli.run(spark, **vars(cli.build_parser().parse_args(["parse_prices", *locations])))
+    invalid = sum(row["status"] == "invalid" for row in table_rows(tmp_path, "parsed"))
     assert report(tmp_path, "prices") == [{"invalid_texts": invalid}] and invalid
 
 
