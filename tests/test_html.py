@@ -37,9 +37,12 @@ def test_finds_what_the_standard_parser_finds(html):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.text("<>/!-='\" &#;adivscript", max_size=60))
-def test_no_markup_is_too_broken_to_read(html):
-    assert all(element.tag == "a" for element in Page(html).find(Step("a")))
+@given(st.lists(st.sampled_from([*"<>/!?-='\" &#;x", "<a", "</a", "<p>", "<li", "<!--", "<script", "</script"])))
+def test_no_markup_is_too_broken_to_read(scraps):
+    page = Page(html := "<a>" + "".join(scraps))
+    links = page.find(Step("a"))
+    assert links and all(page.markup(link).startswith("<a") and page.markup(link) in html for link in links)
+    assert set(page.own_texts(*links)) <= set(page.all_texts(*links))
 
 
 def test_optional_end_tags_are_implied():
