@@ -11,6 +11,7 @@ from lotwise.functions.urls import resolve_link
 from lotwise.operators.joins import fits_broadcast, lookup
 from lotwise.operators.pages import Pick, fetched, read_pages
 from lotwise.operators.ranking import earliest
+from lotwise.session import concurrently
 from lotwise.storage import checkpoint
 
 PAGE_BUDGET = 500
@@ -40,19 +41,22 @@ def walk_chains(starts: DataFrame, pages: DataFrame, budget: int = PAGE_BUDGET)
     addresses = pages.select("url", F.col("fetch_id").alias("target"))
     small = fits_broadcast(addresses)
     next_urls = pages.where(F.col("next_url").isNotNull()).select("fetch_id", F.col("next_url").alias("url"))
-    jumps = lookup(next_urls, addresses, "url", "inner", small).select("fetch_id", "target")
-    visits = lookup(starts, addresses, "url", "inner", small).selectExpr(
-        "start_id", "target AS fetch_id", "1 AS page_no"
-    )
-    covered = 1
-    while covered < budget:
-        jumps = checkpoint(jumps)
+    jumps = checkpoint(lookup(next_urls, addresses, "url", "inner", small).select("fetch_id", "target"))
+    first_pages = lookup(starts, addresses, "url", "inner", small)
+    visits, covered = first_pages.selectExpr("start_id", "target AS fetch_id", "1 AS page_no"), 1
+
+    def longer_walks() -> DataFrame:
         ahead = lookup(visits.where(F.col("page_no") <= budget - covered), jumps, "fetch_id", "inner", small)
         both = visits.union(ahead.select("start_id", "target", F.col("page_no") + covered))
-        visits = checkpoint(both.groupBy("start_id", "fetch_id").agg(F.min("page_no").alias("page_no")))
+        return checkpoint(both.groupBy("start_id", "fetch_id").agg(F.min("page_no").alias("page_no")))
+
+    def longer_jumps() -> DataFrame:
+        halfway = jumps.selectExpr("fetch_id AS origin", "target AS fetch_id")
+        return checkpoint(lookup(halfway, jumps, "fetch_id", "inner", small).selectExpr("origin AS fetch_id", "target"))
+
+    while covered < budget:
+        visits, jumps = concurrently(pages.sparkSession, longer_walks, longer_jumps)
         covered *= 2
         if visits.where(F.col("page_no") == covered).isEmpty():
             break
-        halfway = jumps.selectExpr("fetch_id AS origin", "target AS fetch_id")
-        jumps = lookup(halfway, jumps, "fetch_id", "inner", small).selectExpr("origin AS fetch_id", "target")
     return visits
