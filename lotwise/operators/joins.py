@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.storage import checkpoint
@@ -13,9 +13,13 @@ BROADCAST_LIMIT_SETTING = "spark.lotwise.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
 
-# A key is hot if it holds at least one in 10,000 rows, so there are at most 10,000 hot keys.
-HOT_KEYS_SETTING = "spark.lotwise.hotKeys"
-_DEFAULT_HOT_KEYS = 10_000
+# A key is hot if it holds more than one in 10,000 rows, so there are fewer than 10,000 hot keys.
+_HOT_KEYS = 10_000
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,22 +31,44 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif kind.startswith("array"):
             widths.append(f"8 * coalesce(array_size(`{name}`), 0)")
     size = table.selectExpr(f"sum(0L + {' + '.join(widths)})").first()[0] or 0
-    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return size <= broadcast_limit(table.sparkSession)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool | None = None, counts: str | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, in a plan that reads ``rows`` once.
+
+    The table is broadcast if it is measured to be small; pass ``small`` to reuse a measurement. Otherwise hot
+    keys are salted. ``counts`` names a column in which the table already tells how frequent each key is, and
+    which is not passed on; without it, the keys of ``rows`` are counted first.
+    """
+    entries = table.drop(counts) if counts else table
+    if fits_broadcast(entries) if small is None else small:
+        return rows.join(F.broadcast(entries), key, how)
+    frequencies = table.select(key, counts) if counts else checkpoint(rows.groupBy(key).count())
+    frequencies = frequencies.toDF("_hot", "count")
+    needed = F.ceil(F.col("count") * _HOT_KEYS / (frequencies.agg(F.sum("count")).first()[0] or 1))
+    hot = F.broadcast(checkpoint(frequencies.select("_hot", needed.alias("_salts")).where("_salts > 1")))
+    is_hot, salts = F.expr(f"`{key}` <=> _hot"), F.coalesce("_salts", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = F.pmod(F.xxhash64(*rows.columns), F.when(F.col(key).isNull(), _HOT_KEYS).otherwise(salts))
+    salted = rows.join(hot, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = entries.join(hot, is_hot, "left").select(*entries.columns, every_salt.alias("_salt"))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", small: bool | None = None) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key.
+def skew_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffled join in which adaptive execution can split a hot key of ``rows`` over many tasks.
 
-    The table is broadcast if it is measured to be small; pass ``small`` to reuse a measurement. Otherwise
-    only its rows for the hot keys are, and just the rows with rarer keys are shuffled.
+    Spark splits a skewed partition only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. That fails just where skew is likely: when ``table`` is an aggregate over the
+    same key. Joining on the key's hash as well gives the join shuffles of its own.
     """
-    if fits_broadcast(table) if small is None else small:
-        return rows.join(F.broadcast(table), key, how)
-    hot_keys = int(rows.sparkSession.conf.get(HOT_KEYS_SETTING, str(_DEFAULT_HOT_KEYS)))
-    frequent = rows.groupBy(key).count().where(F.col("count") >= rows.count() / hot_keys)
-    hot, is_hot = F.broadcast(checkpoint(frequent.select(F.col(key).alias("_hot")))), F.expr(f"`{key}` <=> _hot")
-    in_place = rows.join(hot, is_hot, "left_semi").join(F.broadcast(table.join(hot, is_hot, "left_semi")), key, how)
-    return in_place.union(rows.join(hot, is_hot, "left_anti").join(table, key, how))
+    digest = F.hash(*key)
+    joined = rows.withColumn("_digest", digest).join(table.withColumn("_digest", digest), ["_digest", *key], how)
+    return joined.drop("_digest")
 
 
 def present_in(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

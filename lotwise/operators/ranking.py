@@ -56,5 +56,6 @@ def running_total(
     group = Window.partitionBy(*by)
     before = F.sum(name).over(group.orderBy(chunk)) - F.col(name)
     offsets = chunks.withColumns({name: before, **{label: F.sum(label).over(group) for label in group_sums}})
-    within = F.sum(amount).over(Window.partitionBy(*by, chunk).orderBy(order))
+    so_far = Window.partitionBy(*by, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum(amount).over(so_far)
     return rows.join(offsets, [*by, chunk]).withColumn(name, F.col(name) + within)

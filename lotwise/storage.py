@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import re
 import uuid
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session of one process may go without the setting. It then works in the scratch space that Spark
+    keeps for it and removes when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="lotwise-")
+        folder = f"file://{SparkFiles.getRootDirectory()}/checkpoints"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

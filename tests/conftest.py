@@ -9,8 +9,12 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     with build_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
@@ -61,8 +65,10 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Take the paths that large data takes: nothing measured is broadcast and partitions aren't merged."""
+    """Take the paths that large data takes: nothing measured is broadcast, and partitions are split, not merged."""
     configure("spark.lotwise.broadcastBytes", 0)
-    configure("spark.lotwise.hotKeys", 12)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -15,7 +15,8 @@ from lotwise.operators.splits import Holdout, Selection, split_holdout
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_no_task_gets_all_rows_of_a_hot_key_or_of_null(spark, as_on_a_cluster, how):
+def test_no_task_gets_all_rows_of_a_hot_key_or_of_null(spark, as_on_a_cluster, configure, how):
+    configure("spark.sql.shuffle.partitions", 16)
     key = F.when(F.col("id") < 8000, 7).when(F.col("id") >= 16_000, F.col("id"))
     rows = spark.range(24_000, numPartitions=8).withColumn("key", key)
     table = spark.range(20_000).selectExpr("id AS key", "id * 2 AS found")
