@@ -62,7 +62,8 @@ def _classes(docs: DataFrame, forest: Forest, tile_sets: int) -> DataFrame:
     share = F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1)) / tile_sets
     seats = assign_tiles(_meetings(sets), "row", share)
     trips = seats.groupBy("row", "copies").agg(F.collect_list(F.struct("tile", "visitor", "at_home")).alias("seats"))
-    seated = texts.join(trips, "row").select("row", "copies", "text", F.inline("seats"))
+    travelling = keyed_once(docs.select("doc_id", whole_text().alias("text"))).join(trips, "row")
+    seated = travelling.select("row", "copies", "doc.text", F.inline("seats"))
     found = checkpoint(solve_tiles(seated, partial(_link, forest), f"row {ROW_KEY}, root {ROW_KEY}, links bigint"))
 
     linked = found.groupBy(F.col("row").alias("member")).agg(F.sum("links").alias("links"))
