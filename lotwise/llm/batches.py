@@ -8,7 +8,6 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -43,7 +42,9 @@ def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterator[tupl
     return rows.mapInArrow(run, struct)
 
 
-def map_groups(rows: DataFrame, key: Sequence[str], convert: Callable[[pa.RecordBatch], Columns], schema: str):
+def map_groups(
+    rows: DataFrame, key: Sequence[str], convert: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Call ``convert`` with all rows of each key. The caller must have bounded the size of the groups."""
     struct, layout = _prepare(rows, schema)
 

@@ -81,7 +81,8 @@ class _Level:
         for earlier, current, common_names in with_predecessors(reduced.suffixes(), last):
             positions = stars[current]
             known = np.minimum(stars[current + common_names] - positions, self.depth)
-            yield positions, known + _agreement(self.codes, stars[earlier] + known, positions + known, self.depth - known)
+            more = _agreement(self.codes, stars[earlier] + known, positions + known, self.depth - known)
+            yield positions, known + more
 
     def _stars(self) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the stars, and for each position its star's number from one, or zero."""
@@ -157,7 +158,8 @@ class _Level:
             rank, inducer = rank * len(rank) + rank[inducer], inducer[inducer]
         chained = len(roots) + np.argsort(rank[len(roots) :])
         slots = np.searchsorted(block[0], keys[chained], "right")
-        merged = np.array([np.insert(old, slots, new) for old, new in zip(block, (keys[chained], positions[chained], 0))])
+        fields = zip(block, (keys[chained], positions[chained], 0))
+        merged = np.array([np.insert(old, slots, new) for old, new in fields])
         if carry:
             at = slots + np.arange(len(slots))
             merged[2, at] = _agreement(self.codes, merged[1, at - 1], merged[1, at], np.full(len(at), self.depth))

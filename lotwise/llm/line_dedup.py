@@ -121,7 +121,8 @@ def _templates(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFr
     picked = texts.join(wanted, "row").select(F.inline(let(F.split("text", "\n"), pick)))
     fetched = checkpoint(picked.drop("number").distinct())
     quiet, crowded = (fetched.where(F.col("crowded") == each).drop("crowded") for each in (False, True))
-    templates = map_rows(quiet.repartition("leaf").sortWithinPartitions("leaf"), partial(_whole_leaves, tree), _TEMPLATES)
+    by_leaf = quiet.repartition("leaf").sortWithinPartitions("leaf")
+    templates = map_rows(by_leaf, partial(_whole_leaves, tree), _TEMPLATES)
     return templates.union(_crowded_leaves(crowded, tree)) if crowded.count() else templates
 
 

@@ -11,7 +11,9 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def fit_logistic(inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+def fit_logistic(
+    inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
     """The bias and weights that minimise mean log loss plus ``penalty`` times the weights' absolute sum.
 
     Row i stands for ``counts[i]`` examples, of which the share ``labels[i]`` is positive.

@@ -70,7 +70,7 @@ class Mix:
         """
         streamed = measured.withColumn("stream", F.struct("source"))
         sources = streamed.groupBy("stream").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
-        weighed = weights.groupBy(F.struct("source").alias("stream")).agg(F.max("weight").cast("double").alias("weight"))
+        weighed = weights.groupBy(F.struct("source").alias("stream")).agg(F.expr("double(max(weight)) AS weight"))
         sources = _with_targets(checkpoint(sources.join(weighed, "stream", "left")), volume, max_epochs)
 
         shuffled = skew_join(streamed, sources, ["stream"]).withColumn("drawn", F.xxhash64("row", F.lit(seed)))
@@ -109,7 +109,7 @@ class Mix:
         texts = keyed_once(docs.select("doc_id", "text", "source"), "source").join(spans, "row")
         words = F.explode(F.array(F.regexp_extract_all("doc.text", F.lit(WORD), 0))).alias("words")
         cut = texts.select("doc.source", "spans", words).select("source", "words", F.inline("spans"))
-        parts = cut.selectExpr("shard", "slot", "source", "struct(at, slice(words, start + 1, end - start) AS words) AS part")
+        parts = cut.withColumn("part", F.expr("struct(at, slice(words, start + 1, end - start) AS words)"))
         packed = F.flatten(F.sort_array(F.collect_list("part"))["words"])
         return parts.groupBy("shard", "slot", "source").agg(packed.alias("words"))
 
@@ -122,7 +122,8 @@ class Mix:
             F.expr("IF(sum(end - start) < size, sort_array(collect_list(array(start, end))), NULL) AS ranges")
         )
         taken = keyed_once(docs, "source").join(turns, "row").select("doc", "ranges")
-        cut = add_columns(taken, [F.when(F.col("ranges").isNotNull(), F.col("doc.text")), F.col("ranges")], _excerpts, "cut string")
+        to_cut = F.when(F.col("ranges").isNotNull(), F.col("doc.text"))
+        cut = add_columns(taken, [to_cut, F.col("ranges")], _excerpts, "cut string")
         return cut.select(F.col("doc").withField("text", F.coalesce("cut", "doc.text")).alias("doc")).select("doc.*")
 
 

@@ -133,7 +133,7 @@ class MultiIndex:
                 needs.append(self.sizes[distances <= distances[cell]].sum() - self.sizes[cell] + 1)
         budget = max(int(np.quantile(needs or [0], recall, method="higher")), k + 1)
         measured = np.mean(np.array(needs or [0]) <= budget)
-        log.info("multi-index: %d of %d entries per query give a sampled recall of %.3f", budget, vectors.count, measured)
+        log.info("multi-index: sampled recall is %.3f with %d of %d entries per query", measured, budget, vectors.count)
         return budget
 
     def search(self, queries: DataFrame, k: int, budget: int, tile: TileSize = TileSize()) -> DataFrame:

@@ -47,7 +47,12 @@ class RuleEnsemble:
 
     @classmethod
     def fit(
-        cls, statistics: dict[str, np.ndarray], labels: np.ndarray, trees: int = 40, depth: int = 3, penalty: float = 1e-3
+        cls,
+        statistics: dict[str, np.ndarray],
+        labels: np.ndarray,
+        trees: int = 40,
+        depth: int = 3,
+        penalty: float = 1e-3,
     ) -> RuleEnsemble:
         """Without examples of both labels there are no rules, and the chance is the smoothed share of ones."""
         ones = int(labels.sum())

@@ -38,6 +38,7 @@ _SEPARATOR, _FIRST_BYTE = 1, 2
 
 _PIECES = f"row {ROW_KEY}, base int, start int, size int, anchor bigint, digest bigint, recurs boolean"
 _SPANS = f"row {ROW_KEY}, start int, end int"
+_RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start int, end int>>, kept binary"
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, sharding: Sharding = Shar
     spans = _repeated_spans(texts, length, length - length // 4, sharding)
     by_document = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     marked = texts.join(by_document, "row", "left").select("row", "data", "spans")
-    return map_columns(marked, _cut, "doc_id bigint, n_bytes bigint, removed array<struct<start int, end int>>, kept binary")
+    return map_columns(marked, _cut, _RESULT)
 
 
 def _repeated_spans(texts: DataFrame, length: int, choices: int, sharding: Sharding) -> DataFrame:

@@ -82,7 +82,7 @@ class MarkovRatio:
     def fit(cls, examples: DataFrame, order: int, least_support: int = 3) -> MarkovRatio:
         """Count all characters of ``examples``, which have a ``url`` and a boolean ``accepted``."""
         longest = examples.select("accepted", F.explode(_grams(order)).alias("gram")).groupBy("gram")
-        counted = longest.agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+        counted = longest.agg(F.expr("count_if(accepted) AS accepted"), F.expr("count_if(NOT accepted) AS rejected"))
         shortened = counted.select(F.explode(_suffixes("gram", order)).alias("gram"), *_CLASSES)
         grams = checkpoint(shortened.groupBy("gram").agg(*(F.sum(name).alias(name) for name in _CLASSES)))
         contexts = grams.groupBy(_context().alias("context")).agg(
@@ -106,7 +106,8 @@ class MarkovRatio:
         levels = grams.select("longest", F.posexplode(_suffixes("longest", self.order)).alias("level", "gram"))
         counted = lookup(lookup(levels.withColumn("context", _context()), self.contexts, "context"), self.grams, "gram")
         figures = [f"{name}{figure}" for name in _CLASSES for figure in ("", "_total", "_kinds")]
-        ladders = counted.groupBy("longest").agg(F.sort_array(F.collect_list(F.struct("level", *figures))).alias("ladder"))
+        ladder = F.sort_array(F.collect_list(F.struct("level", *figures)))
+        ladders = counted.groupBy("longest").agg(ladder.alias("ladder"))
 
         def chance(name: str) -> Column:
             def refine(below: Column, level: Column) -> Column:

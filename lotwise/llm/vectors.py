@@ -39,12 +39,13 @@ class Vectors:
         vector = F.col("embedding").cast("array<double>")
         finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
-        named = usable.select(F.col("vec_id").cast("bigint").alias("id"), vector.alias("vector"), is_query.alias("query"))
+        named = usable.select(F.col("vec_id").cast("bigint"), vector, is_query).toDF("id", "vector", "query")
         rows = checkpoint(named.groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("query").alias("query")))
         longest, count, queries = rows.agg(F.max(F.size("vector")), F.count("*"), F.count_if("query")).first()
         width = max(longest or 0, 2)
         padded = F.concat("vector", F.array_repeat(F.lit(0.0), width - F.size("vector")))
-        return cls(rows.withColumn("vector", F.transform(padded, convert) if convert else padded), width, count, queries)
+        converted = F.transform(padded, convert) if convert else padded
+        return cls(rows.withColumn("vector", converted), width, count, queries)
 
     def sample(self, size: int, queries: bool = False) -> pa.RecordBatch:
         """At most ``size`` rows, or queries, on the driver. There must be some."""
@@ -81,8 +82,8 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    starts = range(0, len(points), _POINTS_AT_ONCE)
-    return np.concatenate([squared_distances(points[at : at + _POINTS_AT_ONCE], centres).argmin(axis=1) for at in starts])
+    chunks = (points[at : at + _POINTS_AT_ONCE] for at in range(0, len(points), _POINTS_AT_ONCE))
+    return np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
 
 
 def search_cells(entries: DataFrame, probes: DataFrame, measure: Measure, k: int, tile: TileSize) -> DataFrame:

@@ -36,7 +36,8 @@ def brute_force(texts: dict[int, str]) -> dict[int, str]:
         held_by = holders[template(line)] if line else [key]
         return len({texts[other] for other in held_by}) < 5 or key == min(held_by)
 
-    return {key: "\n".join(line for line in text.split("\n") if stays(key, tokens(line))) for key, text in texts.items()}
+    lines = {key: text.split("\n") for key, text in texts.items()}
+    return {key: "\n".join(line for line in lines[key] if stays(key, tokens(line))) for key in texts}
 
 
 @pytest.mark.parametrize(("tree", "keep_first"), [(TemplateTree(), True), (TemplateTree(leaf_bytes=50), False)])

@@ -68,7 +68,8 @@ def test_held_out_documents_are_classified_by_expressions_alone(spark, small):
     rows = {row.doc_id: row for row in scored.collect()}
     assert len(rows) == len(table_rows(small, "documents")) and not re.search("Python|Arrow", plan_of(scored))
     assert all(row.held_out == held_out(key) and row.predicted == (row.score >= 0.3) for key, row in rows.items())
-    assert np.mean([rows[row["doc_id"]].predicted == row["quality"] for row in labels if held_out(row["doc_id"])]) > 0.95
+    right = [rows[row["doc_id"]].predicted == row["quality"] for row in labels if held_out(row["doc_id"])]
+    assert np.mean(right) > 0.95
 
 
 def test_held_out_labels_change_no_rule(spark, tiny, tmp_path):
