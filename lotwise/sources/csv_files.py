@@ -10,17 +10,17 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.frames import from_records, spread
+from lotwise.frames import spread
 from lotwise.functions.numbers import constant_array
 from lotwise.functions.text import first, null_if_missing
 from lotwise.operators.joins import lookup
 from lotwise.operators.ranking import running_total
-from lotwise.schemas import TABLES, Schema, ddl
+from lotwise.schemas import Schema, ddl
 from lotwise.sources.tables import read_table, stream_reader, stream_table, table_location
-from lotwise.storage import absolute_path, checkpoint, empty_files, exists
+from lotwise.storage import absolute_path, checkpoint, exists, listed_files
 
 WHOLE_FILE_LIMIT_SETTING = "spark.lotwise.wholeFileBytes"
 _DEFAULT_WHOLE_FILE_BYTES = 16 << 20
@@ -34,10 +34,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Every repetition is possessive, so matching needs neither backtracking nor stack, however long the text.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A quote opens a field only at the field's start, and only if a later one closes it. Every repetition is
+# possessive, so matching needs neither backtracking nor stack, however long the text.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _BYTE_ORDER_MARK = r"\A\x{feff}"
-_RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G(?:{_BYTE_ORDER_MARK})?+(?:\r?\n|\r\z)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_UNPAIRED_QUOTE = r'(?<!")(?:"")*+"'
 
 
 def write_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> None:
@@ -46,7 +50,9 @@ def write_csv(rows: DataFrame, location: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, location: str, schema: Schema) -> DataFrame:
     """Read files that ``write_csv`` wrote, with null for the null tokens. A wrong header is an error."""
-    rows = spark.read.schema(ddl(schema)).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(location)
+    # Only texts can hold line breaks; files without any can be split among tasks.
+    options = {**_DIALECT, "multiLine": "string" in schema.values(), "enforceSchema": False}
+    rows = spark.read.schema(ddl(schema)).options(**options).csv(location)
     return rows.withColumns({name: null_if_missing(F.col(name)) for name, kind in schema.items() if kind == "string"})
 
 
@@ -152,26 +158,53 @@ def _records_of_texts(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join lines that were read in parallel: one starts a record if an even number of quotes precedes it.
+    """Join lines that were read in parallel into the records that reading the file as a whole gives.
 
-    This relies on proper quoting. Unlike a small file, a large one may not have a quote in an unquoted field.
+    A line starts a record unless it begins inside quotes. Each line tells whether it ends inside quotes for
+    both ways it can begin; these steps are composed within each split, and then over the splits of the file.
     """
-
-    def through_file(rows: DataFrame, amount: str, name: str) -> DataFrame:
-        return running_total(checkpoint(rows), ["file_path"], "file_block_start", "line_no", amount, name)
-
-    line = F.col("value")
-    unmarked = F.when(F.col("file_block_start") == 0, F.regexp_replace(line, _BYTE_ORDER_MARK, "")).otherwise(line)
-    lines = lines.withColumns(
-        {"value": unmarked, "line_no": F.monotonically_increasing_id(), "quotes": F.regexp_count(line, F.lit('"'))}
+    line, split = F.col("value"), ["file_path", "file_block_start"]
+    steps = {
+        "line_no": F.monotonically_increasing_id(),
+        "from_outside": line.rlike(_ENDS_IN_QUOTES),
+        "from_inside": F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES),
+        "closes": line.rlike(_UNPAIRED_QUOTE),
+    }
+    lines = checkpoint(_with_context(lines.withColumns(steps), split, "line_no"))
+    splits = lines.groupBy(split).agg(
+        F.expr("max_by(IF(after_outside, from_inside, from_outside), line_no) AS from_outside"),
+        F.expr("max_by(IF(after_inside, from_inside, from_outside), line_no) AS from_inside"),
+        F.expr("any(closes) AS closes"),
+    )
+    entries = _with_context(splits, ["file_path"], "file_block_start").selectExpr(
+        *split, "after_outside AS enters_inside", "closed_later AS closed_in_later_split"
     )
-    outside_quotes = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    filled = through_file(lines, "quotes", "quotes_so_far").where(~(outside_quotes & line.isin("", "\r")))
-    numbered = through_file(filled.withColumn("starts", outside_quotes.cast("int")), "starts", "record_no")
+    gets_closed = F.expr("closes OR closed_later OR closed_in_later_split")
+    inside = F.expr("IF(enters_inside, after_inside, after_outside)") & gets_closed
+    filled = lines.join(entries, split).where(inside | ~line.isin("", "\r"))
+    marked = checkpoint(filled.select(*split, "line_no", "value", (~inside).cast("int").alias("starts")))
+    numbered = running_total(marked, ["file_path"], "file_block_start", "line_no", "starts", "record_no")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))["value"], "\n")
     return numbered.groupBy("file_path", "record_no").agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
 
 
+def _with_context(steps: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Add whether each step begins inside quotes, for both ways its group can, and if a later one ``closes``.
+
+    A step keeps the state, flips it, or sets it regardless; so the state is a parity since the last that set it.
+    """
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    counted = steps.withColumn("flips", F.count_if("from_outside").over(earlier))
+    set_at = F.max(F.when(F.col("from_outside") == F.col("from_inside"), F.col("flips"))).over(earlier)
+    context = {
+        "after_outside": (F.col("flips") - F.coalesce(set_at, F.lit(0))) % 2 == 1,
+        "after_inside": (F.col("flips") - F.coalesce(set_at, F.lit(-1))) % 2 == 1,
+        "closed_later": F.max(F.when(F.col("closes"), F.col(order)).otherwise(-1)).over(group) > F.col(order),
+    }
+    return counted.withColumns(context)
+
+
 def _is_packed(spark: SparkSession, source: str) -> bool:
     return exists(spark, table_location(source, "export_files"))
 
@@ -187,13 +220,18 @@ def _plain_files(spark: SparkSession, source: str, folder: str, whole: bool, arr
     address = F.col("_metadata.file_path")
     if arrivals is not None:
         texts = texts.where(F.array_contains(constant_array(arrivals.toArrow()[0].to_pylist(), "string"), address))
-    path = F.regexp_replace(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), "^[^/]*(?://[^/]*)?", "")
-    below_source = F.substr(path, F.lit(len(absolute_path(spark, source).rstrip("/")) + 2)).alias("file_path")
-    located = texts.select(below_source, "_metadata.file_size", "_metadata.file_block_start", "value")
-    return _directly_in(located, folder)
+    path = _file_path(spark, source, address)
+    return _directly_in(texts.select(path, "_metadata.file_size", "_metadata.file_block_start", "value"), folder)
 
 
 def _files_without_bytes(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Spark's readers pass over these."""
-    files = [{"file_path": f"{folder}/{name}", "file_text": ""} for name in empty_files(spark, f"{source}/{folder}")]
-    return _directly_in(from_records(spark, files, TABLES["export_files"]), folder)
+    """Spark's readers list these, but give no row for them."""
+    scan = spark.read.format("binaryFile").load(f"{source}/{folder}", **_ONLY_CSV)
+    listed = listed_files(scan).select(_file_path(spark, source, F.col("address")))
+    filled = scan.select(_file_path(spark, source, F.col("_metadata.file_path")))
+    return _directly_in(listed.join(filled, "file_path", "left_anti"), folder).withColumn("file_text", F.lit(""))
+
+
+def _file_path(spark: SparkSession, source: str, address: Column) -> Column:
+    path = F.regexp_replace(F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))), "^[^/]*(?://[^/]*)?", "")
+    return F.substr(path, F.lit(len(absolute_path(spark, source).rstrip("/")) + 2)).alias("file_path")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark import SparkFiles
@@ -56,10 +57,20 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath()
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files of zero bytes directly in a folder."""
-    file_system, path = _locate(spark, folder)
-    return [each.getPath().getName() for each in file_system.listStatus(path) if not each.getLen() and each.isFile()]
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``address`` of every file that Spark listed for a scan, also of the empty ones that it won't open."""
+    spark = scan.sparkSession
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("address")
+
+
+def fingerprint(spark: SparkSession, locations: Sequence[str]) -> int | None:
+    """A hash of the names, sizes and times of all files in some locations, of which none is opened."""
+    if not (present := [location for location in locations if exists(spark, location)]):
+        return None
+    files = spark.read.format("binaryFile").load(present, recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def write_json(spark: SparkSession, location: str, content: Any) -> None:

@@ -1,7 +1,10 @@
+import random
+
 import pytest
 
 from lotwise.plans import files
 from lotwise.schemas import PRODUCT_FIELDS, RAW_LISTING
+from lotwise.sources.csv_files import CsvFiles
 from tests.plain_files import lot_rows, named, parsed_files, unpack
 from tests.support import assert_same_rows, csv_rows, rows_of, table_rows
 
@@ -63,6 +66,28 @@ def test_large_files_are_read_in_parallel_to_the_same_result(spark, odd, tmp_pat
     assert_same_rows(rows_of(job(spark, folder)), expected)
 
 
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_inch_marks_and_an_unclosed_quote_lose_no_record(spark, tmp_path, configure, limit):
+    names = {key: f"item {key}" for key in range(300)}
+    names |= {10: '15" laptop', 20: 'two\n"lines"', 30: '3" x 5"', 40: "open"}
+    written = names | {20: '"two\n""lines"""', 40: '"open'}
+    text = "\N{ZERO WIDTH NO-BREAK SPACE}id,name\n" + "".join(f"{key},{name}\n" for key, name in written.items())
+    configure("spark.lotwise.wholeFileBytes", limit)
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    loaded = files.load_listing_lots(spark, unpack([{"file_path": "lots/a.csv", "file_text": text}], tmp_path))
+    assert dict(loaded.select("id", "name").collect()) == names
+
+
+def test_any_quoting_is_read_alike_at_every_size(spark, tmp_path, configure):
+    draw, pieces = random.Random(0), ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "b"]
+    texts = ("".join(draw.choices(pieces, k=50)) for _ in range(40))
+    folder = unpack([{"file_path": f"navs/{at}.csv", "file_text": text} for at, text in enumerate(texts)], tmp_path)
+    whole = sorted(CsvFiles.read(spark, folder, "navs").plain_records().collect())
+    configure("spark.lotwise.wholeFileBytes", 0)
+    configure("spark.sql.files.maxPartitionBytes", 14)
+    assert sorted(CsvFiles.read(spark, folder, "navs").plain_records().collect()) == whole
+
+
 def test_an_exported_lot_loads_again(spark, odd, tmp_path):
     files.export_listing_lot(spark, odd, str(tmp_path))
     exported = rows_of(files.export_listing_lot(spark, odd, str(tmp_path)))
