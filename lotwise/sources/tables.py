@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lotwise.operators.joins import fits_broadcast
+from lotwise.operators.ranking import earliest
 from lotwise.schemas import TABLES, Schema, ddl
+from lotwise.storage import exists
+
+# A streamed row's place in the fetch order.
+PLACE: Schema = {"place": "array<bigint>"}
 
 # Stored types that are read as each declared type.
 _ACCEPTED_TYPES = {
@@ -25,9 +32,23 @@ def table_location(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def revisions_location(folder: str, name: str) -> str:
+    return table_location(folder, f"{name}_revisions")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or directory ``<folder>/<name>.parquet``, checked against its declared schema."""
-    return conform(spark.read.parquet(table_location(folder, name)), TABLES[name])
+    """The Parquet file or directory ``<folder>/<name>.parquet``, checked against its declared schema.
+
+    Where a stream has revised rows of a keyed table, the revision that comes first in fetch order is read
+    instead. Every job reads through here, so none sees a superseded row.
+    """
+    rows = conform(spark.read.parquet(table_location(folder, name)), TABLES[name])
+    if not exists(spark, revisions := revisions_location(folder, name)):
+        return rows
+    revised = earliest(spark.read.schema(ddl({**TABLES[name], **PLACE})).parquet(revisions), ["id"], ["place"])
+    ids = revised.select("id")
+    unrevised = rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "left_anti")
+    return unrevised.unionByName(revised.drop("place"))
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,7 +1,11 @@
 """Streams must end in the same tables however their input is cut, ordered and interrupted."""
 
+import pytest
+
+from lotwise.sources.tables import read_table
 from lotwise.streaming import crawl, lots
 from tests import plain_crawler as plain
+from tests.awkward import MARKET, fetch, result_page
 from tests.plain_files import lot_rows, unpack
 from tests.support import assert_merged, assert_same_rows, forget_last_commit, rows_of, table_rows, write_tables
 
@@ -15,7 +19,9 @@ def run_in_pieces(spark, job, source: str, tmp_path, pages: str, store: str) ->
     forget_last_commit(output)
     write_tables(tmp_path / "in", "part-1", **{pages: fetches[third : 2 * third]})
     write_tables(tmp_path / "in", "part-2", **{pages: fetches[2 * third :] + fetches[:2]})
-    return rows_of(job(spark, folder, str(output), files_per_batch=1))
+    result = job(spark, folder, str(output), files_per_batch=1)
+    assert_same_rows(rows_of(read_table(spark, str(output), store)), rows_of(result.drop("is_new")))
+    return rows_of(result)
 
 
 def test_item_links_in_any_order(spark, source, tmp_path):
@@ -36,6 +42,24 @@ def test_listings_in_any_order(spark, odd, tmp_path):
     assert sorted(row["fetch_id"] for row in table_rows(tmp_path / "out", "failed_fetches")) == [1, 7]
 
 
+@pytest.mark.parametrize(
+    ("job", "pages", "store", "address"),
+    [
+        (crawl.stream_listing_ingest, "item_pages", "scraped_links", "url_full"),
+        (crawl.stream_item_links, "browse_pages", "scrape_links", "url_txt"),
+    ],
+)
+def test_a_restart_in_place_stores_the_late_winner_and_knows_what_is_new(spark, tmp_path, job, pages, store, address):
+    folder = write_tables(tmp_path, **{store: [{"id": 5, "url": "old", address: "old"}]})
+    for fetch_id in (9, 2, 4):
+        url = f"{MARKET}/itm/1?fetch={fetch_id}"
+        write_tables(tmp_path, f"part-{fetch_id}", **{pages: [fetch(fetch_id, url, result_page(None, url))]})
+        result = job(spark, folder, folder)
+    winner = f"{MARKET}/itm/1?fetch=2"
+    assert sorted(result.select("id", address, "is_new").collect()) == [(5, "old", False), (6, winner, True)]
+    assert sorted(read_table(spark, folder, store).select("id", address).collect()) == [(5, "old"), (6, winner)]
+
+
 def test_listings_from_a_single_file(spark, tiny):
     stored = table_rows(tiny, "scraped_links")
     expected = plain.additions(stored, plain.listings(table_rows(tiny, "item_pages")))
