@@ -131,6 +131,19 @@ def test_topic_groups_gather_similar_mixtures(spark, tiny):
     assert_equal_vectors_stay_together(title_matrix(tiny), result.name_group)
 
 
+def test_planted_topics_are_recovered_from_thousands_of_terms(spark, tmp_path):
+    draw, popularity = np.random.default_rng(0), 1 / np.arange(5, 505)
+    words = draw.choice(500, (2000, 10), p=popularity / popularity.sum())
+    names = (" ".join(f"t{at % 10}w{word}" for word in title) for at, title in enumerate(words))
+    listings = [{"listing_id": at, "name": name} for at, name in enumerate([*names, "?"])]
+    assert len({word for row in listings for word in row["name"].split()}) > 3500
+    source = write_tables(tmp_path, priced_listings=listings, stop_words=[])
+    *worded, wordless = sorted(titles.name_topic_groups(spark, source).collect())
+    pairings = {(row.listing_id % 10, row.main_topic) for row in worded}
+    assert len(pairings) == len({row.main_topic for row in worded}) == 10
+    assert min(max(row.topic_shares) for row in worded) > 0.6 and wordless.topic_shares == [0.1] * 10
+
+
 def test_ward_merging_equals_trying_every_merge():
     draw = np.random.default_rng(0)
     means, sizes = draw.normal(size=(14, 3)), draw.integers(1, 9, 14)
