@@ -5,40 +5,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.frames import spread
 from lotwise.functions.html import Step
 from lotwise.functions.urls import canonical_url, store_key
 from lotwise.operators.joins import lookup
-from lotwise.operators.pages import attributes, fetched, read_pages
+from lotwise.operators.pages import Screen, attributes, fetched, read_pages
 from lotwise.operators.ranking import earliest
 from lotwise.storage import checkpoint
 
-# Menu sections that show tiles, and those that show cards, with how many of the cards are followed.
+# Menu sections that show tiles, cards (with how many of them are followed) or a list.
 TILE_SECTIONS = ("Women's Clothing", "Men's Clothing")
 CARD_SECTIONS = {"Women's Shoes": 2, "Men's Shoes": 5}
+LIST_SECTION = "Men's Accessories"
 
 # The columns that say which of several finds of one address came first.
 SECTION_LINK_ORDER = ("followed", "fetch_id", "card_no", "position")
 ITEM_LINK_ORDER = ("fetch_id", "position")
 
-# The classes that mark each kind of link in the marketplace's markup.
+# The classes and ids that mark each kind of link in the marketplace's markup.
 TILES = {"tiles": attributes("href", Step("a", "b-visualnav__tile"))}
 CARDS = {"cards": attributes("href", Step("a", "b-guidancecard__link", lacks_class="b-guidancecard__link--noimg"))}
+LISTED = {"listed": attributes("href", Step(id="s0-27-9-0-1[0]-0-1[0]-0-12-list"), Step("li"), Step("a"))}
 NEXT_LINKS = attributes("href", Step("a", "pagination__next"))
 ITEM_LINKS = {"item_links": attributes("href", Step(classes="b-list__items_nofooter"), Step("a", "s-item__link"))}
 
 
-def section_links(fetches: DataFrame) -> DataFrame:
+def section_links(fetches: DataFrame, screen_menus: Screen, screen_followed: Screen) -> DataFrame:
     """Every category link on the menu pages and on the pages behind their first cards, named by section."""
     section = F.col("menu_section")
     menus = fetched(fetches.where(section.isin(*TILE_SECTIONS, *CARD_SECTIONS)), "url", "menu_section")
-    menus = checkpoint(read_pages(menus, {**TILES, **CARDS}).withColumn("card_no", F.lit(0)))
+    menus = screen_menus(read_pages(menus, {**TILES, **CARDS}).withColumn("card_no", F.lit(0)))
     card_menus = menus.where(section.isin(*CARD_SECTIONS))
 
     to_follow = F.map_from_arrays(F.lit(list(CARD_SECTIONS)), F.lit(list(CARD_SECTIONS.values())))[section]
     leads = card_menus.select("fetch_id", section, F.posexplode(F.slice("cards", 1, to_follow)).alias("card_no", "url"))
-    leads = checkpoint(earliest(leads, ["url"], ["fetch_id", "card_no"]))
-    targets = lookup(fetched(fetches, "url").withColumnRenamed("fetch_id", "target_id"), leads, "url", "inner")
-    followed = earliest(read_pages(targets, CARDS), ["url"], ["target_id"])
+    leads = checkpoint(earliest(leads, ["url"], ["fetch_id", "card_no"]).withColumnRenamed("fetch_id", "menu_id"))
+    targets = screen_followed(read_pages(lookup(fetched(fetches, "url"), leads, "url", "inner"), CARDS))
+    followed = earliest(targets, ["url"], ["fetch_id"]).withColumn("fetch_id", F.col("menu_id"))
 
     suffix = F.when(F.col("position") == 0, " Main").otherwise(" Category")
     return (
@@ -48,6 +51,14 @@ def section_links(fetches: DataFrame) -> DataFrame:
     )
 
 
+def accessory_links(fetches: DataFrame, screen: Screen) -> DataFrame:
+    """The address of each of the marketplace's accessory pages, and then the links in its list of categories."""
+    section = F.col("menu_section")
+    pages = fetched(fetches.where((F.col("site") == "market") & (section == LIST_SECTION)), "url", "menu_section")
+    listed = screen(read_pages(spread(pages), LISTED)).withColumn("card_no", F.lit(0))
+    return _finds(listed, F.array_prepend("listed", F.col("url")), section)
+
+
 def _finds(pages: DataFrame, addresses: Column, name: Column, followed: bool = False) -> DataFrame:
     found = pages.select("fetch_id", "menu_section", "card_no", F.posexplode(addresses).alias("position", "url_txt"))
     return found.withColumn("followed", F.lit(followed)).select(

@@ -9,7 +9,7 @@ from lotwise.frames import spread
 from lotwise.functions.text import first
 from lotwise.functions.urls import resolve_link
 from lotwise.operators.joins import fits_broadcast, lookup
-from lotwise.operators.pages import Pick, fetched, read_pages
+from lotwise.operators.pages import Pick, Screen, fetched, read_pages
 from lotwise.operators.ranking import earliest
 from lotwise.session import concurrently
 from lotwise.storage import checkpoint
@@ -17,12 +17,12 @@ from lotwise.storage import checkpoint
 PAGE_BUDGET = 500
 
 
-def linked_pages(fetches: DataFrame, next_links: Pick, **more_picks: Pick) -> DataFrame:
+def linked_pages(fetches: DataFrame, screen: Screen, next_links: Pick, **more_picks: Pick) -> DataFrame:
     """The first good fetch of each ``url``, with its ``next_url`` and whatever else is picked from it."""
-    found = read_pages(spread(fetched(fetches, "url")), {"next_links": next_links, **more_picks})
+    found = screen(read_pages(spread(fetched(fetches, "url")), {"next_links": next_links, **more_picks}))
     href = first(F.col("next_links"))
     linked = found.withColumn("next_url", F.when(href != "", resolve_link(F.col("url"), href)))
-    return checkpoint(earliest(linked.drop("next_links", "reason"), ["url"], ["fetch_id"]))
+    return checkpoint(earliest(linked.drop("next_links"), ["url"], ["fetch_id"]))
 
 
 def list_chains(starts: DataFrame, pages: DataFrame, budget: int) -> DataFrame:

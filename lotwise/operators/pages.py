@@ -13,6 +13,8 @@ from lotwise.schemas import ddl
 from lotwise.session import ship_package
 
 Pick = Callable[[Page], list]
+# Takes what ``read_pages`` gives, puts the unreadable pages on record and returns the others.
+Screen = Callable[[DataFrame], DataFrame]
 
 
 def fetched(pages: DataFrame, *columns: str) -> DataFrame:
@@ -70,6 +72,16 @@ def attributes(name: str, *path: Step, default: str | None = None) -> Pick:
     return pick
 
 
+def hrefs_in_first(container: tuple[Step, ...], link: Step) -> Pick:
+    """The address of every link inside the first such container; '' for a link that has none."""
+
+    def pick(page: Page) -> list[str]:
+        links = (each for inside in page.find(*container)[:1] for each in page.find(link, inside=inside))
+        return [page.tags[each].attributes.get("href", "") for each in links]
+
+    return pick
+
+
 def first_href_in_each(tile: Step, *path: Step, containing: str = "") -> Pick:
     """For every tile, the first link inside it whose address holds a phrase."""
 

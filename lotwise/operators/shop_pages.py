@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.frames import spread
@@ -12,9 +12,11 @@ from lotwise.functions.html import Step
 from lotwise.functions.text import first, or_else, trimmed, without
 from lotwise.functions.urls import resolve_link
 from lotwise.operators.pages import (
+    Screen,
     attributes,
     fetched,
     first_href_in_each,
+    hrefs_in_first,
     markup,
     nested_texts,
     read_pages,
@@ -55,6 +57,14 @@ _PRODUCT_PICKS = {
 }
 
 RETAILER_NEXT_LINKS = attributes("href", Step(classes="s-pagination-container"), Step("a"))
+RETAILER_PRODUCT_LINKS = _LIST_PICKS["retailer"]["tile_links"]
+
+# The department store's menus, by place in the navigation bar. Of one a slice is followed, of the other all.
+SLICED_MENU, WHOLE_MENU = 2, 5
+_MENU_PICKS = {
+    number: hrefs_in_first((Step("li", "nav-item", nth_child=number), Step("ul", "show")), Step("a", "dropdown-link"))
+    for number in (SLICED_MENU, WHOLE_MENU)
+}
 
 SHOPS = tuple(_LIST_PICKS)
 
@@ -63,20 +73,34 @@ def fetches_of(fetches: DataFrame, shop: str, kind: str) -> DataFrame:
     return fetches.where((F.col("shop") == shop) & (F.col("page_kind") == kind))
 
 
-def list_pages(fetches: DataFrame, *shops: str) -> DataFrame:
+def list_pages(fetches: DataFrame, screen: Screen, *shops: str) -> DataFrame:
     """``fetch_id``, ``shop``, ``url`` and the distinct absolute ``product_urls`` of each fetched list page."""
 
     def of_shop(shop: str) -> DataFrame:
         found = read_pages(_pages_of(fetches, shop, "list"), _LIST_PICKS[shop])
-        hrefs = F.array_remove(F.concat(*_LIST_PICKS[shop]), "")
-        return found.select("fetch_id", F.lit(shop).alias("shop"), "url", hrefs.alias("hrefs"))
+        hrefs = F.concat(*_LIST_PICKS[shop])
+        return found.select("fetch_id", F.lit(shop).alias("shop"), "url", hrefs.alias("hrefs"), "reason")
+
+    pages = reduce(DataFrame.union, map(of_shop, shops)).withColumn("product_urls", product_urls("hrefs"))
+    return screen(pages.drop("hrefs").dropDuplicates(["fetch_id"]))
+
+
+def product_urls(hrefs: str) -> Column:
+    """The distinct targets of a column of links on the page at ``url``."""
+    return F.array_distinct(F.transform(F.array_remove(hrefs, ""), lambda href: resolve_link(F.col("url"), href)))
+
 
-    urls = F.array_distinct(F.transform("hrefs", lambda href: resolve_link(F.col("url"), href)))
-    pages = reduce(DataFrame.union, map(of_shop, shops))
-    return pages.select("fetch_id", "shop", "url", urls.alias("product_urls")).dropDuplicates(["fetch_id"])
+def menu_links(fetches: DataFrame, screen: Screen) -> DataFrame:
+    """``fetch_id``, ``menu_no``, ``link_no`` from 0 and absolute ``url`` of the links in the store's open menus."""
+    picks = {f"menu_{number}": pick for number, pick in _MENU_PICKS.items()}
+    pages = screen(read_pages(spread(fetched(fetches, "url")), picks).dropDuplicates(["fetch_id"]))
+    menus = F.explode(F.map_from_arrays(F.lit(list(_MENU_PICKS)), F.array(*picks))).alias("menu_no", "hrefs")
+    links = pages.select("fetch_id", "url", menus).select("*", F.posexplode("hrefs").alias("link_no", "href"))
+    target = F.when(F.col("href") != "", resolve_link(F.col("url"), F.col("href")))
+    return links.select("fetch_id", "menu_no", "link_no", target.alias("url"))
 
 
-def department_products(fetches: DataFrame, lists: DataFrame) -> DataFrame:
+def department_products(fetches: DataFrame, lists: DataFrame, screen: Screen) -> DataFrame:
     """The linked products of the department store.
 
     A product without a brand or without details has ``failed``; that field and all later ones are ''.
@@ -87,7 +111,7 @@ def department_products(fetches: DataFrame, lists: DataFrame) -> DataFrame:
     description = without(F.regexp_replace(summary, r"<[^>\n]*+>", ""), "\n", "Details")
     crumbs = F.array_distinct("breadcrumbs")
     trail = F.array_join(F.slice(crumbs, 1, F.greatest(F.size(crumbs) - 1, F.lit(0))), "/")
-    return _linked_products(fetches, lists, "department").select(
+    return _linked_products(fetches, lists, screen, "department").select(
         "url",
         first(F.col("titles")).alias("title"),
         first(F.col("prices")).alias("price"),
@@ -98,9 +122,9 @@ def department_products(fetches: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def retailer_products(fetches: DataFrame, lists: DataFrame) -> DataFrame:
+def retailer_products(fetches: DataFrame, lists: DataFrame, screen: Screen) -> DataFrame:
     """The linked products of the retailer. An absent manufacturer is null, any other absent field ''."""
-    return _linked_products(fetches, lists, "retailer").select(
+    return _linked_products(fetches, lists, screen, "retailer").select(
         "url",
         or_else(trimmed(first(F.col("titles"))), "").alias("title"),
         or_else(trimmed(first(F.col("prices"))), "").alias("price"),
@@ -116,8 +140,8 @@ def _pages_of(fetches: DataFrame, shop: str, kind: str) -> DataFrame:
     return spread(fetched(fetches_of(fetches, shop, kind), "url"))
 
 
-def _linked_products(fetches: DataFrame, lists: DataFrame, shop: str) -> DataFrame:
+def _linked_products(fetches: DataFrame, lists: DataFrame, screen: Screen, shop: str) -> DataFrame:
     """Nearly every product is linked, so pages are read where they lie and only the finds are shuffled."""
-    found = read_pages(_pages_of(fetches, shop, "product"), _PRODUCT_PICKS[shop])
+    found = screen(read_pages(_pages_of(fetches, shop, "product"), _PRODUCT_PICKS[shop]))
     linked = lists.where(F.col("shop") == shop).select(F.explode("product_urls").alias("url")).distinct()
     return earliest(found, ["url"], ["fetch_id"]).join(linked, "url")

@@ -9,42 +9,43 @@ from lotwise.frames import spread
 from lotwise.functions.urls import canonical_url
 from lotwise.operators import item_pages
 from lotwise.operators.pages import fetched
+from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table
 
 
-def listing_offer_fields(spark: SparkSession, source: str) -> DataFrame:
+def listing_offer_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Title, condition and price texts of each fetch; a price with a 'U' in it is the US price."""
-    return _per_fetch(spark, source, item_pages.OFFER_FIELDS)
+    return _per_fetch(source, Output(spark, output), item_pages.OFFER_FIELDS)
 
 
-def listing_catalog_fields(spark: SparkSession, source: str) -> DataFrame:
+def listing_catalog_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Category path, brand and description address of each fetch."""
-    return _per_fetch(spark, source, item_pages.CATALOG_FIELDS)
+    return _per_fetch(source, Output(spark, output), item_pages.CATALOG_FIELDS)
 
 
-def listing_delivery_fields(spark: SparkSession, source: str) -> DataFrame:
+def listing_delivery_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Shipping cost, location, return terms and guarantee badges of each fetch."""
-    return _per_fetch(spark, source, item_pages.DELIVERY_FIELDS)
+    return _per_fetch(source, Output(spark, output), item_pages.DELIVERY_FIELDS)
 
 
-def listing_seller_fields(spark: SparkSession, source: str) -> DataFrame:
+def listing_seller_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The seller's rating, sales, feedback address and buyer comments of each fetch."""
-    return _per_fetch(spark, source, item_pages.SELLER_FIELDS)
+    return _per_fetch(source, Output(spark, output), item_pages.SELLER_FIELDS)
 
 
-def listing_demand_fields(spark: SparkSession, source: str) -> DataFrame:
+def listing_demand_fields(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Trending signal, stock and number of watchers of each fetch."""
-    return _per_fetch(spark, source, item_pages.DEMAND_FIELDS)
+    return _per_fetch(source, Output(spark, output), item_pages.DEMAND_FIELDS)
 
 
-def length_cap_report(spark: SparkSession, source: str) -> DataFrame:
+def length_cap_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """How long extracted values get, and how many the store's length caps would cut."""
     pages = spread(fetched(read_table(spark, source, "item_pages"), "url"))
-    listings = item_pages.extract_fields(pages, *item_pages.ALL_FIELDS)
-    return item_pages.measure_against_caps(listings.withColumn("url", canonical_url(F.col("url"))))
+    listings = item_pages.extract_fields(pages, *item_pages.ALL_FIELDS).withColumn("url", canonical_url(F.col("url")))
+    return item_pages.measure_against_caps(listings, Output(spark, output).screen("item"))
 
 
-def _per_fetch(spark: SparkSession, source: str, group: item_pages.FieldGroup) -> DataFrame:
+def _per_fetch(source: str, out: Output, group: item_pages.FieldGroup) -> DataFrame:
     """Repeated deliveries are dropped after reading, so that the shuffle carries fields and not pages."""
-    pages = spread(fetched(read_table(spark, source, "item_pages")))
-    return item_pages.extract_fields(pages, group).drop("reason").distinct()
+    pages = spread(fetched(read_table(out.spark, source, "item_pages")))
+    return out.screen("item")(item_pages.extract_fields(pages, group).distinct())

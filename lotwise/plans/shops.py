@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.text import first, trimmed
 from lotwise.operators import shop_pages
-from lotwise.operators.chains import PAGE_BUDGET, linked_pages, list_chains
-from lotwise.operators.joins import lookup
+from lotwise.operators.chains import PAGE_BUDGET, linked_pages, list_chains, walk_chains
+from lotwise.operators.joins import lookup, skew_join
 from lotwise.operators.ranking import earliest
+from lotwise.session import concurrently
 from lotwise.sources.csv_files import CsvFiles
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import read_table
@@ -18,29 +19,70 @@ from lotwise.storage import checkpoint
 
 def shop_product_links(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The absolute product links of each list page. Pages without any hint at changed markup and are listed."""
-    lists = checkpoint(shop_pages.list_pages(read_table(spark, source, "shop_pages"), *shop_pages.SHOPS))
-    barren = lists.where(F.size("product_urls") == 0).drop("product_urls")
-    Output(spark, output).table("list_pages_without_products", barren)
+    out = Output(spark, output)
+    lists = shop_pages.list_pages(read_table(spark, source, "shop_pages"), out.screen("list"), *shop_pages.SHOPS)
+    out.table("list_pages_without_products", lists.where(F.size("product_urls") == 0).drop("product_urls"))
     return lists.select("fetch_id", "shop", F.explode("product_urls").alias("url"))
 
 
-def start_url_coverage(spark: SparkSession, source: str) -> DataFrame:
+def start_url_coverage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """For each start address in ``navs/``, its first stored list page and that page's number of products.
 
     An address without a ``fetch_id`` is still to be fetched; one without products may be out of date.
     """
     records = CsvFiles.read(spark, source, "navs").plain_records()
     starts = records.select("file_path", "record_no", trimmed(first(F.col("fields"))).alias("url"))
-    lists = shop_pages.list_pages(read_table(spark, source, "shop_pages"), "department")
-    sized = lists.select("url", "fetch_id", F.size("product_urls").alias("products"))
-    covered = lookup(starts, checkpoint(earliest(sized, ["url"], ["fetch_id"])), "url")
-    return covered.select("file_path", "record_no", "url", "fetch_id", "products")
+    covered = lookup(starts, _first_list_pages(source, Output(spark, output)), "url")
+    return covered.selectExpr("file_path", "record_no", "url", "list_fetch_id AS fetch_id", "products")
+
+
+def department_menu_links(
+    spark: SparkSession, source: str, output: str | None = None, after: int = 8, before: int = 10
+) -> DataFrame:
+    """The department store's navigation links, which of them a crawl follows, and the products behind those.
+
+    All links of the fifth menu are followed, and of the second those numbered between ``after`` and ``before``.
+    Followed links that lead to no products are written as a table of their own.
+    """
+    out = Output(spark, output)
+    front_pages = read_table(spark, source, "menu_pages").where(F.col("site") == "department")
+    links, lists = concurrently(
+        spark, lambda: shop_pages.menu_links(front_pages, out.screen("menu")), lambda: _first_list_pages(source, out)
+    )
+    chosen = (F.col("menu_no") == shop_pages.WHOLE_MENU) | F.col("link_no").between(after + 1, before - 1)
+    followed = F.col("url").isNotNull() & chosen
+    counted = lookup(links, lists, "url").select(
+        *links.columns,
+        followed.alias("followed"),
+        F.when(followed, F.col("list_fetch_id")).alias("list_fetch_id"),
+        F.when(followed, F.col("products")).cast("bigint").alias("product_links"),
+    )
+    written = out.table("menu_links", counted)
+    barren = written.where("followed AND coalesce(product_links, 0) = 0").select("url", "list_fetch_id")
+    out.table("followed_links_without_products", barren.distinct())
+    return written
 
 
-def retailer_result_chains(spark: SparkSession, source: str, budget: int = PAGE_BUDGET) -> DataFrame:
+def search_result_products(
+    spark: SparkSession, source: str, output: str | None = None, budget: int = PAGE_BUDGET
+) -> DataFrame:
+    """For each search term, the retailer's products that paging through its results finds, and on which page first."""
+    fetches = read_table(spark, source, "search_pages")
+    screen, picks = Output(spark, output).screen("search"), {"hrefs": shop_pages.RETAILER_PRODUCT_LINKS}
+    pages = linked_pages(fetches, screen, shop_pages.RETAILER_NEXT_LINKS, **picks)
+    searches = fetches.selectExpr("search_term AS start_id", "url").dropna().distinct()
+    products = pages.select("fetch_id", F.explode(shop_pages.product_urls("hrefs")).alias("product_url"))
+    found = skew_join(walk_chains(searches, pages, budget), products, ["fetch_id"])
+    by_product = found.groupBy(F.col("start_id").alias("search_term"), "product_url")
+    return by_product.agg(F.min("page_no").alias("first_page_no"), F.count("*").alias("pages"))
+
+
+def retailer_result_chains(
+    spark: SparkSession, source: str, output: str | None = None, budget: int = PAGE_BUDGET
+) -> DataFrame:
     """The retailer's search results in paging order, from every list page that no other page leads to."""
     fetches = shop_pages.fetches_of(read_table(spark, source, "shop_pages"), "retailer", "list")
-    pages = linked_pages(fetches, shop_pages.RETAILER_NEXT_LINKS)
+    pages = linked_pages(fetches, Output(spark, output).screen("list"), shop_pages.RETAILER_NEXT_LINKS)
     led_to = pages.where(F.col("next_url") != F.col("url")).select(F.col("next_url").alias("url")).distinct()
     starts = pages.join(led_to, "url", "left_anti").select(F.col("fetch_id").alias("start_id"), "url")
     return list_chains(starts, pages, budget)
@@ -54,8 +96,8 @@ def scrape_department_store(spark: SparkSession, source: str, output: str | None
     """
     out = Output(spark, output)
     fetches = read_table(spark, source, "shop_pages")
-    lists = checkpoint(shop_pages.list_pages(fetches, "department"))
-    products = checkpoint(shop_pages.department_products(fetches, lists))
+    lists = shop_pages.list_pages(fetches, out.screen("list"), "department")
+    products = checkpoint(shop_pages.department_products(fetches, lists, out.screen("product")))
     out.append_csv("department_products", products.drop("failed"), ["url"])
     out.append_csv("department_errors", products.where("failed").select("url"), ["url"])
     processed = lists.select("fetch_id", "url", F.current_timestamp().alias("processed_at"))
@@ -65,6 +107,13 @@ def scrape_department_store(spark: SparkSession, source: str, output: str | None
 
 def scrape_retailer(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Extract and write the products that the retailer's search results link to."""
-    fetches = read_table(spark, source, "shop_pages")
-    products = shop_pages.retailer_products(fetches, shop_pages.list_pages(fetches, "retailer"))
-    return Output(spark, output).table("retailer_products", products)
+    out, fetches = Output(spark, output), read_table(spark, source, "shop_pages")
+    lists = shop_pages.list_pages(fetches, out.screen("list"), "retailer")
+    return out.table("retailer_products", shop_pages.retailer_products(fetches, lists, out.screen("product")))
+
+
+def _first_list_pages(source: str, out: Output) -> DataFrame:
+    """Per ``url``, the department store's first stored list page and its number of ``products``."""
+    lists = shop_pages.list_pages(read_table(out.spark, source, "shop_pages"), out.screen("list"), "department")
+    sized = lists.selectExpr("url", "fetch_id AS list_fetch_id", "size(product_urls) AS products")
+    return checkpoint(earliest(sized, ["url"], ["list_fetch_id"]))

@@ -41,12 +41,22 @@ OFFER: Schema = {
     "trending": "int",
 }
 
+# The CSV lot that cleaning hands to the feature jobs, in file order.
+CLEANED_LOT: Schema = {
+    "id": "bigint", "name": "string", "price": "double", "item_condition": "string", "shipping": "double",
+    "located_in": "string", "return_policy": "int", "category": "string", "money_back": "int",
+    "seller_item_sold": "double", "trending": "int", "brand": "string", "price_boxcox": "double",
+    "price_log": "double",
+}
+
 _FETCH: Schema = {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp", "html": "string"}
 
 TABLES: Mapping[str, Schema] = {
     "item_pages": _FETCH,
     "browse_pages": {**_FETCH, "menu_section": "string"},
     "shop_pages": {**_FETCH, "shop": "string", "page_kind": "string"},
+    "search_pages": {**_FETCH, "search_term": "string"},
+    "menu_pages": {**_FETCH, "site": "string", "menu_section": "string"},
     "page_links": LINK,
     "scrape_links": LINK,
     "scraped_links": RAW_LISTING,
@@ -58,5 +68,14 @@ TABLES: Mapping[str, Schema] = {
 }
 
 
+def feature_lot_schema(title_feature: str) -> Schema:
+    """The CSV lot that a feature job hands to training, in file order."""
+    return {
+        "listing_id": "bigint", title_feature: "int", "category": "int", "item_condition": "double",
+        "brand": "double", "located_in": "double", "shipping": "double", "return_policy": "int", "money_back": "int",
+        "seller_item_sold": "double", "trending": "int", "price": "double", "price_log": "double",
+    }
+
+
 def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lotwise.frames import from_records
 from lotwise.operators.joins import absent_from
+from lotwise.operators.pages import Screen
 from lotwise.schemas import Schema, ddl
 from lotwise.sources.csv_files import read_csv, write_csv
 from lotwise.sources.tables import table_location
-from lotwise.storage import exists, fresh_folder, write_json, write_table
+from lotwise.storage import checkpoint, exists, fresh_folder, write_json, write_table
 
 log = logging.getLogger("lotwise")
 
@@ -66,6 +67,10 @@ class Output:
         self.table(name, rows.where(bad).select(*columns, "reason"))
         return rows.where(~bad).drop("reason")
 
+    def screen(self, kind: str) -> Screen:
+        """Sets unreadable pages aside as ``unreadable_<kind>_pages``, so that they can't pass as empty ones."""
+        return lambda pages: self.set_aside(f"unreadable_{kind}_pages", checkpoint(pages), "fetch_id")
+
     def report(self, name: str, *lines: Mapping[str, object]) -> None:
         """Log a few figures and keep them as ``reports/<name>.json``."""
         for line in lines:

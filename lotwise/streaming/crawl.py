@@ -32,7 +32,9 @@ def stream_item_links(
     queue = StreamedStore(spark, "scrape_links", source, out.folder)
 
     def merge(fetches: DataFrame, _: int) -> None:
-        links = checkpoint(item_links(read_pages(spread(fetched(fetches)), ITEM_LINKS)))
+        pages = checkpoint(read_pages(spread(fetched(fetches)), ITEM_LINKS))
+        out.append_table("unreadable_pages", pages.select("fetch_id", "reason").dropna().distinct(), ["fetch_id"])
+        links = item_links(pages)
         rejected = links.where(F.col("reason").isNotNull()).select(*ITEM_LINK_ORDER, "url_txt", "reason")
         out.append_table("rejected_links", rejected.distinct(), ITEM_LINK_ORDER)
         queue.insert(links.where(F.col("reason").isNull()), ITEM_LINK_ORDER)

@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from itertools import cycle
 
 MARKET = "https://m.example"
+# Corrupted on purpose, with a character number too long to convert.
+UNREADABLE = f'<a href="&#{"9" * 5000};">x</a>'
 LONG_ITEM = f"{MARKET}/itm/{'9' * 260}"
 
 PRICES = (
@@ -56,6 +58,8 @@ def tables() -> dict[str, list[dict]]:
         "item_pages": _item_pages(),
         "browse_pages": _browse_pages(),
         "shop_pages": _shop_pages(),
+        "search_pages": _search_pages(),
+        "menu_pages": _menu_pages(),
         "page_links": _links(["/b/loop", "/b/joins", "/b/self", "/b/failed", "/b/nowhere"]),
         "scrape_links": _links(["/itm/1", "/itm/new", "/itm/notice", "/itm/NEW", "/itm/x", LONG_ITEM[len(MARKET) :]]),
         "scraped_links": _raw_listings(),
@@ -84,6 +88,11 @@ def result_page(next_href: str | None, *items: str) -> str:
     return f'<ul class="b-list__items_nofooter">{links}</ul><a class="pagination__next">none</a>{onward}'
 
 
+def search_page(next_href: str, *products: str) -> str:
+    tiles = "".join(f'<div class="s-result-item"><h2><a href="{href}">x</a></h2></div>' for href in products)
+    return f'{tiles}<div class="s-pagination-container"><a href="{next_href}">n</a><a href="/last">n</a></div>'
+
+
 def _links(paths: list[str]) -> list[dict]:
     return [{"id": 3 * at + 1, "url": (MARKET + path)[:255], "url_txt": MARKET + path} for at, path in enumerate(paths)]
 
@@ -165,6 +174,42 @@ def _shop_pages() -> list[dict]:
     return [*rows, rows[0], rows[3]]
 
 
+def _search_pages() -> list[dict]:
+    pages = [
+        ("/s?k=hat", "hat", search_page("?k=hat&amp;p=2", "/p/1", "/p/1#again", "")),
+        ("/s?k=hat", "hat", search_page("", "/p/refetched")),
+        ("/s?k=hat&p=2", None, search_page("/s?k=hat&amp;p=3", "/p/2", "/p/1")),
+        ("/s?k=hat&p=3", None, search_page("/s?k=hat", "/p/3")),
+        ("/s?k=cap", "cap", search_page("/s?k=hat&amp;p=3", "/p/2")),
+        ("/s?k=rug", "rug", None),
+        ("/s?k=stray", None, search_page("", "/p/stray")),
+    ]
+    site = "https://s.example"
+    return [fetch(at, site + path, html, search_term=term) for at, (path, term, html) in enumerate(pages)]
+
+
+def _menu_pages() -> list[dict]:
+    def menu(state: str, *hrefs: str) -> str:
+        links = "".join(f'<li><a class="dropdown-link" {href}>x</a></li>' for href in hrefs)
+        return f'<ul class="dropdown {state}">{links}</ul>'
+
+    second = menu("show", "", 'href=""', *['href="/c/1"'] * 7, 'href="c/2#top"', 'href="/c/1"')
+    fifth = menu("hidden", 'href="/no"') + menu("show", 'href="/c/1"', "", 'href="/c/9"') + menu("show", 'href="/no"')
+    bar = f'<ul><li></li><li class="nav-item">{second}</li><b></b><li></li><li class="nav-item">{fifth}</li></ul>'
+    listed = f"""<div id="s0-27-9-0-1[0]-0-1[0]-0-12-list"><a href="/outside">x</a><ul><li><a>x</a>
+        <a href="/b/belts?a&amp;b">x</a><ul><li><a href="{LONG_ITEM}1">x</a><a href="{LONG_ITEM}2">x</a></li></ul></li>
+        <li><a href="{MARKET}/b/loop">x</a><!-- <a href="/comment">x</a> --></li></ul></div>"""
+    accessories = {"site": "market", "menu_section": "Men's Accessories"}
+    return [
+        *[fetch(1, "https://s.example/", bar, site="department")] * 2,
+        fetch(2, "https://s.example/", "<p>Closed</p>", site="department"),
+        fetch(3, "https://s.example/", None, site="department"),
+        *[fetch(5, f"{MARKET}/m/belts", listed + bar, **accessories)] * 2,
+        fetch(6, f"{MARKET}/m/bare", "", **accessories),
+        fetch(4, f"{MARKET}/m/other", listed, site="market", menu_section="Women's Accessories"),
+    ]
+
+
 def _raw_listings() -> list[dict]:
     values = {
         "name": ('Coat, "new"', " padded\t", "a\r\nb\rc\nd", "back\\slash\\", '\\"', "None", "none", '"', "#1", "\x00"),

@@ -16,6 +16,15 @@ def test_section_links_are_merged(spark, source):
     assert_merged(rows_of(crawl.harvest_section_links(spark, source)), stored, expected)
 
 
+def test_accessory_links_are_merged_once(spark, source, tmp_path):
+    stored, section, found = table_rows(source, "page_links"), "Men's Accessories", []
+    for row in plain.in_order(row for row in table_rows(source, "menu_pages") if row["menu_section"] == section):
+        found += [row["url"], *plain.Document(row["html"]).values("#s0-27-9-0-1[0]-0-1[0]-0-12-list li a")]
+    expected = plain.additions(stored, ({"url": href[:255], "name": section, "url_txt": href} for href in found))
+    for _ in range(2):
+        assert_merged(rows_of(crawl.harvest_accessory_links(spark, source, str(tmp_path))), stored, expected)
+
+
 def test_chains_equal_a_walk_page_by_page(spark, source):
     expected = plain.chains(table_rows(source, "page_links"), table_rows(source, "browse_pages"))
     assert_same_rows(rows_of(crawl.result_page_chains(spark, source)), list(expected))

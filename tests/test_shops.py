@@ -1,9 +1,13 @@
 from collections import Counter
+from itertools import product
+
+import pytest
 
 from lotwise.plans import shops
 from tests import plain_crawler as plain
+from tests.awkward import fetch, search_page
 from tests.plain_files import parsed_files
-from tests.support import assert_same_rows, csv_rows, rows_of, table_rows
+from tests.support import assert_same_rows, csv_rows, rows_of, table_rows, write_tables
 
 
 def test_product_links(spark, source, tmp_path):
@@ -37,6 +41,41 @@ def test_retailer_pages_are_chained(spark, source):
     assert_same_rows(rows_of(shops.retailer_result_chains(spark, source)), expected)
 
 
+def test_a_long_retailer_chain_is_followed_up_to_the_budget(spark, tmp_path):
+    kind = {"shop": "retailer", "page_kind": "list"}
+    pages = [fetch(at, f"https://s.example/s?p={at}", search_page(f"?p={at + 1}"), **kind) for at in range(1, 13)]
+    chain = shops.retailer_result_chains(spark, write_tables(tmp_path, shop_pages=pages), budget=11)
+    assert sorted(chain.collect()) == [(1, at, f"https://s.example/s?p={at}", at) for at in range(1, 12)]
+
+
+@pytest.mark.parametrize("bounds", [{}, {"after": 0, "before": 3}])
+def test_menu_links_are_numbered_chosen_and_counted(spark, source, tmp_path, bounds):
+    fetches = [row for row in table_rows(source, "shop_pages") if row["shop"] == "department"]
+    lists = plain.page_by_url(row for row in fetches if row["page_kind"] == "list")
+    products, expected = Counter(link["fetch_id"] for link in plain.product_links(fetches)), []
+    front_pages = plain.in_order(row for row in table_rows(source, "menu_pages") if row["site"] == "department")
+    for row, menu_no in product(front_pages, (2, 5)):
+        page = plain.Document(row["html"])
+        menu = plain.head(page.select(f"li.nav-item:nth-child({menu_no}) ul.show"))
+        hrefs = [link.attributes.get("href") for link in page.select("a.dropdown-link") if menu in link.ancestors()]
+        for link_no, url in enumerate(plain.resolve(row["url"], href) if href else None for href in hrefs):
+            followed = bool(url) and (menu_no == 5 or bounds.get("after", 8) < link_no < bounds.get("before", 10))
+            behind = lists[url]["fetch_id"] if followed and url in lists else None
+            count = None if behind is None else products[behind]
+            expected.append((row["fetch_id"], menu_no, link_no, url, followed, behind, count))
+    assert sorted(shops.department_menu_links(spark, source, str(tmp_path), **bounds).collect()) == expected
+    barren = {url for *_, url, followed, _, count in expected if followed and not count}
+    assert {row["url"] for row in table_rows(tmp_path, "followed_links_without_products")} == barren != set()
+
+
+def test_a_search_finds_the_products_of_all_pages_it_leads_to(spark, odd):
+    found = shops.search_result_products(spark, odd).collect()
+    assert sorted((term, url[-1], first, pages) for term, url, first, pages in found) == [
+        ("cap", "1", 3, 2), ("cap", "2", 1, 2), ("cap", "3", 2, 1),
+        ("hat", "1", 1, 2), ("hat", "2", 2, 1), ("hat", "3", 3, 1),
+    ]
+
+
 def test_retailer_products(spark, source):
     expected = plain.retailer_products(table_rows(source, "shop_pages"))
     assert_same_rows(rows_of(shops.scrape_retailer(spark, source)), list(expected))
