@@ -41,7 +41,12 @@ _OPTIONS = {
     "output": {"help": "folder for the tables, files, models and reports that the job writes"},
     "model": {"help": "location of a saved model; without it, one is fitted first"},
     "budget": {"type": int, "help": "most pages to follow from one start"},
-    "exhaustive": {"action": "store_true", "help": "try every combination of the grid"},
+    "name": {"help": "which of the saved models to use"},
+    "grid": {"type": json.loads, "help": "the values to try for each setting, as a JSON object of lists"},
+    "cleaned_lot": {"help": "start from this folder of cleaned CSV files"},
+    "feature_lot": {"help": "train on this folder of CSV features as they are"},
+    "after": {"type": int, "help": "follow the second menu's links numbered above this"},
+    "before": {"type": int, "help": "follow the second menu's links numbered below this"},
     "files_per_batch": {"type": int, "help": "most new files to take into one batch"},
     "every": {"help": "keep running and look for new files at this interval, such as '1 minute'"},
 }

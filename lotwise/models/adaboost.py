@@ -60,6 +60,7 @@ class AdaBoost(Learner):
     iterations: int = 50
     rate: float = 0.001
     tree_depth: int | None = None
+    bins: int = TreeSettings.bins
 
     def fit_each(self, data: TrainingSet, selections: Sequence[Selection]) -> list[WeightedMedian]:
         return [self._fit(data, selection) for selection in selections]
@@ -67,7 +68,7 @@ class AdaBoost(Learner):
     def _fit(self, data: TrainingSet, selection: Selection) -> WeightedMedian:
         if not selection.size:
             return WeightedMedian(LeastSquares().fit_each(data, [selection]), [1.0])
-        grid = data.grid if self.tree_depth else None
+        grid = data.grid(self.bins) if self.tree_depth else None
 
         def start(block: Block) -> list[_Weighted]:
             block, rows = grid.snap(block) if grid else block, selection.learns_from(block.ranks)
@@ -96,8 +97,8 @@ class AdaBoost(Learner):
             return Rows(rows.features, rows.target, np.ceil(rows.weight * _WEIGHT_STEPS))
 
         # Weights don't tell how many rows a node holds, so no node may be handed to a single task.
-        tree = grow_trees(blocks, whole_weights, {0: TreeSettings(max_depth=self.tree_depth)}, branch_rows=0)[0]
-        return TreeSum(data.grid, [tree]), partial(tree_values, tree)
+        tree = grow_trees(blocks, whole_weights, {0: TreeSettings(self.tree_depth, bins=self.bins)}, branch_rows=0)[0]
+        return TreeSum(data.grid(self.bins), [tree]), partial(tree_values, tree)
 
 
 def _measure(blocks: RDD[_Weighted], predict: Callable) -> tuple[float, float, float]:

@@ -1,7 +1,7 @@
 """Gradient-boosted trees under squared or Huber loss.
 
-Any number of fits advance together, sharing every pass over the data. Cross-validation, learning curves and
-parameter search therefore take as many passes as a single fit does.
+A batch of fits advances together, sharing every pass over the data. Cross-validation and learning curves
+therefore take as many passes as a single fit does, and a parameter search that many per batch.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from lotwise.models.histograms import Histogram, decide_on_histograms
 from lotwise.models.training_set import Block, Evolving, Grid, TrainingSet, lottery
 from lotwise.models.trees import NODE, Rows, TreeSettings, tree_values
 from lotwise.operators.splits import SEED, Selection
+from lotwise.session import concurrently
+
+# A fit costs nine bytes per row, and its trees travel to every task. So a batch is bounded in fits and nodes.
+_BATCH_FITS, _BATCH_NODES, _BATCHES_AT_ONCE = 256, 1 << 19, 2
 
 
 @dataclass(frozen=True)
@@ -91,8 +95,9 @@ class Boosted(NamedTuple):
 def boost(
     data: TrainingSet, fits: Sequence[Fit], iterations: int, keep: Sequence[int] = (), measure: Collection[int] = ()
 ) -> Boosted:
-    """Run all fits, ``keep`` the trees of some, and ``measure`` all after the given numbers of iterations."""
-    grid, kept, errors = data.grid, {model: [] for model in keep}, {}
+    """Run fits of equal ``bins``, ``keep`` the trees of some, and ``measure`` all after some iterations."""
+    (bins,) = {fit.settings.tree.bins for fit in fits}
+    grid, kept, errors = data.grid(bins), {model: [] for model in keep}, {}
 
     def start(block: Block) -> _State:
         block = grid.snap(block)
@@ -110,6 +115,16 @@ def boost(
     return Boosted([TreeSum(grid, trees) for trees in kept.values()], errors)
 
 
+def staged_errors(data: TrainingSet, fits: Sequence[Fit], stops: Collection[int]) -> dict[int, list[Errors]]:
+    """The errors of any number of fits after each number of iterations in ``stops``, in batches of bounded size."""
+    leaves = max(min(2**fit.settings.tree.max_depth, data.count) for fit in fits)
+    size = max(1, min(_BATCH_FITS, _BATCH_NODES // (2 * leaves)))
+    batches = (fits[at : at + size] for at in range(0, len(fits), size))
+    runs = (partial(boost, data, batch, max(stops), measure=stops) for batch in batches)
+    done = concurrently(data.rows.sparkSession, *runs, at_most=_BATCHES_AT_ONCE)
+    return {stop: [errors for batch in done for errors in batch.errors[stop]] for stop in stops}
+
+
 def _errors(states: RDD[_State], fits: Sequence[Fit], step: float) -> list[Errors]:
     def squares(state: _State) -> np.ndarray:
         sums, ranks = np.zeros((len(fits), 2, 2)), state.block.ranks

@@ -60,7 +60,7 @@ def load_model(spark: SparkSession, location: str) -> Model:
                 return WeightedMedian([build(**member) for member in saved["members"]], saved["votes"])
             case "forest":
                 pieces = spark.read.parquet(f"{location}/pieces")
-                return Forest(Grid(**saved["grid"]), saved["trees"], saved["batch_size"], pieces)
+                return Forest(Grid(**saved["grid"]), saved["trees"], pieces)
         raise ValueError(f"unknown kind of model at {location}: {kind}")
 
     return build(**read_json(spark, f"{location}/model.json"))

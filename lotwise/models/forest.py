@@ -1,26 +1,28 @@
 """Random forests of fully grown trees.
 
-Such trees have about as many nodes as there are rows, so the forest is never gathered anywhere: it is a
-table of crowns and branches, and scoring routes rows through the crowns to the tasks that hold the branches.
+Such trees have about as many nodes as there are rows, so the forest is a table of crowns and branches. Trees
+that are measured to fit a broadcast come to the rows, a batch at a time, and nothing is shuffled. For larger
+trees, rows are routed through the crowns to the tasks that hold the branches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.models.base import Learner, Model
 from lotwise.models.growth import BRANCH_ROWS, grow_branches, grow_crowns, rows_by_leaf
 from lotwise.models.training_set import Block, Evolving, Grid, TrainingSet, feature_matrix, lottery
-from lotwise.models.trees import HANDED_OFF, NODE, Rows, TreeSettings, finished, tree_values
+from lotwise.models.trees import HANDED_OFF, NODE, Rows, TreeSettings, finished, graft, tree_values
+from lotwise.operators.joins import broadcast_limit
 from lotwise.operators.splits import SEED, Selection
 from lotwise.session import ship_package
 from lotwise.storage import checkpoint, write_table
@@ -35,6 +37,9 @@ _PARCEL = pa.schema({"tree": pa.int32(), "node": pa.int32(), **dict.fromkeys(("n
 # Crowns have a few nodes per branch. Trees are worked on in batches of about this many branches in all.
 _BRANCHES_PER_BATCH = 250_000
 
+# A branch that more rows reach while scoring is copied to several tasks.
+_ROWS_PER_LANE = 1_000_000
+
 # How often a row is in a bootstrap sample follows a Poisson distribution with mean 1.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
@@ -43,7 +48,6 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(times) for times in rang
 class Forest(Model):
     grid: Grid
     trees: int
-    batch_size: int
     pieces: DataFrame
 
     @property
@@ -52,22 +56,45 @@ class Forest(Model):
 
     def predict(self, rows: DataFrame, column: str, id_column: str = "listing_id") -> DataFrame:
         ship_package(rows.sparkSession)
-        inputs = rows.select(F.col(id_column).cast("bigint"), *self.features)
-        votes = reduce(DataFrame.union, (self._votes(inputs, batch) for batch in _batches(self.trees, self.batch_size)))
-        means = votes.groupBy(F.col("id").alias(id_column)).agg(self.grid.from_steps(F.avg("vote")).alias(column))
-        return rows.join(means, id_column).select(*rows.columns, column)
+        size = F.length("nodes")
+        sizes = sorted(self.pieces.groupBy("tree").agg(F.sum(size), F.sum(F.when(_is_crown(), size))).collect())
+        limit, summed = broadcast_limit(rows.sparkSession), rows.withColumn(column, F.lit(0.0))
+        for at, batch in enumerate(_packed({tree: whole for tree, whole, _ in sizes if whole <= limit}, limit)):
+            # The checkpoint ends a stage, so that no task needs two batches at once.
+            summed = self._add_votes(checkpoint(summed) if at else summed, column, batch)
+        if routed := _packed({tree: crown for tree, whole, crown in sizes if whole > limit}, limit):
+            inputs = checkpoint(rows.select(F.col(id_column).cast("bigint"), *self.features))
+            votes = reduce(DataFrame.union, (self._routed_votes(inputs, batch) for batch in routed))
+            totals = votes.groupBy(F.col("id").alias(id_column)).agg(F.sum("vote").alias("_routed"))
+            summed = summed.join(totals, id_column).withColumn(column, F.col(column) + F.col("_routed"))
+        return summed.select(*rows.columns, self.grid.from_steps(F.col(column) / self.trees).alias(column))
 
     def describe(self) -> dict:
-        return {"kind": "forest", "grid": asdict(self.grid), "trees": self.trees, "batch_size": self.batch_size}
+        return {"kind": "forest", "grid": asdict(self.grid), "trees": self.trees}
 
     def save(self, spark: SparkSession, location: str) -> None:
         write_table(self.pieces, f"{location}/pieces")
         super().save(spark, location)
 
-    def _votes(self, inputs: DataFrame, batch: range) -> DataFrame:
-        """Each row's ``id`` and ``vote`` from each tree of the batch."""
-        grid, pieces = self.grid, self.pieces.where(F.col("tree").between(batch[0], batch[-1]))
-        crowns = {row.tree: np.frombuffer(row.nodes, NODE) for row in pieces.where(F.col("node") == _CROWN).collect()}
+    def _add_votes(self, rows: DataFrame, column: str, batch: list[int]) -> DataFrame:
+        """Add the votes of a batch of whole trees to each row's running sum."""
+        grid, whole = self.grid, {}
+        for tree, node, nodes in sorted(self.pieces.where(F.col("tree").isin(batch)).collect()):
+            piece = np.frombuffer(nodes, NODE)
+            whole[tree] = piece if node == _CROWN else graft(whole[tree], node, piece)
+        trees = rows.sparkSession.sparkContext.broadcast(list(whole.values()))
+
+        @F.arrow_udf("double")
+        def votes(*columns: pa.Array) -> pa.Array:
+            bins = grid.to_bins(feature_matrix(*columns))
+            return pa.array(sum(np.rint(tree_values(tree, bins)) for tree in trees.value))
+
+        return rows.withColumn(column, F.col(column) + votes(*self.features))
+
+    def _routed_votes(self, inputs: DataFrame, batch: list[int]) -> DataFrame:
+        """Each row's ``id`` and ``vote`` from each tree of a batch whose crowns fit a broadcast."""
+        grid, pieces = self.grid, self.pieces.where(F.col("tree").isin(batch))
+        crowns = {row.tree: np.frombuffer(row.nodes, NODE) for row in pieces.where(_is_crown()).collect()}
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in filter(len, batches):
@@ -76,9 +103,16 @@ class Forest(Model):
                     yield pa.RecordBatch.from_pylist(list(_parcels(tree, crown, ids, bins)), _PARCEL)
 
         parcels = inputs.mapInArrow(route, f"{_PIECE}, ids binary, bins binary")
-        together = parcels.unionByName(pieces.where(F.col("node") != _CROWN), allowMissingColumns=True)
-        ordered = together.repartition("tree", "node").sortWithinPartitions("tree", "node", F.col("nodes").isNull())
-        return ordered.mapInArrow(_vote, "id bigint, vote double")
+        reached = parcels.where("nodes IS NULL").groupBy("tree", "node")
+        needed = F.ceil(F.sum(F.length("ids") / 8) / _ROWS_PER_LANE).alias("lanes")
+        # There is at most one row here for each node of the crowns.
+        lanes = F.broadcast(checkpoint(reached.agg(needed)))
+        lane = F.pmod(F.xxhash64("ids"), F.coalesce("lanes", F.lit(1)))
+        branches = pieces.join(lanes, ["tree", "node"]).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+        together = parcels.join(lanes, ["tree", "node"], "left").withColumn("lane", lane)
+        together, key = together.unionByName(branches, allowMissingColumns=True), ("tree", "node", "lane")
+        ordered = together.repartition(*key).sortWithinPartitions(*key, F.col("nodes").isNull())
+        return ordered.mapInArrow(partial(_vote, grid.bin_type), "id bigint, vote double")
 
 
 @dataclass(frozen=True)
@@ -91,16 +125,17 @@ class RandomForest(Learner):
     branch_rows: int = BRANCH_ROWS
 
     def fit_each(self, data: TrainingSet, selections: Sequence[Selection]) -> list[Forest]:
-        spark = data.rows.sparkSession
-        batch_size = max(1, _BRANCHES_PER_BATCH // (data.count // self.branch_rows + 1))
+        spark, grid = data.rows.sparkSession, data.grid(self.tree.bins)
+        # On the largest tables branches grow instead of crowns, so that one tree always fits a batch.
+        learner = replace(self, branch_rows=max(self.branch_rows, data.count // _BRANCHES_PER_BATCH + 1))
+        size = _BRANCHES_PER_BATCH // (data.count // learner.branch_rows + 1)
+        batches = [range(self.trees)[start : start + size] for start in range(0, self.trees, size)]
         forests = []
-        with Evolving(data.blocks().map(data.grid.snap)) as cached:
+        with Evolving(data.blocks().map(grid.snap)) as cached:
             for selection in selections:
-                grown = (
-                    checkpoint(spark.createDataFrame(self._grow(cached.blocks, selection, batch), _PIECE))
-                    for batch in _batches(self.trees, batch_size)
-                )
-                forests.append(Forest(data.grid, self.trees, batch_size, reduce(DataFrame.union, grown)))
+                pieces = (learner._grow(cached.blocks, selection, batch) for batch in batches)
+                grown = (spark.createDataFrame(each, _PIECE) for each in pieces)
+                forests.append(Forest(grid, self.trees, reduce(DataFrame.union, map(checkpoint, grown))))
         return forests
 
     def _grow(self, blocks: RDD[Block], selection: Selection, batch: range) -> RDD[tuple[int, int, bytes]]:
@@ -118,8 +153,20 @@ class RandomForest(Learner):
         return grow_branches(blocks, sample, settings, crowns).map(packed).union(tops.map(packed))
 
 
-def _batches(trees: int, size: int) -> list[range]:
-    return [range(start, min(start + size, trees)) for start in range(0, trees, size)]
+def _is_crown() -> Column:
+    return F.col("node") == _CROWN
+
+
+def _packed(sizes: Mapping[int, int], limit: int) -> list[list[int]]:
+    """Batches of trees whose sizes add up to at most ``limit``, but of one tree at least."""
+    batches, room = [], 0
+    for tree, size in sizes.items():
+        if size > room:
+            batches.append([])
+            room = limit
+        batches[-1].append(tree)
+        room -= size
+    return batches
 
 
 def _parcels(tree: int, crown: np.ndarray, ids: np.ndarray, bins: np.ndarray) -> Iterator[dict]:
@@ -135,7 +182,7 @@ def _parcels(tree: int, crown: np.ndarray, ids: np.ndarray, bins: np.ndarray) ->
         yield parcel
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote(bin_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream through branches, each followed by its parcels, holding one branch at a time."""
     for batch in batches:
         for nodes, ids, bins in zip(*(batch[name].to_pylist() for name in ("nodes", "ids", "bins"))):
@@ -143,5 +190,5 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 branch = np.frombuffer(nodes, NODE)
             if ids:
                 rows = np.frombuffer(ids, np.int64)
-                votes = tree_values(branch, np.frombuffer(bins, np.uint8).reshape(len(rows), -1))
+                votes = tree_values(branch, np.frombuffer(bins, bin_type).reshape(len(rows), -1))
                 yield pa.record_batch({"id": rows, "vote": np.rint(votes)})

@@ -19,6 +19,8 @@ from lotwise.models.trees import CLOSED, HANDED_OFF, OPEN, Rows, TreeSettings
 
 BRANCH_ROWS = 100_000
 _BRANCH_ROWS_PER_TASK = 500_000
+# Growing crowns are held by one process and sent to every task.
+_MOST_CROWN_BYTES = 256 << 20
 
 # Gives the rows of a block that one model's tree learns from.
 Sampler = Callable[[Any, int], Rows]
@@ -47,6 +49,8 @@ def grow_crowns(blocks: RDD, sample: Sampler, settings: Settings, branch_rows: i
     """
     crowns = {model: trees.seedling() for model in settings}
     while growing := {model: crown for model, crown in crowns.items() if (crown["state"] == OPEN).any()}:
+        if sum(crown.nbytes for crown in crowns.values()) > _MOST_CROWN_BYTES:
+            raise ValueError("the trees are too large to grow together; limit their depth or raise branch_rows")
         splits = _find_splits(blocks, sample, settings, growing)
         for model, crown in growing.items():
             crowns[model] = trees.apply_splits(crown, splits.get(model, np.zeros(0, trees.SPLIT)), settings[model])

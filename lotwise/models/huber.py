@@ -8,7 +8,7 @@ from lotwise.models.histograms import Histogram, running_sums, runs
 
 # Cells widen with the size of the residual, each spanning 1/128 of it, and stand in by their exact mean.
 _RESOLUTION = 128
-_CELLS = 1 << 13
+_CELLS = 1 << 14
 
 LEAF_VALUE = np.dtype([("node", "i8"), ("value", "f8")])
 

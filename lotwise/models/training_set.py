@@ -11,28 +11,27 @@ import pickle
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from statistics import median_low
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lotwise.operators.quantiles import running_counts, value_counts
 from lotwise.operators.splits import Holdout, Selection
 from lotwise.session import ship_package
 from lotwise.storage import shared_folder
 
-BINS = 256
-
-# A block has 2K to 1M rows, and 8K to 16M residuals: one for each row and each model trained on it.
+# A block has 2K to 1M rows, and 8K to 8M residuals: one for each row and each model trained on it.
 _MIN_BLOCK_ROWS = 1 << 11
 _MAX_BLOCK_ROWS = 1 << 20
 _MIN_BLOCK_RESIDUALS = 1 << 13
-_MAX_BLOCK_RESIDUALS = 1 << 24
+_MAX_BLOCK_RESIDUALS = 1 << 23
 
-_TARGET_BITS = 20
+# The bulk of the targets spans 2^20 steps. All of them span at most 2^80, which is more than a double resolves.
+_BULK_BITS, _RANGE_BITS = 20, 80
 _STEPS_PER_CHECKPOINT = 10
 
 
@@ -45,9 +44,10 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Grid:
-    """How tree learners see numbers: features in up to 256 bins, the target in about a million steps.
+    """How tree learners see numbers: features in bins, the target in steps of about a millionth of its spread.
 
     Whole numbers add up exactly, so trees don't depend on partitioning or on the order in which tasks finish.
+    The spread ignores extreme targets, which therefore cost the others no precision.
     """
 
     features: Sequence[str]
@@ -56,23 +56,33 @@ class Grid:
     step: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], target: str) -> Grid:
+    def fit(cls, rows: DataFrame, features: Sequence[str], target: str, bins: int) -> Grid:
         """Give every value a bin if there are few enough, else centre the bins on exact quantiles."""
-        numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in features))
+        columns = [*features, target]
+        numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
         counts = value_counts(numbers.unpivot([], None, "feature", "cell"), "cell", ["feature"])
-        ends_a_share = f"div(up_to * {BINS}, all_rows) > div((up_to - rows) * {BINS}, all_rows)"
-        picks = running_counts(counts, ["feature"]).where(f"all_values <= {BINS} OR {ends_a_share}")
+        ends_a_share = f"div(up_to * {bins}, all_rows) > div((up_to - rows) * {bins}, all_rows)"
+        is_lowest_target = f"feature = '{target}' AND up_to = rows"
+        ranked = running_counts(counts, ["feature"])
+        picks = ranked.where(f"all_values <= {bins} OR {ends_a_share} OR {is_lowest_target}")
         picked = picks.select("feature", "value").collect()
-        centres = [np.sort([value for feature, value in picked if feature == name]) for name in features]
+        *centres, targets = (np.sort([value for feature, value in picked if feature == name]) for name in columns)
         edges = [(values[:-1] / 2 + values[1:] / 2).tolist() for values in centres]
-        low, high = rows.agg(F.min(target), F.max(target)).first()
-        return cls(list(features), edges, low or 0.0, (high - low) / 2**_TARGET_BITS if high != low else 1.0)
+        if len(targets) < 2:
+            return cls(list(features), edges, float(targets.sum()), 1.0)
+        gaps = np.diff(targets).tolist()
+        step = max(median_low(gaps) * len(gaps) / 2**_BULK_BITS, sum(gaps) / 2**_RANGE_BITS)
+        return cls(list(features), edges, median_low(targets.tolist()), step)
+
+    @property
+    def bin_type(self) -> np.dtype:
+        return np.min_scalar_type(max(map(len, self.edges)))
 
     def to_bins(self, matrix: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.searchsorted(*each) for each in zip(self.edges, matrix.T)]).astype(np.uint8)
+        return np.column_stack([np.searchsorted(*each) for each in zip(self.edges, matrix.T)]).astype(self.bin_type)
 
     def to_steps(self, target: np.ndarray) -> np.ndarray:
-        return np.rint((target - self.origin) / self.step).astype(np.float32)
+        return np.rint((target - self.origin) / self.step)
 
     def from_steps(self, steps):
         return self.origin + steps * self.step
@@ -90,14 +100,14 @@ class TrainingSet:
         self.everything = Selection(holdout.train_count)
         self.features = list(features)
         self.target = target
-        self._grid: Grid | None = None
+        self._grids: dict[int, Grid] = {}
         self._fitting = threading.Lock()
 
-    @property
-    def grid(self) -> Grid:
+    def grid(self, bins: int) -> Grid:
         with self._fitting:
-            self._grid = self._grid or Grid.fit(self.rows, self.features, self.target)
-        return self._grid
+            if bins not in self._grids:
+                self._grids[bins] = Grid.fit(self.rows, self.features, self.target, bins)
+        return self._grids[bins]
 
     def blocks(self, models: int = 1) -> RDD[Block]:
         """One block per partition, dealt by a hash of the id, and sized for training ``models`` at once."""

@@ -9,13 +9,13 @@ from typing import NamedTuple
 import numpy as np
 
 from lotwise.models.histograms import Histogram, running_sums, runs
-from lotwise.models.training_set import BINS, lottery
+from lotwise.models.training_set import lottery
 
 # A node is final, is to be split in the next pass, or is small enough to be finished by one task.
 CLOSED, OPEN, HANDED_OFF = range(3)
 
 # Rows go to node ``left`` if their bin of ``feature`` is at most ``cut``, else to the next; leaves have left 0.
-NODE = np.dtype([("value", "f8"), ("left", "i4"), ("feature", "u2"), ("cut", "u1"), ("state", "u1")])
+NODE = np.dtype([("value", "f8"), ("left", "i4"), ("feature", "u2"), ("cut", "u4"), ("state", "u1")])
 # ``path`` is 1 at the root and 2p and 2p + 1 below p, whichever task grows the node.
 GROWING_NODE = np.dtype([*NODE.descr, ("path", "i8"), ("weight", "f8"), ("gain", "f8")])
 SPLIT = np.dtype(
@@ -25,7 +25,11 @@ SPLIT = np.dtype(
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Limits on a tree. With a ``huber_threshold`` it is fitted under Huber loss instead of squared loss."""
+    """Limits on a tree. With a ``huber_threshold`` it is fitted under Huber loss instead of squared loss.
+
+    A feature of up to ``bins`` values can be split between any two of them, one of more values at that many
+    quantiles. Histograms, and the list of edges in the model, grow with this setting.
+    """
 
     max_depth: int = 30
     min_leaf: int = 1
@@ -34,6 +38,7 @@ class TreeSettings:
     max_leaves: int | None = None
     huber_threshold: float | None = None
     seed: int = 0
+    bins: int = 256
 
 
 class Rows(NamedTuple):
@@ -79,19 +84,19 @@ def split_histogram(tree: np.ndarray, rows: Rows, at: np.ndarray, settings: Tree
     active = is_open[at].nonzero()[0]
     if len(active) < len(at):
         rows, at = rows.take(active), at[active]
-    limit, features = settings.huber_threshold, rows.bins.shape[1]
+    limit, features, bins = settings.huber_threshold, rows.bins.shape[1], settings.bins
     weight = rows.weight.astype(float)
     total = weight * (rows.target if limit is None else rows.target.clip(-limit, limit))
-    keys = rows.bins + np.arange(features) * BINS
-    keys += ((is_open.cumsum() - 1) * (features * BINS))[at, None]
-    return Histogram.tally(features * BINS, keys.ravel(), weight.repeat(features), total.repeat(features))
+    keys = rows.bins + np.arange(features) * bins
+    keys += ((is_open.cumsum() - 1) * (features * bins))[at, None]
+    return Histogram.tally(features * bins, keys.ravel(), weight.repeat(features), total.repeat(features))
 
 
 def best_splits(tree: np.ndarray, histogram: Histogram, settings: TreeSettings) -> np.ndarray:
     """For each node of the histogram, the allowed split that lowers squared error most; gain 0 if none does."""
     width, keys, weights, totals = histogram
-    features = width // BINS
-    starts, lengths = runs(keys // BINS)
+    features, bins = width // settings.bins, settings.bins
+    starts, lengths = runs(keys // bins)
     left_weight, weight = running_sums(weights, starts, lengths)
     left_total, total = running_sums(totals, starts, lengths)
     right_weight, right_total = weight - left_weight, total - left_total
@@ -109,8 +114,8 @@ def best_splits(tree: np.ndarray, histogram: Histogram, settings: TreeSettings)
     winners = (gain == highest).nonzero()[0]
     best = winners[winners.searchsorted(node_starts)]
     splits = np.zeros(len(nodes), SPLIT)
-    splits["node"], splits["feature"], splits["gain"] = nodes, keys[best] % width // BINS, gain[best]
-    splits["cut"] = (keys[best] + keys.take(best + 1, mode="clip")) // 2 % BINS
+    splits["node"], splits["feature"], splits["gain"] = nodes, keys[best] % width // bins, gain[best]
+    splits["cut"] = (keys[best] + keys.take(best + 1, mode="clip")) // 2 % bins
     splits["weights"].T[:] = left_weight[best], right_weight[best]
     splits["totals"].T[:] = left_total[best], right_total[best]
     return splits

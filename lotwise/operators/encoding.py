@@ -23,7 +23,7 @@ SMOOTHING = 10
 
 @dataclass(frozen=True)
 class _Encoder:
-    """A table with one row per ``feature`` and ``feature_value``."""
+    """A table with one row per ``feature`` and ``feature_value``, and its number of ``listings``."""
 
     table: DataFrame
 
@@ -33,10 +33,10 @@ class _Encoder:
 
     def _replace(self, rows: DataFrame, feature: str, number: str, default: Column) -> DataFrame:
         numbers = self.table.where(F.col("feature") == feature).select(
-            F.col("feature_value").alias(feature), F.col(number).alias("_number")
+            F.col("feature_value").alias(feature), F.col(number).alias("_number"), "listings"
         )
         # If the whole table is too large, one feature's part of it may still be small.
-        found = lookup(rows, numbers, feature, small=self._small or None)
+        found = lookup(rows, numbers, feature, small=self._small or None, counts="listings")
         return found.withColumn(feature, F.coalesce("_number", default)).select(*rows.columns)
 
 
@@ -46,12 +46,13 @@ class CodeBook(_Encoder):
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> CodeBook:
-        values = rows.unpivot([], list(features), "feature", "feature_value").distinct()
+        cells = rows.unpivot([], list(features), "feature", "feature_value")
+        values = cells.groupBy("feature", "feature_value").agg(F.count("*").alias("listings"))
         numbered = number_rows(values.dropna(), "position", ["feature", "feature_value"]).rows
         books = numbered.groupBy("feature").agg(F.min("position").alias("start"), F.count("*").alias("book_size"))
         return cls(
             numbered.join(F.broadcast(books), "feature").selectExpr(
-                "feature", "feature_value", "int(position - start) AS code", "int(book_size) AS book_size"
+                "feature", "feature_value", "int(position - start) AS code", "int(book_size) AS book_size", "listings"
             )
         )
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.operators.clustering import Centres, fit_kmeans
-from lotwise.operators.encoding import CodeBook, TargetEncoder
+from lotwise.operators.encoding import UNSEEN_CODE, CodeBook, TargetEncoder
 from lotwise.operators.splits import Holdout
 from lotwise.operators.targets import NUMERIC_FEATURES
 from lotwise.operators.tfidf import Vocabulary, titles_of
 from lotwise.session import concurrently
-from lotwise.storage import checkpoint
+from lotwise.storage import exists
 
 TITLE_CLUSTERS = 50
 
@@ -63,11 +64,46 @@ def encode_holdout(holdout: Holdout) -> Holdout:
     return replace(holdout, rows=book.transform(encoder.transform(holdout.rows, TARGET_ENCODED), ["category"]))
 
 
-def featurize_holdout(holdout: Holdout, stop_words: DataFrame) -> Holdout:
-    """``encode_holdout`` and the title's cluster, computed once for the many passes of training."""
-    encoded, (titles, _) = concurrently(
-        holdout.rows.sparkSession,
-        lambda: encode_holdout(holdout),
-        lambda: TitleClusters.fit(titles_of(holdout.train, "listing_id"), stop_words),
-    )
-    return replace(holdout, rows=checkpoint(titles.transform(encoded.rows, "listing_id")))
+@dataclass(frozen=True)
+class ListingFeatures:
+    """Everything that turns a listing or an offer into a model's numbers. The category's code book is optional."""
+
+    titles: TitleClusters
+    encoder: TargetEncoder
+    book: CodeBook | None
+
+    @classmethod
+    def fit(cls, listings: DataFrame, stop_words: DataFrame) -> ListingFeatures:
+        """Learn from listings with a ``price_log``, and code their ``category`` if they have one."""
+        (titles, _), encoder, book = concurrently(
+            listings.sparkSession,
+            lambda: TitleClusters.fit(titles_of(listings, "listing_id"), stop_words),
+            lambda: TargetEncoder.fit(listings, TARGET_ENCODED, "price_log"),
+            lambda: CodeBook.fit(listings, ["category"]) if "category" in listings.columns else None,
+        )
+        return cls(titles, encoder, book)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> ListingFeatures:
+        parts = concurrently(
+            spark,
+            lambda: TitleClusters.load(spark, f"{location}/titles"),
+            lambda: TargetEncoder.load(spark, f"{location}/encoders"),
+            lambda: CodeBook.load(spark, f"{location}/codes") if exists(spark, f"{location}/codes") else None,
+        )
+        return cls(*parts)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        concurrently(
+            spark,
+            lambda: self.titles.save(f"{location}/titles"),
+            lambda: self.encoder.save(f"{location}/encoders"),
+            lambda: self.book and self.book.save(f"{location}/codes"),
+        )
+
+    def transform(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Make the features of rows with a unique id numeric. Without a category, they get the unseen code."""
+        encoded = self.encoder.transform(self.titles.transform(rows, id_column), TARGET_ENCODED)
+        if "category" not in rows.columns:
+            return encoded.withColumn("category", F.lit(UNSEEN_CODE))
+        return self.book.transform(encoded, ["category"]) if self.book else encoded

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lotwise.frames import from_records
 from lotwise.functions.numbers import stable_sum
 from lotwise.functions.text import or_else, tokens, trigrams
-from lotwise.operators.joins import fits_broadcast, lookup
+from lotwise.operators.joins import fits_broadcast, lookup, skew_join
 from lotwise.storage import checkpoint, write_table
 
 # Products are added as whole multiples of 2^-40, which is exact: equal titles get bit-equal results.
@@ -51,7 +51,8 @@ class Vocabulary:
     def transform(self, titles: DataFrame) -> DataFrame:
         """The unit-length vectors of titles, with each term's ``occurrences``. Unknown words are ignored."""
         words = titles.select("id", F.explode_outer(tokens(F.col("name"))).alias("term"))
-        weighed = lookup(words, self.table.select("term", "idf"), "term", small=self._small).repartition("id")
+        known = self.table.select("term", "idf", "doc_count")
+        weighed = lookup(words, known, "term", small=self._small, counts="doc_count").repartition("id")
         known_term = F.when(F.col("idf").isNotNull(), F.col("term")).alias("term")
         counted = weighed.groupBy("id", known_term, "idf").agg(F.count("*").cast("int").alias("occurrences"))
         product = F.col("occurrences") * F.col("idf")
@@ -75,9 +76,13 @@ def project(vectors: DataFrame, directions: DataFrame, width: int, small: bool |
     ``directions`` has one row per ``term``, whose ``coordinates`` hold that term's entry of each direction.
     """
     dots = (f"coalesce(sum(rint(scaled * coordinates[{at}])), 0) / {_FIXED_POINT}D" for at in range(width))
+    entries = vectors.select("id", "term", "weight")
+    if fits_broadcast(directions) if small is None else small:
+        joined = entries.join(F.broadcast(directions), "term", "left")
+    else:
+        joined = skew_join(entries, directions, ["term"], "left")
     return (
-        lookup(vectors.select("id", "term", "weight"), directions, "term", small=small)
-        .withColumn("scaled", F.col("weight") * _FIXED_POINT)
+        joined.withColumn("scaled", F.col("weight") * _FIXED_POINT)
         .groupBy("id")
         .agg(
             F.signum(F.max("weight")).alias("squared_length"),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.frames import spread
-from lotwise.operators.features import TABULAR_FEATURES, featurize_holdout
+from lotwise.operators.features import TABULAR_FEATURES, ListingFeatures
 from lotwise.operators.splits import Holdout, split_holdout
 from lotwise.operators.targets import usable
 from lotwise.operators.tfidf import Vocabulary, titles_of
 from lotwise.sources.tables import read_table
+from lotwise.storage import checkpoint
 
 
 def usable_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -21,10 +24,15 @@ def split_listings(spark: SparkSession, source: str, *columns: str) -> Holdout:
     return split_holdout(usable_listings(spark, source).select("listing_id", *columns))
 
 
-def model_features(spark: SparkSession, source: str) -> Holdout:
-    """The split lot with price, log price and all ten features."""
+def fit_model_features(spark: SparkSession, source: str) -> tuple[ListingFeatures, Holdout]:
+    """Encoders fitted on the training rows, and the split lot with price, log price and all ten features."""
     holdout = split_listings(spark, source, "name", "price", "price_log", *TABULAR_FEATURES)
-    return featurize_holdout(holdout, read_table(spark, source, "stop_words"))
+    features = ListingFeatures.fit(holdout.train, read_table(spark, source, "stop_words"))
+    return features, replace(holdout, rows=checkpoint(features.transform(holdout.rows, "listing_id")))
+
+
+def model_features(spark: SparkSession, source: str) -> Holdout:
+    return fit_model_features(spark, source)[1]
 
 
 def listing_titles(spark: SparkSession, source: str) -> DataFrame:

@@ -52,8 +52,8 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(str(archive))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_most or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from lotwise.plans import cleaning, features, item_fields, prices, profiling, targets, titles
+from lotwise.plans import cleaning, crawl, features, item_fields, prices, profiling, targets, titles
 
 
 @pytest.fixture
@@ -18,6 +18,24 @@ def plan_of(spark, tiny, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, tiny, capsys, monkeypatch):
+    """The plans of everything that a job checkpoints, and of its result."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explained_checkpoint(rows):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    def explain(job) -> str:
+        job(spark, tiny).explain("formatted")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(frame_type, "checkpoint", explained_checkpoint)
+    return explain
+
+
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -33,8 +51,8 @@ def test_row_by_row_jobs_read_only_their_columns_without_shuffle_or_python(plan_
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_pages_are_read_once_and_failed_fetches_are_left_in_the_files(plan_of):
-    plan = plan_of(item_fields.length_cap_report)
+def test_pages_are_read_once_and_failed_fetches_are_left_in_the_files(all_plans_of):
+    plan = all_plans_of(item_fields.length_cap_report)
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) == 1
     assert "PushedFilters: [IsNotNull(html)]" in plan
 
@@ -51,3 +69,17 @@ def test_pages_are_read_once_and_failed_fetches_are_left_in_the_files(plan_of):
 )
 def test_nothing_is_paired_with_everything_or_sent_to_one_task(plan_of, job):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(job))
+
+
+def test_large_encoder_tables_cost_one_scan_of_the_rows_and_one_shuffled_join_each(plan_of, as_on_a_cluster):
+    plan = plan_of(features.holdout_features)
+    assert len(re.findall(r"Scan ExistingRDD.*\nOutput.*listing_id", plan)) == 1
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan)) == 4
+
+
+def test_a_large_vocabulary_costs_one_pass_over_the_titles(plan_of, as_on_a_cluster):
+    assert plan_of(titles.name_tfidf).count("ReadSchema: struct<listing_id:bigint,name:string>") == 1
+
+
+def test_ingest_scans_the_pages_at_most_twice(all_plans_of, as_on_a_cluster):
+    assert len(re.findall("ReadSchema: .*html", all_plans_of(crawl.ingest_listings))) == 2

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.models import training_set
 from lotwise.models.adaboost import AdaBoost
@@ -158,12 +159,44 @@ def test_a_grown_out_tree_gives_the_mean_of_equal_rows_even_if_a_third_are_copie
     assert predictions(model, skewed.rows) == pytest.approx(rows.groupby(FEATURES).y.transform("mean"), abs=1e-4)
 
 
-def test_a_forest_beats_one_tree_on_new_rows_and_scores_alike_in_batches(spark, data):
+def test_a_forest_beats_one_tree_on_new_rows(spark, data):
     fresh = make_rows(600, seed=1)
     frame, forest = spark.createDataFrame(fresh), RandomForest(trees=20).fit(data)
     by_forest, by_tree = predictions(forest, frame), predictions(RandomForest(1, False).fit(data), frame)
     assert rmse(fresh.y, by_forest) < 0.95 * rmse(fresh.y, by_tree)
-    assert np.array_equal(predictions(replace(forest, batch_size=8), frame), by_forest)
+
+
+def test_a_forest_scores_alike_in_place_in_batches_and_by_routing_rows(data, configure, monkeypatch):
+    model = RandomForest(trees=6, branch_rows=100).fit(data)
+    assert "Exchange" not in model.predict(data.rows, "p")._jdf.queryExecution().executedPlan().toString()
+    expected = predictions(model, data.rows)
+    sizes = sorted(size for _, size in model.pieces.groupBy("tree").agg(F.sum(F.length("nodes"))).collect())
+    monkeypatch.setattr("lotwise.models.forest._ROWS_PER_LANE", 10)
+    for limit in (2 * sizes[-1], sizes[2], 1000):
+        configure("spark.lotwise.broadcastBytes", limit)
+        assert np.array_equal(predictions(model, data.rows), expected)
+
+
+def test_crowns_that_outgrow_their_bound_are_refused(data, monkeypatch):
+    monkeypatch.setattr("lotwise.models.growth._MOST_CROWN_BYTES", 200)
+    with pytest.raises(ValueError, match="too large"):
+        RandomForest(trees=1, branch_rows=1).fit(data)
+
+
+def test_with_enough_bins_a_tree_tells_all_values_apart(spark):
+    rows = make_rows(3000, seed=3).assign(a=np.arange(3000.0), b=0.0, c=0.0, y=np.arange(3000.0) / 7)
+    many = training(spark, rows)
+    model = RandomForest(trees=1, bootstrap=False, tree=TreeSettings(bins=4096)).fit(many)
+    assert predictions(model, many.rows) == pytest.approx(rows.y, abs=1e-3)
+
+
+def test_one_extreme_price_costs_the_others_no_precision(spark):
+    rows = ROWS.assign(a=ROWS.c, b=0.0, y=20 + 80 * ROWS.c)
+    rows.loc[0, ["a", "y"]] = 2.0, 1e8
+    model = Boosting(TreeSettings(max_depth=2), iterations=8, rate=0.8).fit(training(spark, rows))
+    # Every tree separates the three prices, so each iteration leaves a fifth of every error.
+    expected = rows.y + (rows.y.mean() - rows.y) * 0.2**8
+    assert model.predict_matrix(rows[FEATURES].to_numpy()) == pytest.approx(expected, abs=1e-3)
 
 
 def test_adaboost_reweighs_rows_for_its_trees(data):
@@ -201,7 +234,7 @@ def test_a_saved_model_predicts_the_same_whatever_the_column_order(spark, data,
 
 def test_many_values_share_bins_evenly_and_rare_values_keep_their_own(spark):
     rows = make_rows(5120, seed=2).assign(a=np.exp(np.arange(5120) / 200), c=[1.0] + [2.0] * 5119)
-    bins = training(spark, rows).grid.to_bins(rows[FEATURES].to_numpy())
+    bins = training(spark, rows).grid(256).to_bins(rows[FEATURES].to_numpy())
     assert len(np.unique(bins[:, 0])) == 256 and np.bincount(bins[:, 0]).max() <= 30
     assert list(np.bincount(bins[:, 2])) == [1, 5119]
 
