@@ -69,12 +69,12 @@ def drop_template_lines(
 ) -> DataFrame:
     """``docs`` without the lines whose template occurs in at least ``min_docs`` different texts.
 
-    With ``keep_first``, the document of least ``doc_id`` keeps a template's lines, so that nothing vanishes
-    from the corpus. ``count_as`` names a column to add, or replace, with the number of lines dropped.
+    With ``keep_first``, the text of least ``doc_id`` keeps a template's lines, so that nothing vanishes from
+    the corpus. ``count_as`` names a column to add, or replace, with the number of lines dropped.
 
     Every row is returned with all its columns, whatever their names. Lines end at line feeds. Blank lines
     stay, null and empty texts are unchanged, and texts and lines of any length are read whole. Exact copies and
-    repeated rows are one text, and a line repeated within one text stays. A null ``doc_id`` sorts last.
+    repeated rows are one text and stay equal. A line repeated within one text stays. A null ``doc_id`` sorts last.
     """
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     schema = f"row {ROW_KEY}, number int, size int, leaf bigint, wording bigint"
@@ -86,7 +86,7 @@ def drop_template_lines(
     holders = parsed.groupBy("leaf", "template", "row.content").agg(F.min("row").alias("row"))
     spread = holders.groupBy("leaf", "template").agg(F.count("*").alias("texts"), F.min("row").alias("first"))
     dropped = skew_join(parsed, spread.where(F.col("texts") >= min_docs), ["leaf", "template"])
-    dropped = dropped.where("row != first") if keep_first else dropped
+    dropped = dropped.where("row.content != first.content") if keep_first else dropped
 
     by_document = dropped.groupBy("row").agg(F.collect_set("number").alias("dropped"))
     marked = docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(by_document, "row", "left")

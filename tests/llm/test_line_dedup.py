@@ -34,7 +34,7 @@ def brute_force(texts: dict[int, str]) -> dict[int, str]:
 
     def stays(key: int, line: tuple) -> bool:
         held_by = holders[template(line)] if line else [key]
-        return len({texts[other] for other in held_by}) < 5 or key == min(held_by)
+        return len({texts[other] for other in held_by}) < 5 or texts[key] == texts[min(held_by)]
 
     lines = {key: text.split("\n") for key, text in texts.items()}
     return {key: "\n".join(line for line in lines[key] if stays(key, tokens(line))) for key in texts}
@@ -52,6 +52,8 @@ def test_templates_go_and_other_lines_stay_also_in_crowded_leaves(spark, tree, k
         text = "\n".join([footer[0], *own, *footer[1:]])
         docs.append((key, text))
         expected.append((key, text, 0) if key == 0 and keep_first else (key, "\n".join(own), 3))
+    docs.append((39, docs[0][1]))
+    expected.append((39, *expected[0][1:]))
     untouched = [(40, None), (41, ""), (42, "la la\n" * 9), (43, prose(draw, 100_000)), *[(44, "Same text")] * 3]
     untouched += [(key, "Same text") for key in range(45, 52)]
     wide = with_clashing_columns(frame(spark, docs + untouched))
