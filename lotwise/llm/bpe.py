@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import math
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache, cached_property, lru_cache
 
 import ahocorasick
@@ -27,14 +27,30 @@ NO_TOKEN = -1
 ID_BYTES = array("i").itemsize
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_REMEMBERED_PIECES, _REMEMBERED_PAIRS = 1 << 18, 1 << 18
+_REMEMBERED_PIECES, _REMEMBERED_PAIRS, _LONGEST_REMEMBERED = 200_000, 1 << 18, 48
 
 
 def pre_tokens(text: str) -> list[str]:
-    """The pieces that are encoded separately. Joined, they are the text."""
+    """The pieces that are encoded separately, by the Unicode tables of ``regex``. Joined, they are the text."""
     return _SPLIT.findall(text, concurrent=False)
 
 
+class _Recent(dict):
+    """Remembers results for short, recent pieces in two generations, so that its size in bytes is bounded."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute, self._older = compute, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        result = self._older.pop(piece, None) or self._compute(piece)
+        if len(piece) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED_PIECES:
+                self._older = self.copy()
+                self.clear()
+            self[piece] = result
+        return result
+
+
 class Encoder:
     """Encodes by the ranks of a ``.tiktoken`` file, which has a base64 token and its rank on each line."""
 
@@ -51,19 +67,13 @@ class Encoder:
         self._matcher.make_automaton()
         self._pairs: dict[int, bool] = {}
         self._merges = cache(self._merges)
-        self.packed_ids = lru_cache(_REMEMBERED_PIECES)(self.packed_ids)
+        self._piece_ids = _Recent(self._packed_ids).__getitem__
 
     def encode(self, text: str) -> array:
-        return array("i", b"".join(map(self.packed_ids, pre_tokens(text))))
+        return array("i", b"".join(map(self._piece_ids, pre_tokens(text))))
 
     def count(self, pieces: Iterable[str]) -> int:
-        return sum(map(len, map(self.packed_ids, pieces))) // ID_BYTES
-
-    def packed_ids(self, piece: str) -> bytes:
-        """The ids of one pre-token, as machine integers. One that is a token stays whole, as in tiktoken."""
-        data = piece.encode()
-        ids = [self.ranks[data]] if data in self.ranks else self.read_ids(self.extend([NO_TOKEN], data))
-        return array("i", ids).tobytes()
+        return sum(map(len, map(self._piece_ids, pieces))) // ID_BYTES
 
     @cached_property
     def spellings(self) -> pa.Array:
@@ -101,6 +111,12 @@ class Encoder:
             at -= len(tokens[table[at]])
         return ids[::-1]
 
+    def _packed_ids(self, piece: str) -> bytes:
+        """The ids of one pre-token, as machine integers. One that is a token stays whole, as in tiktoken."""
+        data = piece.encode()
+        ids = [self.ranks[data]] if data in self.ranks else self.read_ids(self.extend([NO_TOKEN], data))
+        return array("i", ids).tobytes()
+
     def _learn_pair(self, left: int, right: int) -> bool:
         if len(self._pairs) >= _REMEMBERED_PAIRS:
             self._pairs.clear()
