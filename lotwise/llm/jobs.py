@@ -13,6 +13,7 @@ from lotwise.llm.multi_index import nearest_neighbours
 from lotwise.llm.quality import QualityClassifier
 from lotwise.llm.substring_dedup import remove_repeats
 from lotwise.llm.tables import read_corpus
+from lotwise.llm.token_counts import count_tokens
 from lotwise.llm.tokenizer import Tokenizer
 from lotwise.llm.url_filter import Rule, judge_urls
 from lotwise.llm.voronoi_join import top_inner_products
@@ -62,6 +63,11 @@ def token_round_trip(spark: SparkSession, source: str, ranks: str | None = None)
     )
 
 
+def token_trees(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
+    """Every document's token count, with the tree that keeps it exact under later edits."""
+    return count_tokens(_documents(spark, source), Tokenizer.load(spark, ranks))
+
+
 def approximate_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest rows by cosine that the multi-index finds for every fiftieth embedding."""
     return nearest_neighbours(read_corpus(spark, source, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0)

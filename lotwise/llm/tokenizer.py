@@ -25,7 +25,7 @@ class Tokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> Tokenizer:
-        """Read a rank file on the driver, by default the 50k vocabulary in the folder ``$TOKENIZER_DIR``."""
+        """Read and broadcast a local rank file, by default the 50k vocabulary in the folder ``$TOKENIZER_DIR``."""
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], _DEFAULT_RANKS), "rb") as file:
             ranks = file.read(_MOST_RANK_BYTES + 1)
         if len(ranks) > _MOST_RANK_BYTES:

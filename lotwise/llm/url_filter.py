@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by rule where one fits, else by which of two character models explains them better.
 
 The URLs that rules decide train two variable-order Markov models, of accepted and of rejected addresses.
-Everything on the executors is a built-in expression; the driver only fits two numbers to a histogram.
+Everything on the executors is a built-in expression; only a small histogram is collected, for calibration.
 """
 
 from __future__ import annotations

@@ -48,7 +48,7 @@ class Vectors:
         return cls(rows.withColumn("vector", converted), width, count, queries)
 
     def sample(self, size: int, queries: bool = False) -> pa.RecordBatch:
-        """At most ``size`` rows, or queries, on the driver. There must be some."""
+        """Collect at most ``size`` rows, or queries. There must be some."""
         rows, total = (self.rows.where("query"), self.queries) if queries else (self.rows, self.count)
         return hash_sample(rows, "id", size, total).toArrow().sort_by("id").combine_chunks().to_batches()[0]
 
