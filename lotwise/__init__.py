@@ -1,3 +1,3 @@
 """Marketplace listings on Spark: from fetched pages to suggested prices."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
