@@ -62,15 +62,20 @@ def finished(tree: np.ndarray) -> np.ndarray:
 
 def descend(tree: np.ndarray, bins: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
     """The leaf that each row ends in."""
-    left, feature, cut = (tree[field].astype(np.intp) for field in ("left", "feature", "cut"))
+    # A leaf leads to itself, so rows that have arrived need to be sorted out only once they are many.
+    is_inner, feature = tree["left"] > 0, tree["feature"].astype(np.intp)
+    left = np.where(is_inner, tree["left"], np.arange(len(tree)))
+    cut = np.where(is_inner, tree["cut"], np.iinfo(bins.dtype).max).astype(bins.dtype)
     at = np.zeros(len(bins), np.intp) if start is None else start
-    moving = (left[at] > 0).nonzero()[0]
-    node, cells = at[moving], bins.ravel()
+    moving, cells = is_inner.take(at).nonzero()[0], bins.ravel()
     while len(moving):
-        at[moving] = node = left[node] + (cells[moving * bins.shape[1] + feature[node]] > cut[node])
-        inner = left[node] > 0
-        if not inner.all():
-            moving, node = moving[inner], node[inner]
+        node, offsets = at.take(moving), moving * bins.shape[1]
+        while True:
+            node = left.take(node) + (cells.take(offsets + feature.take(node)) > cut.take(node))
+            if 2 * np.count_nonzero(going_on := is_inner.take(node)) <= len(node):
+                break
+        at[moving] = node
+        moving = moving.compress(going_on)
     return at
 
 
@@ -87,9 +92,19 @@ def split_histogram(tree: np.ndarray, rows: Rows, at: np.ndarray, settings: Tree
     limit, features, bins = settings.huber_threshold, rows.bins.shape[1], settings.bins
     weight = rows.weight.astype(float)
     total = weight * (rows.target if limit is None else rows.target.clip(-limit, limit))
-    keys = rows.bins + np.arange(features) * bins
-    keys += ((is_open.cumsum() - 1) * (features * bins))[at, None]
-    return Histogram.tally(features * bins, keys.ravel(), weight.repeat(features), total.repeat(features))
+    nodes, node = np.count_nonzero(is_open), (is_open.cumsum() - 1).take(at)
+    if nodes * bins > 2 * len(at):
+        keys = rows.bins + np.arange(features) * bins + (node * (features * bins))[:, None]
+        return Histogram.tally(features * bins, keys.ravel(), weight.repeat(features), total.repeat(features))
+    # Most cells are occupied. Counting one feature at a time keeps them in the processor's cache.
+    sums, first_cells = np.empty((2, nodes, features, bins)), node * bins
+    summed = None if (rows.weight == 1).all() else weight, total
+    for feature, column in enumerate(rows.bins.T):
+        cells = first_cells + column
+        for table, values in zip(sums, summed):
+            table[:, feature] = np.bincount(cells, values, nodes * bins).reshape(nodes, bins)
+    occupied = np.flatnonzero(sums[0] > 0)
+    return Histogram(features * bins, occupied, *(table.take(occupied) for table in sums))
 
 
 def best_splits(tree: np.ndarray, histogram: Histogram, settings: TreeSettings) -> np.ndarray:
