@@ -37,11 +37,11 @@ class Centres:
     squared_lengths: list[float | None]
 
     @classmethod
-    def of(cls, vectors: DataFrame, members: DataFrame, clusters: int) -> Centres:
-        """The mean vector of each ``cluster`` of ``members``."""
+    def of(cls, members: DataFrame, clusters: int) -> Centres:
+        """The mean vector of each ``cluster`` of ``members``, which hold their vectors as ``entries``."""
         sizes = dict(members.groupBy("cluster").count().collect())
         size = constant_array([sizes.get(cluster) for cluster in range(clusters)], "bigint")[F.col("cluster")]
-        cells = vectors.dropna().join(members, "id").groupBy("term", "cluster")
+        cells = members.select("cluster", F.inline("entries")).dropna().groupBy("term", "cluster")
         means = cells.agg((stable_sum(F.col("weight")) / size).alias("mean"))
         sparse = F.map_from_entries(F.collect_list(F.struct("cluster", "mean")))
         dense = F.transform(constant_array(range(clusters), "int"), lambda at: or_else(F.col("means")[at], 0.0))
@@ -58,7 +58,7 @@ class Centres:
         write_json(self.table.sparkSession, f"{location}/squared_lengths.json", self.squared_lengths)
         return replace(self, table=write_table(self.table, f"{location}/terms"))
 
-    def nearest(self, vectors: DataFrame) -> DataFrame:
+    def nearest(self, vectors: DataFrame, *carry: str) -> DataFrame:
         """Per ``id``, the nearest ``cluster``, the ``squared_distance`` to it and the ``distances`` to all."""
         distances = F.zip_with(
             "coordinates",
@@ -66,8 +66,8 @@ class Centres:
             lambda dot, centre: F.abs(F.col("squared_length") - 2 * dot + centre),
         )
         return (
-            project(vectors, self.table, len(self.squared_lengths), self._small)
-            .select("id", distances.alias("distances"))
+            project(vectors, self.table, len(self.squared_lengths), self._small, carry)
+            .select("id", *carry, distances.alias("distances"))
             .withColumn("squared_distance", F.array_min("distances"))
             .withColumn("cluster", or_else(F.array_position("distances", F.col("squared_distance")) - 1, 0).cast("int"))
         )
@@ -81,19 +81,21 @@ def fit_kmeans(vectors: DataFrame, clusters: int, seed: int = 0) -> tuple[Centre
     """The centres, and per ``id`` its ``cluster`` and its ``squared_distance`` to that cluster's mean.
 
     Spark ML broadcasts dense centres, which a growing vocabulary rules out. So it only finds a start, on
-    vectors of bounded width; steps made of joins and aggregations then finish on the whole vocabulary.
+    vectors of bounded width; exact steps then finish on the whole vocabulary. Each title is one row with its
+    entries and its cluster, so a step joins nothing by title and adds up weights before it shuffles them.
     """
-    vectors = checkpoint(vectors)
-    bounded = checkpoint(bounded_vectors(vectors))
-    members = checkpoint(_spark_kmeans(bounded, clusters, 20, seed, F.col("has_terms")).select("id", "cluster"))
+    bounded = checkpoint(bounded_vectors(checkpoint(vectors)))
+    started = _spark_kmeans(bounded, clusters, 20, seed, F.col("has_terms"))
+    members = checkpoint(started.select("id", "entries", "cluster"))
     for _ in range(_MAX_EXACT_STEPS):
-        centres = Centres.of(vectors, members, clusters)
-        compared = centres.nearest(vectors).join(members.withColumnRenamed("cluster", "own"), "id")
+        centres = Centres.of(members, clusters)
+        spread_out = members.selectExpr("id", "entries", "cluster AS own", "inline(entries)")
+        compared = centres.nearest(spread_out, "entries", "own")
         compared = checkpoint(compared.withColumn("own_distance", F.col("distances")[F.col("own")]).drop("distances"))
         misplaced, rows = compared.selectExpr("count_if(own_distance > squared_distance + 1e-10)", "count(*)").first()
         if misplaced <= _SETTLED_SHARE * rows:
             break
-        members = compared.select("id", "cluster")
+        members = compared.select("id", "entries", "cluster")
     else:
         log.warning("k-means stopped with %d of %d rows nearer to another centre", misplaced, rows)
     return centres, compared.selectExpr("id", "own AS cluster", "own_distance AS squared_distance")

@@ -6,6 +6,7 @@ a title without known terms is one row with a null term and weight 0, so that no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -70,20 +71,23 @@ def titles_of(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(F.col(id_column).alias("id"), "name")
 
 
-def project(vectors: DataFrame, directions: DataFrame, width: int, small: bool | None = None) -> DataFrame:
+def project(
+    vectors: DataFrame, directions: DataFrame, width: int, small: bool | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per ``id``, the vector's ``squared_length`` and its dot products with some directions as ``coordinates``.
 
     ``directions`` has one row per ``term``, whose ``coordinates`` hold that term's entry of each direction.
+    ``carry`` names columns of the title to pass on.
     """
     dots = (f"coalesce(sum(rint(scaled * coordinates[{at}])), 0) / {_FIXED_POINT}D" for at in range(width))
-    entries = vectors.select("id", "term", "weight")
+    entries = vectors.select("id", "term", "weight", *carry)
     if fits_broadcast(directions) if small is None else small:
         joined = entries.join(F.broadcast(directions), "term", "left")
     else:
         joined = skew_join(entries, directions, ["term"], "left")
     return (
         joined.withColumn("scaled", F.col("weight") * _FIXED_POINT)
-        .groupBy("id")
+        .groupBy("id", *carry)
         .agg(
             F.signum(F.max("weight")).alias("squared_length"),
             F.expr(f"array({', '.join(dots)})").cast("array<double>").alias("coordinates"),
@@ -105,22 +109,23 @@ def heaviest_terms(totals: DataFrame, count: int) -> DataFrame:
 
 
 def bounded_vectors(vectors: DataFrame) -> DataFrame:
-    """Per ``id``, a sparse Spark ML vector ``features`` of fixed width, and whether the title ``has_terms``."""
+    """Per ``id``, its ``entries``, a sparse Spark ML vector ``features`` of fixed width, and if it ``has_terms``."""
     slot = F.coalesce("slot", F.when(F.col("term").isNotNull(), _OWN_SLOTS + F.pmod(F.hash("term"), _SHARED_SLOTS)))
     slotted = vectors.join(heaviest_terms(term_totals(vectors), _OWN_SLOTS), "term", "left").repartition("id")
-    millionths = F.sum(F.rint(F.col("weight") * 1e6))
-    merged = slotted.groupBy("id", slot.alias("slot")).agg((millionths / 1e6).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))))
+    merged = slotted.groupBy("id", slot.alias("slot")).agg(
+        F.expr("sum(rint(weight * 1e6)) / 1e6 AS weight"), F.expr("collect_list(struct(term, weight)) AS entries")
+    )
+    slots = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "weight"))))
     sparse = F.struct(
         F.lit(0).alias("type"),
         F.lit(_OWN_SLOTS + _SHARED_SLOTS).alias("size"),
-        F.col("entries.slot").alias("indices"),
-        F.col("entries.weight").alias("values"),
+        F.col("slots.slot").alias("indices"),
+        F.col("slots.weight").alias("values"),
     )
     # JSON is the only way from columns to a sparse ML vector that stays inside the JVM.
     features = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
-    titles = merged.groupBy("id").agg(entries.alias("entries"))
-    return titles.select("id", features["vector"].alias("features"), (F.size("entries") > 0).alias("has_terms"))
+    titles = merged.groupBy("id").agg(slots.alias("slots"), F.flatten(F.collect_list("entries")).alias("entries"))
+    return titles.select("id", "entries", features["vector"].alias("features"), F.expr("size(slots) > 0 AS has_terms"))
 
 
 def frequent_trigram_counts(texts: DataFrame, column: str, vocabulary_size: int) -> DataFrame:
