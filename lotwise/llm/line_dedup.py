@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lotwise.llm.batches import Columns, map_columns, map_rows
+from lotwise.llm.batches import Columns, columns_of, map_columns, map_rows
 from lotwise.llm.expressions import let
 from lotwise.llm.tables import ROW_KEY, row_key, whole_text
 from lotwise.operators.joins import skew_join
@@ -32,6 +32,7 @@ WILDCARD = b"<*>"
 # A token with one of these is a number, date, address or path.
 _VALUE_MARKS = b"0123456789@/"
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
+_LINES = f"row {ROW_KEY}, number int, size int, leaf bigint, wording bigint"
 _TEMPLATES = "leaf bigint, wording bigint, template bigint"
 
 
@@ -76,20 +77,20 @@ def drop_template_lines(
     stay, null and empty texts are unchanged, and texts and lines of any length are read whole. Exact copies and
     repeated rows are one text and stay equal. A line repeated within one text stays. A null ``doc_id`` sorts last.
     """
-    texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
-    schema = f"row {ROW_KEY}, number int, size int, leaf bigint, wording bigint"
-    lines = checkpoint(map_columns(texts.select("row", F.col("text").cast("binary")), partial(_route, tree), schema))
+    keyed = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
+    texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("text"))
+    lines = checkpoint(map_columns(texts, partial(_route, tree), _LINES))
     busy_leaves = lines.groupBy("leaf").count().where(F.col("count") >= min_docs)
     lines = checkpoint(skew_join(lines, busy_leaves, ["leaf"], "left_semi"))
 
-    parsed = checkpoint(skew_join(lines, _templates(lines, texts, tree), ["leaf", "wording"]))
+    parsed = skew_join(lines, _templates(lines, keyed, tree), ["leaf", "wording"])
     holders = parsed.groupBy("leaf", "template", "row.content").agg(F.min("row").alias("row"))
     spread = holders.groupBy("leaf", "template").agg(F.count("*").alias("texts"), F.min("row").alias("first"))
     dropped = skew_join(parsed, spread.where(F.col("texts") >= min_docs), ["leaf", "template"])
     dropped = dropped.where("row.content != first.content") if keep_first else dropped
 
     by_document = dropped.groupBy("row").agg(F.collect_set("number").alias("dropped"))
-    marked = docs.select(row_key().alias("row"), F.struct("*").alias("doc")).join(by_document, "row", "left")
+    marked = keyed.join(by_document, "row", "left")
     text, numbers = F.col("doc.text"), F.col("dropped")
     doc = F.col("doc").withField("text", F.when(numbers.isNull(), text).otherwise(_without(text, numbers)))
     if count_as:
@@ -108,22 +109,30 @@ def _route(tree: TemplateTree, rows: pa.Array, texts: pa.Array) -> Columns:
     return rows.take(owners), *figures
 
 
-def _templates(lines: DataFrame, texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The template of each different wording. Only one line of each is fetched from the texts."""
+def _templates(lines: DataFrame, keyed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The template of each different wording. Only one line of each is fetched from the documents."""
     wordings = lines.groupBy("leaf", "wording").agg(F.min(F.struct("row", "number", "size")).alias("at"))
     leaves = wordings.groupBy("leaf").agg((F.sum("at.size") > tree.leaf_bytes).alias("crowded"))
-    wanted = skew_join(wordings, leaves, ["leaf"]).groupBy("at.row")
-    wanted = wanted.agg(F.collect_list(F.struct("at.number", "leaf", "wording", "crowded")).alias("wanted"))
+    wanted = checkpoint(skew_join(wordings, leaves, ["leaf"]))
+    text_field = [name.lower() for name in keyed.schema["doc"].dataType.names].index("text")
 
-    def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("line", all_lines[line["number"]].cast("binary")))
+    def fetch(chosen: DataFrame) -> DataFrame:
+        by_document = chosen.groupBy("at.row").agg(F.expr("collect_list(struct(leaf, wording, at.number)) AS wanted"))
+        # Taking whole documents lets this join and the last one share one shuffle of the corpus.
+        holders = keyed.join(by_document, "row").select("doc", "wanted")
+        return map_columns(holders, partial(_pick, text_field), "leaf bigint, wording bigint, line binary")
 
-    picked = texts.join(wanted, "row").select(F.inline(let(F.split("text", "\n"), pick)))
-    fetched = checkpoint(picked.drop("number").distinct())
-    quiet, crowded = (fetched.where(F.col("crowded") == each).drop("crowded") for each in (False, True))
-    by_leaf = quiet.repartition("leaf").sortWithinPartitions("leaf")
-    templates = map_rows(by_leaf, partial(_whole_leaves, tree), _TEMPLATES)
-    return templates.union(_crowded_leaves(crowded, tree)) if crowded.count() else templates
+    by_leaf = fetch(wanted.where("NOT crowded")).repartition("leaf").sortWithinPartitions("leaf")
+    templates, crowded = map_rows(by_leaf, partial(_whole_leaves, tree), _TEMPLATES), wanted.where("crowded")
+    return templates.union(_crowded_leaves(fetch(crowded).distinct(), tree)) if crowded.count() else templates
+
+
+def _pick(text_field: int, docs: pa.StructArray, wanted: pa.Array) -> Columns:
+    picked = []
+    for text, places in zip(docs.field(text_field).cast(pa.binary()).to_pylist(), wanted.to_pylist()):
+        lines = text.split(b"\n")
+        picked += [(place["leaf"], place["wording"], lines[place["number"]]) for place in places]
+    return columns_of(picked)
 
 
 def _whole_leaves(tree: TemplateTree, lines: Iterator[tuple]) -> Iterator[tuple]:
@@ -141,7 +150,7 @@ def _crowded_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     def generalise(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((leaf, wording, _name(tree.template(tokens, support))) for leaf, wording, tokens, support in rows)
 
-    tokens = checkpoint(map_rows(lines, split, "leaf bigint, wording bigint, tokens array<binary>"))
+    tokens = map_rows(lines, split, "leaf bigint, wording bigint, tokens array<binary>")
     cells = tokens.select("leaf", "wording", F.posexplode("tokens").alias("place", "token"))
     counted = skew_join(cells, cells.groupBy("leaf", "place", "token").count(), ["leaf", "place", "token"])
     ordered = F.sort_array(F.collect_list(F.struct("place", "token", "count"))).alias("cells")
