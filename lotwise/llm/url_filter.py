@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.expressions import logistic
 from lotwise.llm.logistic_regression import fit_logistic
-from lotwise.operators.joins import lookup, skew_join
+from lotwise.operators.joins import skew_join
 from lotwise.storage import checkpoint
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -91,23 +91,28 @@ class MarkovRatio:
         )
         return cls(order, grams, checkpoint(contexts.where(F.expr("accepted_total + rejected_total") >= least_support)))
 
-    def ratios(self, urls: DataFrame) -> DataFrame:
+    def ratios(self, urls: DataFrame, common_grams: int = 20_000) -> DataFrame:
         """Replace ``url`` by ``ratio``: its log-likelihood as accepted less that as rejected, per character.
 
-        The other columns must be short and tell the rows apart.
+        The other columns must be short and tell the rows apart. The ``common_grams`` most frequent grams are
+        broadcast, which scores most characters in place and leaves no hot key to the join for all the others.
         """
         others = [name for name in urls.columns if name != "url"]
         read = urls.select(*others, F.explode(_grams(self.order)).alias("longest"))
-        evidence = checkpoint(self._evidence(read.select("longest").distinct()))
-        return lookup(read, evidence, "longest").groupBy(*others).agg(F.avg("evidence").cast("double").alias("ratio"))
+        evidence = checkpoint(self._evidence(read.groupBy("longest").count()))
+        common = F.broadcast(checkpoint(evidence.orderBy(F.desc("count"), "longest").limit(common_grams).drop("count")))
+        rare = skew_join(read.join(common, "longest", "left_anti"), evidence.drop("count"), ["longest"])
+        scored = read.join(common, "longest").unionByName(rare)
+        return scored.groupBy(*others).agg(F.avg("evidence").cast("double").alias("ratio"))
 
     def _evidence(self, grams: DataFrame) -> DataFrame:
         """The log ratio for the last character of each gram. As a decimal, it adds up alike in any order."""
-        levels = grams.select("longest", F.posexplode(_suffixes("longest", self.order)).alias("level", "gram"))
-        counted = lookup(lookup(levels.withColumn("context", _context()), self.contexts, "context"), self.grams, "gram")
+        levels = grams.select("*", F.posexplode(_suffixes("longest", self.order)).alias("level", "gram"))
+        in_context = skew_join(levels.withColumn("context", _context()), self.contexts, ["context"], "left")
+        counted = skew_join(in_context, self.grams, ["gram"], "left")
         figures = [f"{name}{figure}" for name in _CLASSES for figure in ("", "_total", "_kinds")]
         ladder = F.sort_array(F.collect_list(F.struct("level", *figures)))
-        ladders = counted.groupBy("longest").agg(ladder.alias("ladder"))
+        ladders = counted.groupBy(grams.columns).agg(ladder.alias("ladder"))
 
         def chance(name: str) -> Column:
             def refine(below: Column, level: Column) -> Column:
@@ -117,7 +122,7 @@ class MarkovRatio:
             return F.aggregate("ladder", F.lit(1 / _ALPHABET), refine)
 
         log_ratio = F.log(chance("accepted") / chance("rejected"))
-        return ladders.select("longest", log_ratio.cast("decimal(12, 8)").alias("evidence"))
+        return ladders.select(*grams.columns, log_ratio.cast("decimal(12, 8)").alias("evidence"))
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:

@@ -62,7 +62,7 @@ def test_ratios_equal_a_plain_markov_model(spark, as_on_a_cluster):
     examples = [(url, url in accepted) for url in accepted + rejected]
     model = MarkovRatio.fit(frame(spark, examples, "url string, accepted boolean"), order=3)
     urls = ["abcab", "zzy", "q😀a", ""]
-    ratios = dict(model.ratios(frame(spark, enumerate(urls), PAGES)).collect())
+    ratios = dict(model.ratios(frame(spark, enumerate(urls), PAGES), common_grams=5).collect())
     for at, url in enumerate(urls):
         plain = [log_likelihood(url, own, accepted + rejected, 3) for own in (accepted, rejected)]
         assert ratios[at] == pytest.approx(plain[0] - plain[1], abs=1e-7)
