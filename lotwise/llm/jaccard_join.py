@@ -5,17 +5,20 @@
    shuffled, and sets that are alone in all of theirs are done.
 3. Every other set takes up residence in its most crowded subtrie, and visits the homes of the sets that it
    shares a subtrie with. A text so travels a few times, not once per tree or partner.
-4. In tiles of bounded size, visitors search the residents' forest and candidates are verified on their whole
+4. In a crowd, all sets close enough to its consensus are provably linked to each other. Such a clique is
+   counted instead of compared, so a huge family of near copies takes linear time.
+5. In tiles of bounded size, visitors search the residents' forest and candidates are verified on their whole
    shingle sets. A tile returns link counts and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,6 +32,8 @@ from lotwise.storage import checkpoint
 
 # A set of more shingles than this takes the room of several in a tile.
 _USUAL_SHINGLES = 2048
+# So many sets of a crowd vote on its consensus. Any consensus gives the same result; a good one saves work.
+_VOTERS = 15
 
 
 def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_sets: int = 512) -> DataFrame:
@@ -59,12 +64,23 @@ def _classes(docs: DataFrame, forest: Forest, tile_sets: int) -> DataFrame:
     figures = F.min("row").alias("row"), F.count("*").alias("copies"), F.first("subtries").alias("subtries")
     sets = checkpoint(sketches.groupBy("digest", "size").agg(*figures))
 
+    settled = _settle(sets)
+    narrow = keyed_once(docs.select("doc_id", whole_text().alias("text"))).select("row", "doc.text")
+    travelling = checkpoint(narrow.join(settled, "row", "left_semi"))
     share = F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1)) / tile_sets
-    seats = assign_tiles(_meetings(sets), "row", share)
-    trips = seats.groupBy("row", "copies").agg(F.collect_list(F.struct("tile", "visitor", "at_home")).alias("seats"))
-    travelling = keyed_once(docs.select("doc_id", whole_text().alias("text"))).join(trips, "row")
-    seated = travelling.select("row", "copies", "doc.text", F.inline("seats"))
-    found = checkpoint(solve_tiles(seated, partial(_link, forest), f"row {ROW_KEY}, root {ROW_KEY}, links bigint"))
+
+    def in_tiles(seats: DataFrame, solve: Callable, result: str) -> DataFrame:
+        trips = seats.groupBy("row").agg(F.collect_list(F.struct(seats.drop("row", "group").columns)).alias("seats"))
+        seated = travelling.join(trips, "row").select("row", "text", F.inline("seats"))
+        return checkpoint(solve_tiles(seated, partial(solve, forest), result))
+
+    # All voters take one lane, so that every tile of a crowd arrives at the same consensus.
+    voting = assign_tiles(_crowds(settled, tile_sets), "row", F.when(F.col("visitor"), 0.5 / _VOTERS).otherwise(share))
+    cliques = in_tiles(voting, _near_consensus, f"row {ROW_KEY}, copies bigint, clique bigint")
+    meetings = _meetings(settled.join(cliques.drop("copies"), "row", "left"))
+    compared = in_tiles(assign_tiles(meetings, "row", share), _link, f"row {ROW_KEY}, root {ROW_KEY}, links bigint")
+    totals = cliques.groupBy("clique").agg(F.min("row").alias("root"), F.sum("copies").alias("total"))
+    found = compared.union(skew_join(cliques, totals, ["clique"]).selectExpr("row", "root", "total - copies"))
 
     linked = found.groupBy(F.col("row").alias("member")).agg(F.sum("links").alias("links"))
     rooted = linked.join(connected_components(found.select("row", "root")), "member", "left")
@@ -80,19 +96,56 @@ def _sketch(forest: Forest, rows: pa.Array, texts: pa.Array) -> Columns:
     return rows, [xxh3_128_digest(shingles) for shingles in sets], [len(shingles) for shingles in sets], subtries
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
-    """Where each set resides and which homes it visits. Of two sets, the one with the smaller home travels."""
+def _settle(sets: DataFrame) -> DataFrame:
+    """The sets that aren't alone everywhere, with their ``shared`` subtries and the most crowded as ``home``."""
     entries = sets.select("row", F.explode("subtries").alias("subtrie"))
     shared = entries.groupBy("subtrie").count().where("count > 1")
     members = skew_join(entries, shared, ["subtrie"]).groupBy("row")
     homes = members.agg(F.max(F.struct("count", "subtrie")).alias("home"), F.collect_list("subtrie").alias("shared"))
-    settled = checkpoint(homes.join(sets.select("row", "size", "copies"), "row"))
+    return checkpoint(homes.join(sets.select("row", "size", "copies"), "row"))
+
+
+def _crowds(settled: DataFrame, tile_sets: int) -> DataFrame:
+    """Seat each set at the largest home that it meets, if that overflows a tile, with a few as its voters."""
+    entries = settled.select("*", F.explode("shared").alias("subtrie")).drop("shared")
+    largest = entries.where(F.col("home.count") > tile_sets).groupBy("subtrie").agg(F.max("home").alias("largest"))
+    meeting = skew_join(entries, largest, ["subtrie"]).groupBy("row", "size", "copies")
+    members = checkpoint(meeting.agg(F.max("largest").alias("group")))
+    drawn = members.where(F.pmod(F.xxhash64("row"), "group.count") < 4 * _VOTERS)
+    turn = F.row_number().over(Window.partitionBy("group").orderBy("row"))
+    voters = checkpoint(drawn.withColumn("turn", turn).where(F.col("turn") <= _VOTERS).drop("turn"))
+    return members.withColumn("visitor", F.lit(False)).union(voters.withColumn("visitor", F.lit(True)))
 
-    entries = settled.select("row", "size", "copies", "home", F.explode("shared").alias("subtrie"))
-    hosts = entries.select("subtrie", F.col("home").alias("group")).distinct()
-    visits = skew_join(entries, hosts, ["subtrie"]).where("group >= home")
-    visitors = visits.selectExpr("row", "size", "copies", "group", "true AS visitor", "group = home AS at_home")
-    residents = settled.selectExpr("row", "size", "copies", "home AS group", "false AS visitor", "true AS at_home")
+
+def _near_consensus(forest: Forest, members: pa.RecordBatch, voters: pa.RecordBatch) -> Columns:
+    """The members that form a clique around the shingles that most voters have.
+
+    Two sets that together miss m of these c shingles and add a others have a similarity of at least
+    (c - m) / (c + a). That reaches the threshold t if each set's part of m + t * a is below (1 - t) * c / 2.
+    """
+    ballots = np.concatenate([forest.shingles(text) for text in voters["text"].to_pylist()])
+    shingles, votes = np.unique(ballots, return_counts=True)
+    consensus = shingles[2 * votes > len(voters)]
+
+    def is_close(text: str) -> bool:
+        own = forest.shingles(text)
+        common = len(np.intersect1d(own, consensus, assume_unique=True))
+        deviation = len(consensus) - common + forest.threshold * (len(own) - common)
+        return deviation + 1e-6 < (1 - forest.threshold) * len(consensus) / 2
+
+    close = members.filter(pa.array(map(is_close, members["text"].to_pylist())))
+    return close["row"], close["copies"], close["tile"].field("group").field("subtrie")
+
+
+def _meetings(settled: DataFrame) -> DataFrame:
+    """Where each set resides and whom it visits: those outside its clique whose home is as large as its own."""
+    housed = checkpoint(settled.withColumn("own", F.struct("home", "clique")))
+    entries = housed.select("row", "size", "copies", "own", F.explode("shared").alias("subtrie"))
+    hosts = entries.select("subtrie", F.col("own").alias("group")).distinct()
+    needed = F.expr("group.home >= own.home AND (group.clique = own.clique) IS NOT TRUE")
+    visits = skew_join(entries, hosts, ["subtrie"]).where(needed).withColumn("at_home", F.expr("group.home = own.home"))
+    visitors = visits.selectExpr("row", "size", "copies", "group", "true AS visitor", "at_home")
+    residents = housed.selectExpr("row", "size", "copies", "own AS group", "false AS visitor", "true AS at_home")
     return checkpoint(visitors.distinct()).unionByName(residents)
 
 

@@ -35,8 +35,8 @@ def row_key(*also: str) -> Column:
     Keys sort by ``doc_id``, nulls last. Only repeated rows share a key.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    content = F.xxhash64(whole_text(), *also)
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), content.alias("content"))
+    # With the very type that tasks hand back, joins need no cast, which would cost a second shuffle.
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text(), *also)).cast(ROW_KEY)
 
 
 def keyed_once(docs: DataFrame, *also: str) -> DataFrame:

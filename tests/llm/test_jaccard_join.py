@@ -5,10 +5,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lotwise.llm import jobs
+from lotwise.llm import jaccard_join, jobs
 from lotwise.llm.components import connected_components
 from lotwise.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from lotwise.llm.lsh_forest import Forest
+from lotwise.llm.tiles import solve_tiles
 from tests.llm.support import frame, keeps_clashing_columns, prose, reworded, with_clashing_columns
 from tests.support import table_rows
 
@@ -49,6 +50,22 @@ def test_classes_and_links_equal_brute_force_when_a_hot_group_is_cut_into_tiles(
     assert Counter(map(tuple, found)) == brute_force(docs)
 
 
+def test_a_tight_family_is_counted_and_only_its_outliers_are_compared(spark, monkeypatch):
+    draw, seats = random.Random(4), []
+    page = prose(draw, 150)
+    texts = [reworded(draw, page, changes) for changes in [1] * 400 + [2, 3, 3, 4]]
+    docs = list(enumerate(texts + texts[:3]))
+
+    def counted(rows, *arguments):
+        seats.append(rows.count())
+        return solve_tiles(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "solve_tiles", counted)
+    assert Counter(map(tuple, jaccard_classes(frame(spark, docs), tile_sets=20).collect())) == brute_force(docs)
+    # Comparing all of them would seat each text about forty times.
+    assert sum(seats) < 6 * len(docs)
+
+
 def test_the_job_equals_brute_force(spark, small):
     docs = [(row["doc_id"], row["text"]) for row in table_rows(small, "documents")]
     assert Counter(map(tuple, jobs.similar_documents(spark, small).collect())) == brute_force(docs)
