@@ -64,24 +64,7 @@ def _classes(docs: DataFrame, forest: Forest, tile_sets: int) -> DataFrame:
     figures = F.min("row").alias("row"), F.count("*").alias("copies"), F.first("subtries").alias("subtries")
     sets = checkpoint(sketches.groupBy("digest", "size").agg(*figures))
 
-    settled = _settle(sets)
-    narrow = keyed_once(docs.select("doc_id", whole_text().alias("text"))).select("row", "doc.text")
-    travelling = checkpoint(narrow.join(settled, "row", "left_semi"))
-    share = F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1)) / tile_sets
-
-    def in_tiles(seats: DataFrame, solve: Callable, result: str) -> DataFrame:
-        trips = seats.groupBy("row").agg(F.collect_list(F.struct(seats.drop("row", "group").columns)).alias("seats"))
-        seated = travelling.join(trips, "row").select("row", "text", F.inline("seats"))
-        return checkpoint(solve_tiles(seated, partial(solve, forest), result))
-
-    # All voters take one lane, so that every tile of a crowd arrives at the same consensus.
-    voting = assign_tiles(_crowds(settled, tile_sets), "row", F.when(F.col("visitor"), 0.5 / _VOTERS).otherwise(share))
-    cliques = in_tiles(voting, _near_consensus, f"row {ROW_KEY}, copies bigint, clique bigint")
-    meetings = _meetings(settled.join(cliques.drop("copies"), "row", "left"))
-    compared = in_tiles(assign_tiles(meetings, "row", share), _link, f"row {ROW_KEY}, root {ROW_KEY}, links bigint")
-    totals = cliques.groupBy("clique").agg(F.min("row").alias("root"), F.sum("copies").alias("total"))
-    found = compared.union(skew_join(cliques, totals, ["clique"]).selectExpr("row", "root", "total - copies"))
-
+    found = _links(docs, _settle(sets), forest, tile_sets)
     linked = found.groupBy(F.col("row").alias("member")).agg(F.sum("links").alias("links"))
     rooted = linked.join(connected_components(found.select("row", "root")), "member", "left")
     results = sets.withColumnRenamed("row", "member").join(rooted, "member", "left").selectExpr(
@@ -105,6 +88,26 @@ def _settle(sets: DataFrame) -> DataFrame:
     return checkpoint(homes.join(sets.select("row", "size", "copies"), "row"))
 
 
+def _links(docs: DataFrame, settled: DataFrame, forest: Forest, tile_sets: int) -> DataFrame:
+    """Parts of each set's number of ``links``, each with a ``root`` that the set is connected to."""
+    narrow = keyed_once(docs.select("doc_id", whole_text().alias("text"))).select("row", "doc.text")
+    travelling = checkpoint(narrow.join(settled, "row", "left_semi"))
+    share = F.greatest(F.col("size") / _USUAL_SHINGLES, F.lit(1)) / tile_sets
+
+    def in_tiles(seats: DataFrame, solve: Callable, result: str) -> DataFrame:
+        trips = seats.groupBy("row").agg(F.collect_list(F.struct(seats.drop("row", "group").columns)).alias("seats"))
+        seated = travelling.join(trips, "row").select("row", "text", F.inline("seats"))
+        return checkpoint(solve_tiles(seated, partial(solve, forest), result))
+
+    # All voters take one lane, so that every tile of a crowd arrives at the same consensus.
+    voting = assign_tiles(_crowds(settled, tile_sets), "row", F.when(F.col("visitor"), 0.5 / _VOTERS).otherwise(share))
+    cliques = in_tiles(voting, _near_consensus, f"row {ROW_KEY}, copies bigint, clique bigint")
+    meetings = _meetings(settled.join(cliques.drop("copies"), "row", "left"))
+    compared = in_tiles(assign_tiles(meetings, "row", share), _link, f"row {ROW_KEY}, root {ROW_KEY}, links bigint")
+    totals = cliques.groupBy("clique").agg(F.min("row").alias("root"), F.sum("copies").alias("total"))
+    return compared.union(skew_join(cliques, totals, ["clique"]).selectExpr("row", "root", "total - copies"))
+
+
 def _crowds(settled: DataFrame, tile_sets: int) -> DataFrame:
     """Seat each set at the largest home that it meets, if that overflows a tile, with a few as its voters."""
     entries = settled.select("*", F.explode("shared").alias("subtrie")).drop("shared")
