@@ -24,7 +24,7 @@ from lotwise.operators.splits import SEED, Selection
 from lotwise.session import concurrently
 
 # A fit costs nine bytes per row, and its trees travel to every task. So a batch is bounded in fits and nodes.
-_BATCH_FITS, _BATCH_NODES, _BATCHES_AT_ONCE = 256, 1 << 19, 2
+_BATCH_FITS, _BATCH_NODES, _BATCHES_AT_ONCE = 256, 1 << 19, 3
 
 
 @dataclass(frozen=True)
