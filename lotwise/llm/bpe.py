@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import cache, cached_property, lru_cache
+from os.path import commonprefix
 
 import ahocorasick
 import pyarrow as pa
@@ -23,16 +25,33 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # How many characters past its end can change a match of this pattern. None before its start can.
 SPLIT_LOOKAHEAD = 2
 
+# Letters and numbers that are newer than tiktoken's Unicode tables. It splits them like any other sign.
+_NEW_LETTERS = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3"
+    "\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+_NEW_NUMBERS = "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
+
 NO_TOKEN = -1
 ID_BYTES = array("i").itemsize
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
+# The first range passes over Latin, Greek and Cyrillic text with one comparison per character.
+_NEW_CHARACTER = re.compile(f"[\u0530-\U0010ffff](?<=[{_NEW_LETTERS}{_NEW_NUMBERS}])")
 _REMEMBERED_PIECES, _REMEMBERED_PAIRS, _LONGEST_REMEMBERED = 200_000, 1 << 18, 48
 
 
 def pre_tokens(text: str) -> list[str]:
-    """The pieces that are encoded separately, by the Unicode tables of ``regex``. Joined, they are the text."""
-    return _SPLIT.findall(text, concurrent=False)
+    """The pieces that are encoded separately. Joined, they are the text."""
+    if text.isascii() or not _NEW_CHARACTER.search(text):
+        return _SPLIT.findall(text, concurrent=False)
+    return [text[piece.start() : piece.end()] for piece in _SPLIT.finditer(_NEW_CHARACTER.sub("#", text))]
 
 
 class _Recent(dict):
@@ -103,6 +122,15 @@ class Encoder:
                 return fresh + table[past:]
         return self.extend(fresh, edited)
 
+    def piece_table(self, piece: bytes, former: bytes = b"", former_table: Iterable[int] = ()) -> list[int]:
+        """One entry per byte of a pre-token, reusing those of a ``former`` one that begins or ends alike."""
+        if min(len(piece), len(former)) > self._longest:
+            head = len(commonprefix([piece, former]))
+            tail = len(commonprefix([piece[head:][::-1], former[head:][::-1]]))
+            return self.edit([NO_TOKEN, *former_table], piece, head, len(piece) - head - tail)[1:]
+        *entries, last = self.extend([NO_TOKEN], piece)[1:]
+        return [*entries, self.ranks.get(piece, last)]
+
     def read_ids(self, table: list[int], end: int | None = None) -> list[int]:
         """The encoding of the first ``end`` bytes, or of all."""
         ids, tokens, at = [], self.tokens, len(table) - 1 if end is None else end

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Columns, add_columns, columns_of
 from lotwise.llm.bpe import SPLIT_LOOKAHEAD, Encoder, pre_tokens
+from lotwise.llm.edits import clamped, replacements
 from lotwise.llm.tables import whole_text
 from lotwise.llm.tokenizer import Tokenizer
 
@@ -26,11 +27,6 @@ _LEAF_SLACK = 4
 _TREE = "segments array<string>, char_sums array<int>, token_sums array<int>, n_tokens bigint, encoded_chars bigint"
 
 
-def edit(start: Column, delete: Column, insert: Column) -> Column:
-    """One edit: at character ``start``, counted from zero, put ``insert`` in place of ``delete`` characters."""
-    return F.struct(start.cast("int").alias("start"), delete.cast("int").alias("delete"), insert.alias("insert"))
-
-
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``text`` by its tree (``segments``, ``char_sums``, ``token_sums``) and its ``n_tokens``.
 
@@ -41,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def apply_edits(trees: DataFrame, edits: Column, tokenizer: Tokenizer) -> DataFrame:
-    """Apply to each tree an array of ``edit`` structs, each to the text that those before it leave.
+    """Apply to each tree an array of ``edits.edit`` structs, each to the text that those before it leave.
 
     Edits are clamped to the text. A null array, edit or ``start`` changes nothing; a null ``delete`` or
     ``insert`` is empty. The result has the columns of ``trees`` and can be edited again.
@@ -72,9 +68,7 @@ class SegmentTree:
         return self.segments, self.char_sums, self.token_sums, self.token_sums[1], self.encoded_chars
 
     def replace(self, start: int, delete: int, insert: str) -> None:
-        length = self.char_sums[1]
-        start = min(max(start, 0), length)
-        end = min(start + max(delete, 0), length)
+        start, end = clamped(start, delete, self.char_sums[1])
         first, begins = self._locate(start - SPLIT_LOOKAHEAD)
         last, _ = self._locate(end - 1)
         before = "".join(self.segments[first : last + 1])
@@ -147,8 +141,7 @@ def _apply(tokenizer: Tokenizer, segments: pa.Array, chars: pa.Array, tokens: pa
     stored = zip(*(column.to_numpy(zero_copy_only=False) for column in (segments, chars, tokens)))
     for arrays, changes in zip(stored, edits.to_pylist()):
         tree = SegmentTree(encoder, *(values.tolist() for values in arrays))
-        for change in changes or ():
-            if change and change["start"] is not None:
-                tree.replace(change["start"], change["delete"] or 0, change["insert"] or "")
+        for change in replacements(changes):
+            tree.replace(*change)
         rows.append(tree.as_row())
     return columns_of(rows)

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotwise.llm.bpe import encoder_for, pre_tokens
-from lotwise.llm.token_counts import SegmentTree, apply_edits, count_tokens, current_text, edit
+from lotwise.llm.edits import edit
+from lotwise.llm.token_counts import SegmentTree, apply_edits, count_tokens, current_text
 from tests.llm.support import frame, keeps_clashing_columns, prose, with_clashing_columns
 
 # Fragments whose pre-tokens depend on their neighbours.
