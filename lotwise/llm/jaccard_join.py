@@ -5,8 +5,9 @@
    shuffled, and sets that are alone in all of theirs are done.
 3. Every other set takes up residence in its most crowded subtrie, and visits the homes of the sets that it
    shares a subtrie with. A text so travels a few times, not once per tree or partner.
-4. In a crowd, all sets close enough to its consensus are provably linked to each other. Such a clique is
-   counted instead of compared, so a huge family of near copies takes linear time.
+4. A crowd is searched, in linear time, for families whose members need not meet. Where links are counted, these
+   are the sets so close to its consensus that all are provably linked. Where only classes matter, they are the
+   sets that a first look at each tile already connects, however loosely.
 5. In tiles of bounded size, visitors search the residents' forest and candidates are verified on their whole
    shingle sets. A tile returns link counts and a spanning forest, never its pairs.
 """
@@ -34,6 +35,12 @@ from lotwise.storage import checkpoint
 _USUAL_SHINGLES = 2048
 # So many sets of a crowd vote on its consensus. Any consensus gives the same result; a good one saves work.
 _VOTERS = 15
+_LINKS = f"row {ROW_KEY}, root {ROW_KEY}, links bigint"
+
+# Calls a function with the members and the voters of each tile of every crowd, and gives its rows in a schema.
+_InCrowds = Callable[[Callable, str], DataFrame]
+# Gives the ``row`` of each set that is in a ``family``, with the family's ``root`` and the set's ``links`` inside.
+_Families = Callable[[_InCrowds], DataFrame]
 
 
 def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_sets: int = 512) -> DataFrame:
@@ -47,24 +54,25 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), tile_sets: int =
     each other. A repeated row is a copy. A null ``doc_id`` sorts last, and is the ``class_id`` only of a class
     that has no other. Texts of any length are read whole; other columns are ignored.
     """
-    classes = _classes(docs, forest, tile_sets)
+    classes = _classes(docs, forest, tile_sets, _cliques)
     return classes.selectExpr("row.doc_id", "root.doc_id AS class_id", "n_links", "copies - 1 AS n_copies")
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), tile_sets: int = 512) -> DataFrame:
     """The first document of each class of ``jaccard_classes``, once, with all its columns."""
-    later = _classes(docs, forest, tile_sets).where("row != root").select("row").distinct()
+    classes = _classes(docs, forest, tile_sets, partial(_connected_families, tile_sets))
+    later = classes.where("row != root").select("row").distinct()
     return keyed_once(docs).join(later, "row", "left_anti").select("doc.*")
 
 
-def _classes(docs: DataFrame, forest: Forest, tile_sets: int) -> DataFrame:
+def _classes(docs: DataFrame, forest: Forest, tile_sets: int, families: _Families) -> DataFrame:
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     schema = f"row {ROW_KEY}, digest binary, size int, subtries array<bigint>"
     sketches = checkpoint(map_columns(texts, partial(_sketch, forest), schema))
     figures = F.min("row").alias("row"), F.count("*").alias("copies"), F.first("subtries").alias("subtries")
     sets = checkpoint(sketches.groupBy("digest", "size").agg(*figures))
 
-    found = _links(docs, _settle(sets), forest, tile_sets)
+    found = _links(docs, _settle(sets), forest, tile_sets, families)
     linked = found.groupBy(F.col("row").alias("member")).agg(F.sum("links").alias("links"))
     rooted = linked.join(connected_components(found.select("row", "root")), "member", "left")
     results = sets.withColumnRenamed("row", "member").join(rooted, "member", "left").selectExpr(
@@ -88,7 +96,7 @@ def _settle(sets: DataFrame) -> DataFrame:
     return checkpoint(homes.join(sets.select("row", "size", "copies"), "row"))
 
 
-def _links(docs: DataFrame, settled: DataFrame, forest: Forest, tile_sets: int) -> DataFrame:
+def _links(docs: DataFrame, settled: DataFrame, forest: Forest, tile_sets: int, families: _Families) -> DataFrame:
     """Parts of each set's number of ``links``, each with a ``root`` that the set is connected to."""
     narrow = keyed_once(docs.select("doc_id", whole_text().alias("text"))).select("row", "doc.text")
     travelling = checkpoint(narrow.join(settled, "row", "left_semi"))
@@ -99,13 +107,11 @@ def _links(docs: DataFrame, settled: DataFrame, forest: Forest, tile_sets: int)
         seated = travelling.join(trips, "row").select("row", "text", F.inline("seats"))
         return checkpoint(solve_tiles(seated, partial(solve, forest), result))
 
-    # All voters take one lane, so that every tile of a crowd arrives at the same consensus.
+    # All voters take one lane, so that every tile of a crowd has the same ones.
     voting = assign_tiles(_crowds(settled, tile_sets), "row", F.when(F.col("visitor"), 0.5 / _VOTERS).otherwise(share))
-    cliques = in_tiles(voting, _near_consensus, f"row {ROW_KEY}, copies bigint, clique bigint")
-    meetings = _meetings(settled.join(cliques.drop("copies"), "row", "left"))
-    compared = in_tiles(assign_tiles(meetings, "row", share), _link, f"row {ROW_KEY}, root {ROW_KEY}, links bigint")
-    totals = cliques.groupBy("clique").agg(F.min("row").alias("root"), F.sum("copies").alias("total"))
-    return compared.union(skew_join(cliques, totals, ["clique"]).selectExpr("row", "root", "total - copies"))
+    related = families(partial(in_tiles, voting))
+    meetings = _meetings(settled.join(related.select("row", "family"), "row", "left"))
+    return in_tiles(assign_tiles(meetings, "row", share), _link, _LINKS).unionByName(related.drop("family"))
 
 
 def _crowds(settled: DataFrame, tile_sets: int) -> DataFrame:
@@ -120,6 +126,30 @@ def _crowds(settled: DataFrame, tile_sets: int) -> DataFrame:
     return members.withColumn("visitor", F.lit(False)).union(voters.withColumn("visitor", F.lit(True)))
 
 
+def _cliques(in_crowds: _InCrowds) -> DataFrame:
+    """Families in which every two sets are linked, so that their links can be counted instead of found."""
+    members = in_crowds(_near_consensus, f"row {ROW_KEY}, copies bigint, family bigint")
+    totals = members.groupBy("family").agg(F.min("row").alias("root"), F.sum("copies").alias("total"))
+    return skew_join(members, totals, ["family"]).selectExpr("row", "family", "root", "total - copies AS links")
+
+
+def _connected_families(tile_sets: int, in_crowds: _InCrowds) -> DataFrame:
+    """Families that verified links connect. Further links inside can change no class, and stay uncounted.
+
+    Each family is visited separately, so one that doesn't fill a tile would cost more visits than it saves.
+    """
+    hanging = connected_components(in_crowds(_link_crowd, _LINKS).select("row", "root"))
+    roots = checkpoint(hanging.groupBy("root").count().where(F.col("count") >= tile_sets).select("root"))
+    members = skew_join(hanging, roots, ["root"]).unionByName(roots.withColumn("member", F.col("root")))
+    return members.selectExpr("member AS row", "xxhash64(root) AS family", "root", "CAST(NULL AS bigint) AS links")
+
+
+def _link_crowd(forest: Forest, members: pa.RecordBatch, voters: pa.RecordBatch) -> Columns:
+    """Link the sets of one tile among themselves. The voters, being in all tiles, connect these to each other."""
+    everyone = pa.concat_batches([members, voters])
+    return _link(forest, everyone, everyone.append_column("at_home", pa.repeat(True, len(everyone))))
+
+
 def _near_consensus(forest: Forest, members: pa.RecordBatch, voters: pa.RecordBatch) -> Columns:
     """The members that form a clique around the shingles that most voters have.
 
@@ -141,11 +171,11 @@ def _near_consensus(forest: Forest, members: pa.RecordBatch, voters: pa.RecordBa
 
 
 def _meetings(settled: DataFrame) -> DataFrame:
-    """Where each set resides and whom it visits: those outside its clique whose home is as large as its own."""
-    housed = checkpoint(settled.withColumn("own", F.struct("home", "clique")))
+    """Where each set resides and whom it visits: those outside its family whose home is as large as its own."""
+    housed = checkpoint(settled.withColumn("own", F.struct("home", "family")))
     entries = housed.select("row", "size", "copies", "own", F.explode("shared").alias("subtrie"))
     hosts = entries.select("subtrie", F.col("own").alias("group")).distinct()
-    needed = F.expr("group.home >= own.home AND (group.clique = own.clique) IS NOT TRUE")
+    needed = F.expr("group.home >= own.home AND (group.family = own.family) IS NOT TRUE")
     visits = skew_join(entries, hosts, ["subtrie"]).where(needed).withColumn("at_home", F.expr("group.home = own.home"))
     visitors = visits.selectExpr("row", "size", "copies", "group", "true AS visitor", "at_home")
     residents = housed.selectExpr("row", "size", "copies", "own AS group", "false AS visitor", "true AS at_home")

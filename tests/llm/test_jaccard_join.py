@@ -50,22 +50,45 @@ def test_classes_and_links_equal_brute_force_when_a_hot_group_is_cut_into_tiles(
     assert Counter(map(tuple, found)) == brute_force(docs)
 
 
-def test_a_tight_family_is_counted_and_only_its_outliers_are_compared(spark, monkeypatch):
-    draw, seats = random.Random(4), []
-    page = prose(draw, 150)
-    texts = [reworded(draw, page, changes) for changes in [1] * 400 + [2, 3, 3, 4]]
-    docs = list(enumerate(texts + texts[:3]))
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each pass over tiles has moved."""
+    moved = []
 
     def counted(rows, *arguments):
-        seats.append(rows.count())
+        moved.append(rows.count())
         return solve_tiles(rows, *arguments)
 
     monkeypatch.setattr(jaccard_join, "solve_tiles", counted)
+    return moved
+
+
+def test_a_tight_family_is_counted_and_only_its_outliers_are_compared(spark, seats):
+    draw = random.Random(4)
+    page = prose(draw, 150)
+    texts = [reworded(draw, page, changes) for changes in [1] * 400 + [2, 3, 3, 4]]
+    docs = list(enumerate(texts + texts[:3]))
     assert Counter(map(tuple, jaccard_classes(frame(spark, docs), tile_sets=20).collect())) == brute_force(docs)
     # Comparing all of them would seat each text about forty times.
     assert sum(seats) < 6 * len(docs)
 
 
+def test_dropping_a_loose_family_compares_only_what_is_not_yet_connected(spark, seats):
+    draw = random.Random(5)
+    page = prose(draw, 150)
+    # Two texts with two changes each are seldom linked, but both are linked to those with one.
+    docs = list(enumerate(reworded(draw, page, changes) for changes in [3, 6, 9] + [1, 2, 2] * 130))
+    kept = drop_near_duplicates(frame(spark, docs), tile_sets=20).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _, _ in brute_force(docs)})
+    assert sum(seats) < 6 * len(docs)
+
+
+def test_the_documents_kept_are_the_first_of_each_class_when_a_hot_group_is_cut_into_tiles(spark):
+    docs = [(at, text) for at, (_, text) in enumerate(awkward_documents())]
+    kept = drop_near_duplicates(frame(spark, docs), tile_sets=12).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({class_id for _, class_id, _, _ in brute_force(docs)})
+
+
 def test_the_job_equals_brute_force(spark, small):
     docs = [(row["doc_id"], row["text"]) for row in table_rows(small, "documents")]
     assert Counter(map(tuple, jobs.similar_documents(spark, small).collect())) == brute_force(docs)
