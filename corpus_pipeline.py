@@ -41,9 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids`` and ``n_tokens``; ``decodes`` tells that the ids give it back."""
-    tokenizer = Tokenizer.load(spark)
     digested = spread(docs).withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    decoded = tokenizer.decode(tokenizer.encode(digested))
+    decoded = Tokenizer.load(spark).round_trip(digested)
     checks = {"n_tokens": F.size("token_ids").cast("bigint"), "decodes": F.sha2("decoded", 256) == F.col("text_sha256")}
     return decoded.withColumns(checks).drop("decoded")
 

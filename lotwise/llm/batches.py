@@ -1,4 +1,8 @@
-"""Running Python on Arrow batches of bounded size."""
+"""Running Python on Arrow batches of bounded size.
+
+A batch is buffered several times outside the heap, in the JVM and in the worker, and long texts fill Spark's
+default of 64 MB. So a session that names no batch size of its own is given a smaller one. No result depends on it.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lotwise.session import ship_package
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 2 << 20
 _OUTPUT_ROWS = 4096
 
@@ -81,7 +86,10 @@ def list_column(values: np.ndarray, lengths: Sequence[int]) -> pa.ListArray:
 
 
 def _prepare(rows: DataFrame, schema: str | StructType) -> tuple[StructType, pa.Schema]:
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES // 2)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)
 

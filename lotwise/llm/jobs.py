@@ -54,8 +54,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
     """Encode and decode every text, and give digests of the ids and of the decoded bytes."""
-    tokenizer = Tokenizer.load(spark, ranks)
-    return tokenizer.decode(tokenizer.encode(_documents(spark, source))).selectExpr(
+    return Tokenizer.load(spark, ranks).round_trip(_documents(spark, source)).selectExpr(
         "doc_id",
         "CAST(size(token_ids) AS bigint) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",

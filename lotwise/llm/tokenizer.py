@@ -51,6 +51,14 @@ class Tokenizer:
         """
         return add_columns(encoded, [F.col("token_ids")], self._decode, "decoded binary")
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode`` in one pass, which needs one Python worker per task instead of two."""
+        return add_columns(docs, [whole_text()], self._round_trip, "token_ids array<int>, decoded binary", ["text"])
+
+    def _round_trip(self, texts: pa.Array) -> Columns:
+        (ids,) = self._encode(texts)
+        return [ids, *self._decode(ids)]
+
     def _encode(self, texts: pa.Array) -> Columns:
         encoded = list(map(self.encoder.encode, texts.to_pylist()))
         return [list_column(np.frombuffer(b"".join(encoded), np.int32), [len(ids) for ids in encoded])]
