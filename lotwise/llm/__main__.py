@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from lotwise.llm import jobs
+from lotwise.llm import exports, jobs
 from lotwise.session import build_session
 
 JOBS = (
@@ -22,6 +22,11 @@ JOBS = (
     jobs.token_trees,
     jobs.approximate_neighbours,
     jobs.exact_neighbours,
+    exports.good_documents,
+    exports.unique_documents,
+    exports.texts_without_repeats,
+    exports.mixed_blocks,
+    exports.encoded_documents,
 )
 
 

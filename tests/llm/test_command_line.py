@@ -1,8 +1,53 @@
+import pytest
+
 from lotwise.llm.__main__ import parse, run
 from tests.support import table_rows
 
 
-def test_a_job_writes_its_result(spark, tiny, tmp_path, library_ids):
-    run(spark, parse(["token_trees", "--source", tiny, "--result", str(tmp_path / "trees.parquet")]))
-    counts = {row["doc_id"]: row["n_tokens"] for row in table_rows(tmp_path, "trees")}
-    assert counts == {row["doc_id"]: len(library_ids(row["text"])) for row in table_rows(tiny, "documents")}
+@pytest.fixture
+def result_of(spark, tiny, tmp_path):
+    def written(job: str) -> list[dict]:
+        run(spark, parse([job, "--source", tiny, "--result", str(tmp_path / f"{job}.parquet")]))
+        return table_rows(tmp_path, job)
+
+    return written
+
+
+@pytest.fixture
+def texts(tiny) -> dict[int, str]:
+    return {row["doc_id"]: row["text"] for row in table_rows(tiny, "documents")}
+
+
+def test_a_job_writes_its_result(result_of, texts, library_ids):
+    counts = {row["doc_id"]: row["n_tokens"] for row in result_of("token_trees")}
+    assert counts == {doc_id: len(library_ids(text)) for doc_id, text in texts.items()}
+
+
+def test_encoded_documents_hold_the_library_s_ids(result_of, texts, library_ids):
+    ids = {row["doc_id"]: row["token_ids"] for row in result_of("encoded_documents")}
+    assert ids == {doc_id: library_ids(text) for doc_id, text in texts.items()}
+
+
+def test_good_documents_are_those_predicted_good(result_of, texts):
+    good = {row["doc_id"]: texts[row["doc_id"]] for row in result_of("quality_scores") if row["predicted"]}
+    assert {row["doc_id"]: row["text"] for row in result_of("good_documents")} == good
+
+
+def test_unique_documents_are_the_first_of_their_classes(result_of, texts):
+    firsts = {row["class_id"]: texts[row["class_id"]] for row in result_of("similar_documents")}
+    assert {row["doc_id"]: row["text"] for row in result_of("unique_documents")} == firsts
+
+
+def test_texts_without_repeats_lack_just_their_removed_spans(result_of, texts):
+    rows = result_of("texts_without_repeats")
+    assert len(rows) == len(texts) and any(row["removed"] for row in rows)
+    for row in rows:
+        data = bytearray(texts[row["doc_id"]].encode())
+        for span in reversed(row["removed"]):
+            del data[span["start"] : span["end"]]
+        assert row["kept"] == data
+
+
+def test_mixed_blocks_hold_half_as_many_words_again(result_of, texts):
+    words = sum(len(text.encode().split()) for text in texts.values())
+    assert sum(len(row["words"]) for row in result_of("mixed_blocks")) == pytest.approx(1.5 * words, abs=10)
