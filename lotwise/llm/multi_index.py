@@ -30,6 +30,7 @@ from lotwise.llm.vectors import (
     nearest_centres,
     no_matches,
     search_cells,
+    search_distinct,
     squared_distances,
     top_ranks,
 )
@@ -59,13 +60,16 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 5, reca
 
     Ties go to the smaller ``vec_id``; with fewer candidates all are returned, and none for an empty table.
     Zero vectors take no part; see ``Vectors.of`` for nulls, unequal lengths and repeated rows. Columns other
-    than ``vec_id``, ``embedding`` and those in ``is_query`` are ignored.
+    than ``vec_id``, ``embedding`` and those in ``is_query`` are ignored. Every vector is indexed, one with many
+    copies under all of its ids that can win a tie.
     """
+
+    def search(distinct: Vectors) -> DataFrame:
+        index = MultiIndex.build(distinct)
+        return index.search(distinct.rows.where("query"), k, index.budget_for(distinct, k, recall))
+
     vectors = Vectors.of(embeddings.where(F.exists("embedding", lambda x: x != 0)), is_query)
-    if not vectors.queries:
-        return no_matches(vectors, Cosine())
-    index = MultiIndex.build(vectors)
-    return index.search(vectors.rows.where("query"), k, index.budget_for(vectors, k, recall))
+    return search_distinct(vectors, k, search) if vectors.queries else no_matches(vectors, Cosine())
 
 
 @dataclass(frozen=True)

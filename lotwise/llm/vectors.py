@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.batches import Columns
 from lotwise.llm.hashing import hash_sample
 from lotwise.llm.tiles import assign_tiles, solve_tiles
+from lotwise.operators.joins import skew_join
 from lotwise.storage import checkpoint
 
 _POINTS_AT_ONCE = 2048
@@ -86,6 +87,20 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(chunk, centres).argmin(axis=1) for chunk in chunks])
 
 
+def search_distinct(vectors: Vectors, k: int, search: Callable[[Vectors], DataFrame]) -> DataFrame:
+    """Run a top-``k`` ``search`` on at most ``k + 2`` copies of each vector, and answer all queries from that."""
+    hashed = vectors.rows.withColumn("hash", F.xxhash64("vector"))
+    crowds = checkpoint(hashed.groupBy("hash").count().where(F.col("count") > k + 2))
+    if not crowds.count():
+        return search(vectors)
+    spare = checkpoint(_spare_copies(checkpoint(skew_join(hashed, crowds, ["hash"], "left_semi")), k))
+    count, queries = spare.agg(F.count("*"), F.count_if("query")).first()
+    rows = checkpoint(vectors.rows.join(spare, "id", "left_anti"))
+    found = search(Vectors(rows, vectors.width, vectors.count - count, vectors.queries - queries))
+    askers = spare.union(rows.select("id", "query", "id")).where("query").selectExpr("id AS query_id", "stand_in")
+    return skew_join(askers, found.withColumnRenamed("query_id", "stand_in"), ["stand_in"]).select(found.columns)
+
+
 def search_cells(entries: DataFrame, probes: DataFrame, measure: Measure, k: int, tile: TileSize) -> DataFrame:
     """Each query's best ``k`` among the entries of the cells that it probes.
 
@@ -133,6 +148,19 @@ def best_matches(measure: Measure, k: int, entries: pa.RecordBatch, queries: pa.
     return list(map(np.concatenate, zip(*found)))
 
 
+def _spare_copies(rows: DataFrame, k: int) -> DataFrame:
+    """The ``id`` of each copy that a search can do without, whether it is a ``query``, and its ``stand_in``.
+
+    Ties go to the smaller id, so only the first ``k + 1`` copies of a vector can be among any query's best. The
+    queries among the later ones therefore all have one answer, and the last of them stands in for the others.
+    """
+    turn = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    rivals = rows.withColumn("turn", turn).where(F.col("turn") == k + 1).selectExpr("vector", "id AS last_rival")
+    stand_ins = rows.groupBy("vector").agg(F.expr("max(IF(query, id, NULL)) AS stand_in"))
+    placed = skew_join(rows, rivals.join(stand_ins, "vector"), ["vector"])
+    return placed.where("id > last_rival AND id IS DISTINCT FROM stand_in").select("id", "query", "stand_in")
+
+
 def _search_tile(measure: Measure, k: int, entries: pa.RecordBatch, probes: pa.RecordBatch) -> Columns:
     entries = entries.sort_by("cell")
     cells, starts = np.unique(entries["cell"].to_numpy(), return_index=True)

@@ -19,7 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import Columns, list_column, map_columns
-from lotwise.llm.vectors import TileSize, Vectors, matrix, nearest_centres, no_matches, search_cells, squared_distances
+from lotwise.llm.vectors import (
+    TileSize,
+    Vectors,
+    matrix,
+    nearest_centres,
+    no_matches,
+    search_cells,
+    search_distinct,
+    squared_distances,
+)
 from lotwise.storage import checkpoint
 
 # This bounds the summaries, and the table of bounds that every task gets to 8 MiB.
@@ -52,10 +61,12 @@ def top_inner_products(
     and none for an empty table. Zero vectors take part; see ``Vectors.of`` for nulls, unequal lengths and
     repeated rows. Columns other than ``vec_id``, ``embedding`` and those in ``is_query`` are ignored.
     """
+
+    def join(distinct: Vectors) -> DataFrame:
+        return search_cells(*plan_join(distinct, k, tile.queries), InnerProduct(), k, tile).drop("cell")
+
     vectors = Vectors.of(embeddings, is_query, lambda x: F.floor(x * scale))
-    if not vectors.queries:
-        return no_matches(vectors, InnerProduct())
-    return search_cells(*plan_join(vectors, k, tile.queries), InnerProduct(), k, tile).drop("cell")
+    return search_distinct(vectors, k, join) if vectors.queries else no_matches(vectors, InnerProduct())
 
 
 def plan_join(vectors: Vectors, k: int, group_queries: int) -> tuple[DataFrame, DataFrame]:
