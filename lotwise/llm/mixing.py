@@ -98,14 +98,16 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, its source's ``target``, words ``taken``, ``source``."""
-        columns = self.documents.columns
-        used = self.spans().selectExpr(*columns, "end - start AS taken").union(self.documents.selectExpr("*", "0L"))
-        totals = used.groupBy(*columns).agg(F.sum("taken").alias("taken"))
+        columns, unused = self.documents.columns, self.documents.selectExpr("*", "0L AS taken")
+        used = self.spans().selectExpr(*columns, "end - start AS taken").union(unused.where("size > 0"))
+        # Only its offset tells a repeated row apart, and rows without words share theirs.
+        totals = used.groupBy(*columns).agg(F.sum("taken").alias("taken")).union(unused.where("size = 0"))
         return totals.select("row.doc_id", "size", "source_size", "target", "taken", "stream.source")
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """The packed output: each ``shard`` and ``slot`` with its ``source`` and its ``words``."""
-        spans = self.spans().groupBy("row").agg(F.expr("collect_list(struct(shard, slot, at, start, end)) AS spans"))
+        by_document = self.spans().groupBy("row", "offset")
+        spans = by_document.agg(F.expr("collect_list(struct(shard, slot, at, start, end)) AS spans"))
         texts = keyed_once(docs.select("doc_id", "text", "source"), "source").join(spans, "row")
         words = F.explode(F.array(F.regexp_extract_all("doc.text", F.lit(WORD), 0))).alias("words")
         cut = texts.select("doc.source", "spans", words).select("source", "words", F.inline("spans"))

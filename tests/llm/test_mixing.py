@@ -94,6 +94,12 @@ def test_repeated_rows_and_null_ids_are_documents_like_any_other(spark):
     mix = jobs.draw_mix(docs)
     assert Counter((row.doc_id, row.taken) for row in mix.usage().collect()) == {(1, 4): 2, (None, 2): 1, (2, 140): 1}
     assert Counter(row.doc_id for row in mix.take(docs).collect()) == {1: 4, None: 2, 2: 2}
+    assert Counter(word for row in mix.blocks(docs).collect() for word in row.words) == dict(a=4, b=4, c=2, d=140)
+
+
+def test_repeated_rows_without_words_are_each_reported(spark):
+    docs = frame(spark, [(1, None, "x"), (1, None, "x"), (1, "", "x"), (2, "a b", "x")], DOCUMENTS)
+    assert Counter((row.doc_id, row.taken) for row in jobs.draw_mix(docs).usage().collect()) == {(1, 0): 3, (2, 3): 1}
 
 
 def test_the_job_weighs_sources_in_order_of_code_points(spark, tiny):
