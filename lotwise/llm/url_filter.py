@@ -1,6 +1,6 @@
 """Allowing or blocking URLs: by rule where one fits, else by which of two character models explains them better.
 
-The URLs that rules decide train two variable-order Markov models, of accepted and of rejected addresses.
+Labelled URLs and those that rules decide train two variable-order Markov models: of accepted and of rejected ones.
 Everything on the executors is a built-in expression; only a small histogram is collected, for calibration.
 """
 
@@ -36,12 +36,17 @@ class Rule(NamedTuple):
     path: str
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 5, least_chance: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], order: int = 5, least_chance: float = 0.5, labels: DataFrame | None = None
+) -> DataFrame:
     """Per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the model's ``allow_chance``.
 
     The host follows the first ``://`` and has A to Z lower-cased; a null URL or one without ``://`` has an
     empty host and path. The longest fitting rule decides, and the first listed of equally long ones. Other
-    URLs are allowed from ``least_chance`` up, or all of them if the rules give no examples of both verdicts.
+    URLs are allowed from ``least_chance`` up, or all of them if there are no examples of both verdicts.
+
+    The examples are the URLs that a rule decides, and any ``labels``: a table of ``url`` and a boolean
+    ``accepted``. A null label says nothing, and a URL that is both accepted and rejected is learnt as rejected.
 
     The models read whole URLs of any length, null as empty. Repeated rows are judged alike but learnt from
     once. A null ``page_id`` is passed on; other columns are ignored.
@@ -50,8 +55,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 5, least_ch
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), _CAPITALS, _CAPITALS.lower())
     path = F.regexp_extract(url, _HOST_AND_PATH, 2)
     parsed = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"))
-    ruled = parsed.withColumns({"fit": _longest_fit(rules), "digest": F.unhex(F.md5("url"))})
-    urls = checkpoint(ruled.select("digest", "url", (F.col("fit.verdict") == "allow").alias("accepted")).distinct())
+    digest = F.unhex(F.md5("url"))
+    ruled = parsed.withColumns({"fit": _longest_fit(rules), "digest": digest})
+    known = ruled.select("url", (F.col("fit.verdict") == "allow").alias("accepted"))
+    known = known if labels is None else known.union(labels.select(url, F.col("accepted").cast("boolean")))
+    urls = checkpoint(known.groupBy("url").agg(F.bool_and("accepted").alias("accepted"))).withColumn("digest", digest)
 
     held_out = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     model = MarkovRatio.fit(urls.where(F.col("accepted").isNotNull() & ~held_out), order)

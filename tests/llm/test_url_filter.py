@@ -78,6 +78,17 @@ def test_the_models_carry_the_rules_over_to_hosts_that_no_rule_names(spark):
     assert np.mean([(row.allow_chance - hosts[row.page_id][1]) ** 2 for row in judged]) < 0.02
 
 
+def test_labels_alone_train_the_models(spark):
+    draw, words = random.Random(1), (["casino", "pills", "jackpot"], ["news", "science", "archive"])
+    # Made-up addresses, of which every second is acceptable.
+    urls = [f"http://any.test/{'-'.join(draw.choices(words[at % 2], k=4))}/{at}" for at in range(400)]
+    known = [(url, bool(at % 2)) for at, url in enumerate(urls[:300])]
+    known += [(urls[0], True), (urls[1], None), (None, True)]
+    labels = with_clashing_columns(frame(spark, known, "url string, accepted boolean"))
+    judged = judge_urls(frame(spark, list(enumerate(urls))[300:], PAGES), [], labels=labels).collect()
+    assert len(judged) == 100 and all((row.verdict == "allow") == row.page_id % 2 for row in judged)
+
+
 @pytest.mark.parametrize("rules", [[], [Rule("block", "bad.test", "/")]])
 def test_without_examples_of_both_verdicts_other_urls_are_allowed(spark, rules):
     judged = judge_urls(frame(spark, [(1, "http://bad.test/"), (2, "http://bad.tests/")], PAGES), rules)
