@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm.expressions import let
 from lotwise.llm.hashing import hash_sample
 from lotwise.llm.rule_ensemble import RuleEnsemble
 from lotwise.llm.tables import whole_text
-from lotwise.storage import checkpoint
+from lotwise.storage import checkpoint, read_json, write_json
 
 
 def text_statistics(text: Column) -> Column:
@@ -69,6 +69,14 @@ class QualityClassifier:
         _, quality, *statistics = np.array(sorted(sample.collect()), float).reshape(-1, len(sample.columns)).T
         return cls(RuleEnsemble.fit(dict(zip(sample.columns[2:], statistics)), (quality > 0).astype(float)))
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the rules as one JSON file, to be reviewed, or to filter corpora that have no labels."""
+        write_json(spark, location, self.rules.describe())
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> QualityClassifier:
+        return cls(RuleEnsemble.from_description(read_json(spark, location)))
+
     def score(self) -> Column:
         """The chance that the column ``text`` is good. Null is scored as empty, and any length is read whole."""
         return let(text_statistics(whole_text()), self.rules.chance)

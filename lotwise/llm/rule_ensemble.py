@@ -73,6 +73,16 @@ class RuleEnsemble:
         terms = [F.when(_holds(rule, statistics), weight).otherwise(0.0) for rule, weight in self.weights.items()]
         return logistic(F.aggregate(F.array(F.lit(0.0), *terms), F.lit(self.bias), lambda total, term: total + term))
 
+    def describe(self) -> dict:
+        """The ensemble as plain values that JSON can hold."""
+        rules = [{"if": [each._asdict() for each in rule], "add": weight} for rule, weight in self.weights.items()]
+        return {"bias": self.bias, "rules": rules}
+
+    @classmethod
+    def from_description(cls, saved: dict) -> RuleEnsemble:
+        weights = {tuple(Condition(**each) for each in rule["if"]): rule["add"] for rule in saved["rules"]}
+        return cls(saved["bias"], weights)
+
     def __str__(self) -> str:
         ranked = sorted(self.weights.items(), key=lambda entry: -abs(entry[1]))
         lines = [f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in ranked]

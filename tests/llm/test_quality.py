@@ -79,6 +79,12 @@ def test_held_out_labels_change_no_rule(spark, tiny, tmp_path):
     assert jobs.fit_quality(spark, str(tmp_path)) == jobs.fit_quality(spark, tiny)
 
 
+def test_a_saved_classifier_is_loaded_with_the_same_rules(spark, tiny, tmp_path):
+    classifier, location = jobs.fit_quality(spark, tiny), str(tmp_path / "quality.json")
+    classifier.save(spark, location)
+    assert classifier.rules.weights and QualityClassifier.load(spark, location) == classifier
+
+
 def test_odd_rows_are_learnt_from_and_filtered(spark):
     draw = random.Random(0)
     docs = [(key, prose(draw, 40) + "." if key % 2 else "BUY!! " * key) for key in range(120)]
