@@ -37,3 +37,15 @@ def keeps_clashing_columns(rows: list) -> bool:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def after_executor_loss(rows: DataFrame) -> list:
+    """Collect rows, lose all shuffle files and cached blocks as a lost executor does, and get the same rows again."""
+    before, context = rows.collect(), rows.sparkSession.sparkContext
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after = rows.collect()
+    assert sorted(map(repr, after)) == sorted(map(repr, before))
+    return after

@@ -10,7 +10,7 @@ from lotwise.llm.components import connected_components
 from lotwise.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from lotwise.llm.lsh_forest import Forest
 from lotwise.llm.tiles import solve_tiles
-from tests.llm.support import frame, keeps_clashing_columns, prose, reworded, with_clashing_columns
+from tests.llm.support import after_executor_loss, frame, keeps_clashing_columns, prose, reworded, with_clashing_columns
 from tests.support import table_rows
 
 
@@ -91,7 +91,7 @@ def test_the_documents_kept_are_the_first_of_each_class_when_a_hot_group_is_cut_
 
 def test_the_job_equals_brute_force(spark, small):
     docs = [(row["doc_id"], row["text"]) for row in table_rows(small, "documents")]
-    assert Counter(map(tuple, jobs.similar_documents(spark, small).collect())) == brute_force(docs)
+    assert Counter(map(tuple, after_executor_loss(jobs.similar_documents(spark, small)))) == brute_force(docs)
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):

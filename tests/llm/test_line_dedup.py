@@ -7,7 +7,7 @@ import pytest
 
 from lotwise.llm import jobs
 from lotwise.llm.line_dedup import TemplateTree, drop_template_lines
-from tests.llm.support import frame, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.support import after_executor_loss, frame, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import table_rows
 
 
@@ -64,7 +64,7 @@ def test_templates_go_and_other_lines_stay_also_in_crowded_leaves(spark, tree, k
 
 def test_the_job_equals_brute_force(spark, small):
     texts = {row["doc_id"]: row["text"] for row in table_rows(small, "documents")}
-    rows = jobs.deduplicated_lines(spark, small).collect()
+    rows = after_executor_loss(jobs.deduplicated_lines(spark, small))
     assert {row.doc_id: row.text for row in rows} == brute_force(texts)
     assert all(bool(row.n_dropped) == (row.text != texts[row.doc_id]) for row in rows)
     assert 0 < sum(bool(row.n_dropped) for row in rows) < len(rows)

@@ -7,7 +7,7 @@ import pytest
 from lotwise.llm import jobs
 from lotwise.llm.hashing import permute
 from lotwise.llm.mixing import Mix, measure
-from tests.llm.support import frame, keeps_clashing_columns, with_clashing_columns
+from tests.llm.support import after_executor_loss, frame, keeps_clashing_columns, with_clashing_columns
 from tests.support import table_rows
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -51,7 +51,7 @@ def mix(docs) -> Mix:
 
 @pytest.fixture(scope="module")
 def usage(mix) -> list:
-    return mix.usage().collect()
+    return after_executor_loss(mix.usage())
 
 
 def test_every_source_gives_its_target(usage):

@@ -8,7 +8,7 @@ import pytest
 
 from lotwise.llm import jobs
 from lotwise.llm.url_filter import MarkovRatio, Rule, judge_urls
-from tests.llm.support import frame, plan_of, with_clashing_columns
+from tests.llm.support import after_executor_loss, frame, plan_of, with_clashing_columns
 
 PAGES = "page_id bigint, url string"
 
@@ -51,7 +51,7 @@ def log_likelihood(url: str, own: list[str], everything: list[str], order: int)
 def test_hosts_paths_and_longest_rules(spark):
     urls, verdicts = list(PARSED), {rule.host + rule.path: rule.verdict for rule in jobs.URL_RULES}
     pages = [*enumerate(urls), (0, urls[0]), (None, urls[0])]
-    rows = judge_urls(with_clashing_columns(frame(spark, pages, PAGES)), jobs.URL_RULES).collect()
+    rows = after_executor_loss(judge_urls(with_clashing_columns(frame(spark, pages, PAGES)), jobs.URL_RULES))
     assert Counter(row[:4] for row in rows) == Counter((page_id, *PARSED[url]) for page_id, url in pages)
     for row in rows:
         assert row.verdict == verdicts.get(row.rule, "allow" if row.allow_chance >= 0.5 else "block")
