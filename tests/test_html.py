@@ -69,3 +69,11 @@ def test_an_unreadable_page_gets_a_reason_and_the_others_go_on(spark):
     good, bad = sorted(pages.read_pages(given_pages, {"bold": pages.texts(Step("b"))}).collect())
     assert (good.bold, good.reason, bad.bold) == (["fine"], None, [])
     assert bad.reason.startswith("unreadable page")
+
+
+def test_long_pages_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    long_pages = session.range(0, 400, 1, 1).selectExpr("id AS fetch_id", "repeat(string(id % 10), 20000) AS html")
+    assert pages.read_pages(long_pages, {"bold": pages.texts(Step("b"))}).count() == 400
+    firsts = long_pages.mapInArrow(lambda batches: (batch.slice(0, 1) for batch in batches), long_pages.schema)
+    assert firsts.count() >= 7
