@@ -53,3 +53,11 @@ def test_latent_points_are_not_shuffled(spark, vectors, configure):
     before = shuffled_bytes(spark)
     assert fit_latent_space(vectors(), 100).points.count() == TITLES
     assert shuffled_bytes(spark) - before < TITLES * 100 * 8
+
+
+def test_grouping_stores_no_copy_of_wide_points(spark, vectors):
+    points = spark.range(2000).selectExpr("id", "transform(sequence(1, 50), at -> hash(id, at) / 2e9) AS coordinates")
+    before = checkpoint_files(spark)
+    grouped = ward_groups(points, 4, pieces=16)
+    assert grouped.select("group").distinct().count() == 4
+    assert sum(file.stat().st_size for file in checkpoint_files(spark) - before) < 2000 * 50 * 8
