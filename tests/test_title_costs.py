@@ -55,6 +55,14 @@ def test_latent_points_are_not_shuffled(spark, vectors, configure):
     assert shuffled_bytes(spark) - before < TITLES * 100 * 8
 
 
+def test_k_means_shuffles_less_than_one_distance_per_title_and_centre(spark, vectors, configure):
+    configure("spark.lotwise.broadcastBytes", 0)
+    centres, _ = fit_kmeans(vectors().where("id < 300"), 50)
+    given, before = vectors().checkpoint(), shuffled_bytes(spark)
+    assert len(centres.nearest(given).collect()) == TITLES
+    assert shuffled_bytes(spark) - before < TITLES * 50 * 8
+
+
 def test_grouping_stores_no_copy_of_wide_points(spark, vectors):
     points = spark.range(2000).selectExpr("id", "transform(sequence(1, 50), at -> hash(id, at) / 2e9) AS coordinates")
     before = checkpoint_files(spark)
