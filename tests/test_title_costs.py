@@ -69,3 +69,9 @@ def test_grouping_stores_no_copy_of_wide_points(spark, vectors):
     grouped = ward_groups(points, 4, pieces=16)
     assert grouped.select("group").distinct().count() == 4
     assert sum(file.stat().st_size for file in checkpoint_files(spark) - before) < 2000 * 50 * 8
+
+
+def test_no_task_weighs_much_more_than_its_share_of_titles(vectors, monkeypatch):
+    monkeypatch.setattr(tfidf, "_MAX_TITLES_PER_TASK", 300)
+    by_task = vectors().groupBy(F.spark_partition_id()).agg(F.count_distinct("id").alias("titles")).collect()
+    assert sum(row.titles for row in by_task) == TITLES and max(row.titles for row in by_task) < 400
