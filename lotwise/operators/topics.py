@@ -9,14 +9,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.clustering import ward_groups
-from lotwise.operators.joins import fits_broadcast, lookup
 from lotwise.operators.latent import fit_latent_space
-from lotwise.session import ship_package
+from lotwise.operators.title_matrix import TitleBlock, TitleMatrix, as_lists
 from lotwise.storage import checkpoint
 
 _PASSES, _STEPS_PER_TITLE = 10, 20
@@ -26,36 +24,27 @@ _FIXED_POINT = float(1 << 24)
 
 def topic_mixtures(vectors: DataFrame, topics: int) -> DataFrame:
     """Per ``id``, its shares of the topics as ``coordinates``; equal shares without terms."""
-    ship_package(vectors.sparkSession)
-    vectors = checkpoint(vectors.select("id", "term", "weight"))
-    entries = vectors.dropna()
-    uniform = F.array_repeat(F.lit(1 / topics), topics)
-    counted = vectors.groupBy("id").agg(F.count("term").alias("terms"))
-    wordless = counted.where("terms = 0").select("id", uniform.alias("coordinates"))
-    if entries.isEmpty():
-        return wordless
-    parts, small = _first_parts(entries, topics), None
+    matrix = TitleMatrix.of(vectors)
+    if not matrix.blocks.values().map(lambda block: len(block.terms)).sum():
+        return vectors.select("id").distinct().withColumn("coordinates", F.array_repeat(F.lit(1 / topics), topics))
+    parts = _first_parts(matrix.worded(), topics)
     for _ in range(_PASSES):
-        weights = checkpoint(parts.groupBy("term").agg(F.count("*").alias("titles"), _sums("parts", topics)))
-        totals = np.array(weights.agg(_sums("weights", topics)).first()[0])
-        small = fits_broadcast(weights) if small is None else small
-        known = lookup(entries, weights, "term", small=small, counts="titles")
-        titles = known.groupBy("id").agg(F.expr("sort_array(collect_list(struct(term, weight, weights))) AS entries"))
-        schema = "id bigint, coordinates array<double>, terms array<struct<term: string, parts: array<double>>>"
-        inferred = titles.mapInArrow(partial(_infer, totals + weights.count() / topics), schema)
-        parts = inferred.select(F.inline("terms"))
-    return checkpoint(inferred.select("id", "coordinates").union(wordless))
-
-
-def _first_parts(entries: DataFrame, topics: int) -> DataFrame:
+        weights = checkpoint(parts.groupBy("term").agg(_sums("parts", topics)))
+        sums, terms = weights.agg(_sums("weights", topics), F.count("*")).first()
+        blocks, totals = matrix.beside((weights, topics)), np.array(sums) + terms / topics
+        parts = matrix.rows(blocks, partial(_parts_by_term, totals), "term string, parts array<double>")
+    return checkpoint(matrix.rows(blocks, partial(_shares, totals), f"{matrix.id_field}, coordinates array<double>"))
+
+
+def _first_parts(matrix: TitleMatrix, topics: int) -> DataFrame:
     """Start each topic from titles of similar latent direction. From noise, titles this short stay where they are."""
-    points = fit_latent_space(entries, topics).points
+    points = fit_latent_space(matrix, topics).points
     length = F.sqrt(F.aggregate("coordinates", F.lit(1e-18), lambda total, x: total + x * x))
     direction = F.transform("coordinates", lambda x: F.round(x / F.col("length"), 6))
-    directions = checkpoint(points.withColumn("length", length)).select("id", direction.alias("coordinates"))
-    groups = ward_groups(directions, topics)
-    own_topic = F.expr(f"transform(sequence(0, {topics - 1}), at -> IF(at = group, weight, 0D))")
-    return entries.join(groups, "id").select("term", own_topic.alias("parts"))
+    directions = checkpoint(points.withColumn("length", length).select("id", "length", direction.alias("coordinates")))
+    groups = ward_groups(directions, topics).selectExpr("id", "group AS label")
+    own_topic = F.array(*(F.expr(f"IF(label = {topic}, weight, 0D)") for topic in range(topics)))
+    return matrix.entries(groups).select("term", own_topic.alias("parts"))
 
 
 def _sums(column: str, topics: int) -> Column:
@@ -63,26 +52,33 @@ def _sums(column: str, topics: int) -> Column:
     return F.expr(f"array({', '.join(sums)})").alias("weights")
 
 
-def _infer(totals: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each title's shares of the topics, and how the weight of each of its terms divides among them."""
-    prior = 1 / len(totals)
+def _parts_by_term(totals: np.ndarray, block: TitleBlock, weights: np.ndarray) -> Iterator[dict]:
+    sums = np.zeros(weights.T.shape)
+    for titles, _, parts in _infer(totals, block, weights):
+        for total, part in zip(sums, np.rint(parts * _FIXED_POINT).T):
+            total += np.bincount(titles.columns, part, len(total))
+    yield {"term": block.terms, "parts": as_lists(sums.T / _FIXED_POINT)}
 
-    def lists(matrix: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * len(totals), matrix.ravel())
 
-    for batch in filter(len, batches):
-        terms, weight, weights = batch["entries"].flatten().flatten()
-        lengths = batch["entries"].value_lengths().to_numpy()
-        bounds = np.append(0, lengths.cumsum())
-        likelihood = np.exp(_digamma(weights.flatten().to_numpy().reshape(len(terms), -1) + prior) - _digamma(totals))
-        mixtures = np.ones((len(batch), len(totals)))
+def _shares(totals: np.ndarray, block: TitleBlock, weights: np.ndarray) -> Iterator[dict]:
+    for titles, mixtures, _ in _infer(totals, block, weights):
+        shares = np.full((len(titles.ids), len(totals)), 1 / len(totals))
+        shares[titles.lengths > 0] = mixtures / mixtures.sum(axis=1, keepdims=True)
+        yield {"id": titles.ids, "coordinates": as_lists(shares)}
+
+
+def _infer(totals: np.ndarray, block: TitleBlock, weights: np.ndarray) -> Iterator[tuple]:
+    """Slices of titles, the mixtures of those with terms, and how each entry's weight divides among the topics."""
+    prior = 1 / len(totals)
+    by_term = np.exp(_digamma(weights + prior) - _digamma(totals))
+    for titles in block.slices():
+        lengths, likelihood = titles.lengths[titles.lengths > 0], by_term[titles.columns]
+        starts, mixtures = lengths.cumsum() - lengths, np.ones((len(lengths), len(totals)))
         for _ in range(_STEPS_PER_TITLE):
             parts = likelihood * np.exp(_digamma(mixtures)).repeat(lengths, axis=0)
-            parts *= (weight.to_numpy() / parts.sum(axis=1))[:, None]
-            mixtures = prior + np.add.reduceat(parts, bounds[:-1])
-        divided = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([terms, lists(parts)], ["term", "parts"]))
-        shares = lists(mixtures / mixtures.sum(axis=1, keepdims=True))
-        yield pa.record_batch({"id": batch["id"], "coordinates": shares, "terms": divided})
+            parts *= (titles.weights / parts.sum(axis=1))[:, None]
+            mixtures = prior + np.add.reduceat(parts, starts)
+        yield titles, mixtures, parts
 
 
 def _digamma(x: np.ndarray) -> np.ndarray:

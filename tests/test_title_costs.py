@@ -71,6 +71,18 @@ def test_grouping_stores_no_copy_of_wide_points(spark, vectors):
     assert sum(file.stat().st_size for file in checkpoint_files(spark) - before) < 2000 * 50 * 8
 
 
+def test_a_further_topic_pass_does_not_shuffle_the_entries(spark, vectors, configure, monkeypatch):
+    configure("spark.lotwise.broadcastBytes", 0)
+    monkeypatch.setattr("lotwise.operators.latent._MAX_ITERATIONS", 1)
+    given, costs = vectors(), []
+    for passes in (1, 2):
+        monkeypatch.setattr("lotwise.operators.topics._PASSES", passes)
+        before = shuffled_bytes(spark)
+        assert topic_mixtures(given, 3).count() == TITLES
+        costs.append(shuffled_bytes(spark) - before)
+    assert costs[1] - costs[0] < TITLES * WORDS * 2
+
+
 def test_no_task_weighs_much_more_than_its_share_of_titles(vectors, monkeypatch):
     monkeypatch.setattr(tfidf, "_MAX_TITLES_PER_TASK", 300)
     by_task = vectors().groupBy(F.spark_partition_id()).agg(F.count_distinct("id").alias("titles")).collect()
