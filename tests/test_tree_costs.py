@@ -27,6 +27,19 @@ def binned_rows(count: int) -> Rows:
     return Rows(bins, np.rint(draw.normal(bins[:, 3], 30) * 1000), draw.integers(1, 4, count).astype(np.uint8))
 
 
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(12, 3, 9, feature_share=0.6, huber_threshold=4e4)])
+def test_splits_from_rows_equal_those_from_histograms(settings):
+    rows, tree = binned_rows(6000), trees.seedling()
+    while (tree["state"] == trees.OPEN).any():
+        at = trees.descend(tree, rows.bins)
+        assert np.array_equal(at, trees.descend(tree, rows.bins, np.zeros(len(at), np.intp)))
+        active = np.flatnonzero(tree["state"][at] == trees.OPEN)
+        direct = trees.apply_splits(tree, trees.splits_of_rows(tree, rows.take(active), at[active], settings), settings)
+        splits = trees.best_splits(tree, trees.split_histogram(tree, rows, at, settings), settings)
+        tree = trees.apply_splits(tree, splits, settings)
+        assert np.array_equal(direct, tree)
+
+
 def test_a_forest_is_stored_in_a_quarter_of_its_size_and_plain_nodes_stay_readable(data):
     stored = RandomForest(trees=2).fit(data).pieces.orderBy(F.length("nodes").desc()).first().nodes
     nodes = unpack_nodes(stored)
