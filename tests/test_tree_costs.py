@@ -64,3 +64,11 @@ def states_after(data, fits, monkeypatch) -> tuple[list, list]:
     states, leave = [], Evolving.__exit__
     monkeypatch.setattr(Evolving, "__exit__", lambda self, *_: states.extend(self.blocks.collect()) or leave(self))
     return boost(data, fits, 2, keep=range(len(fits))).models, list(states)
+
+
+def test_many_fits_are_divided_by_fit_and_keep_four_bytes_per_residual(spark, monkeypatch):
+    monkeypatch.setattr("lotwise.models.training_set._MAX_BLOCK_RESIDUALS", 9000)
+    fits = [Fit(replace(ROBUST, tree=TreeSettings(2)), Selection(1000 * size)) for size in range(1, 9)]
+    _, states = states_after(training(spark, make_rows(9000, seed=4)), fits, monkeypatch)
+    assert min(len(state.block.ids) for state in states) > 4000
+    assert sum(each.nbytes for state in states for each in state.residuals.values()) == 4 * 9000 * len(fits)
