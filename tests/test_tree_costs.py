@@ -72,3 +72,11 @@ def test_many_fits_are_divided_by_fit_and_keep_four_bytes_per_residual(spark, mo
     _, states = states_after(training(spark, make_rows(9000, seed=4)), fits, monkeypatch)
     assert min(len(state.block.ids) for state in states) > 4000
     assert sum(each.nbytes for state in states for each in state.residuals.values()) == 4 * 9000 * len(fits)
+
+
+def test_boosting_leaves_the_rows_of_a_large_table_where_they_are(data, monkeypatch):
+    learner = replace(ROBUST, iterations=1)
+    expected = learner.fit(data).predict_matrix(MATRIX)
+    monkeypatch.setattr(boosting, "_MOST_SHUFFLED_ROWS", len(ROWS) - 1)
+    monkeypatch.setattr(growth, "grow_branches", lambda *_: pytest.fail("rows were shuffled"))
+    assert np.array_equal(learner.fit(data).predict_matrix(MATRIX), expected)
