@@ -74,6 +74,15 @@ def test_many_fits_are_divided_by_fit_and_keep_four_bytes_per_residual(spark, mo
     assert sum(each.nbytes for state in states for each in state.residuals.values()) == 4 * 9000 * len(fits)
 
 
+def test_fits_share_their_work_only_while_their_trees_are_equal(data, monkeypatch):
+    sizes = (5, 4), (5, 10), (120, 10)
+    learners = [replace(ROBUST, tree=TreeSettings(3, *least), iterations=2, branch_rows=0) for least in sizes]
+    models, states = states_after(data, [Fit(each, data.everything) for each in learners], monkeypatch)
+    assert all(set(state.residuals) == {0, 2} for state in states)
+    for learner, model in zip(learners, models):
+        assert np.array_equal(model.predict_matrix(MATRIX), learner.fit(data).predict_matrix(MATRIX))
+
+
 def test_boosting_leaves_the_rows_of_a_large_table_where_they_are(data, monkeypatch):
     learner = replace(ROBUST, iterations=1)
     expected = learner.fit(data).predict_matrix(MATRIX)
