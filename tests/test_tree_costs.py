@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from lotwise.models import boosting, growth, trees
 from lotwise.models.boosting import Fit, boost
+from lotwise.models.compression import Compressed
 from lotwise.models.forest import RandomForest
+from lotwise.models.histograms import Histogram, decide_on_histograms
 from lotwise.models.packing import pack_nodes, unpack_nodes
 from lotwise.models.training_set import Evolving
 from lotwise.models.trees import Rows, TreeSettings
 from lotwise.operators.splits import Selection
+from lotwise.session import ship_package
+from tests.test_title_costs import shuffled_bytes
 from tests.test_trees import MATRIX, ROBUST, ROWS, make_rows, predictions, training
 
 
@@ -89,3 +93,33 @@ def test_boosting_leaves_the_rows_of_a_large_table_where_they_are(data, monkeypa
     monkeypatch.setattr(boosting, "_MOST_SHUFFLED_ROWS", len(ROWS) - 1)
     monkeypatch.setattr(growth, "grow_branches", lambda *_: pytest.fail("rows were shuffled"))
     assert np.array_equal(learner.fit(data).predict_matrix(MATRIX), expected)
+
+
+@pytest.mark.parametrize(
+    "array",
+    [
+        np.array([-0.0, 0.1, 2.0**80, np.nan, -np.inf]),
+        np.arange(600, dtype=np.uint16).reshape(3, -1).T,
+        np.arange(-9, 9)[::2],
+        np.ones(1, np.uint8),
+        np.zeros((0, 4), np.uint8),
+    ],
+)
+def test_compression_keeps_every_bit(array):
+    back = Compressed.of(array).array()
+    assert (back.dtype, back.shape, back.tobytes()) == (array.dtype, array.shape, array.tobytes())
+
+
+def test_a_histogram_cell_is_shuffled_in_under_six_bytes(spark):
+    width, nodes, blocks = 512, 128, 3
+
+    def count(block: int) -> list[tuple[int, Histogram]]:
+        draw, cells = np.random.default_rng(block), width * nodes
+        weights, totals = draw.integers(1, 20, cells).astype(float), np.rint(draw.normal(0, 1e5, cells))
+        return [(0, Histogram(width, np.arange(cells), weights, totals))]
+
+    ship_package(spark)
+    before, numbers = shuffled_bytes(spark), spark.sparkContext.range(blocks, numSlices=blocks)
+    summed = decide_on_histograms(numbers, count, lambda _, sums: sums.totals, nodes)
+    assert np.array_equal(summed[0], sum(count(block)[0][1].totals for block in range(blocks)))
+    assert shuffled_bytes(spark) - before < 6 * width * nodes * blocks
