@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotwise.models import boosting, growth, trees
+from lotwise.models import adaboost, boosting, growth, trees
 from lotwise.models.boosting import Fit, boost
 from lotwise.models.compression import Compressed
 from lotwise.models.forest import RandomForest
@@ -123,3 +123,39 @@ def test_a_histogram_cell_is_shuffled_in_under_six_bytes(spark):
     summed = decide_on_histograms(numbers, count, lambda _, sums: sums.totals, nodes)
     assert np.array_equal(summed[0], sum(count(block)[0][1].totals for block in range(blocks)))
     assert shuffled_bytes(spark) - before < 6 * width * nodes * blocks
+
+
+def test_a_forest_shuffles_under_four_bytes_per_row_and_tree(spark):
+    large, forest = training(spark, make_rows(6000, seed=5)), RandomForest(trees=60, tree=TreeSettings(max_depth=3))
+    large.grid(forest.tree.bins)
+    before = shuffled_bytes(spark)
+    assert forest.fit(large).pieces.where("node > 0").count() == 2 * forest.trees
+    assert shuffled_bytes(spark) - before < 4 * large.count * forest.trees
+
+
+@pytest.mark.parametrize(("rate", "most_passes"), [(0.001, 7), (1.0, 12)])
+def test_adaboost_counts_all_levels_in_one_pass_and_finds_the_same_trees(data, monkeypatch, rate, most_passes):
+    learner, passes = adaboost.AdaBoost(iterations=4, rate=rate, tree_depth=3), []
+    monkeypatch.setattr(growth, "decide_on_histograms", lambda *given: passes.append(1) or decide_on_histograms(*given))
+    model = learner.fit(data)
+    assert len(model.members) == 4 and len(passes) <= most_passes
+
+    def level_by_level(blocks, sample, settings, _):
+        return [growth.grow_trees(blocks, sample, {0: settings}, branch_rows=0)[0]]
+
+    monkeypatch.setattr(adaboost, "grow_like", level_by_level)
+    assert model.describe() == learner.fit(data).describe()
+
+
+@pytest.mark.parametrize(("rows", "batches"), [(300_000, 1), (5_000_000, 10)])
+def test_a_batch_holds_as_many_fits_as_its_residuals_allow(data, monkeypatch, rows, batches):
+    fits, sizes = [Fit(replace(ROBUST, tree=TreeSettings(3)), Selection(size)) for size in range(1000)], []
+
+    def note_size(_, batch, iterations, measure):
+        sizes.append(len(batch))
+        return boosting.Boosted([], {iterations: batch})
+
+    monkeypatch.setattr(data, "count", rows)
+    monkeypatch.setattr(boosting, "boost", note_size)
+    assert boosting.staged_errors(data, fits, [2]) == {2: fits}
+    assert len(sizes) == batches
