@@ -16,7 +16,7 @@ from lotwise.models.training_set import Evolving
 from lotwise.models.trees import Rows, TreeSettings
 from lotwise.operators.splits import Selection
 from lotwise.session import ship_package
-from tests.test_title_costs import shuffled_bytes
+from tests.test_title_costs import checkpoint_files, shuffled_bytes
 from tests.test_trees import MATRIX, ROBUST, ROWS, make_rows, predictions, training
 
 
@@ -159,3 +159,18 @@ def test_a_batch_holds_as_many_fits_as_its_residuals_allow(data, monkeypatch, ro
     monkeypatch.setattr(boosting, "boost", note_size)
     assert boosting.staged_errors(data, fits, [2]) == {2: fits}
     assert len(sizes) == batches
+
+
+def test_evolving_blocks_keep_two_checkpoints_at_most_and_spare_those_of_others(spark):
+    given = spark.sparkContext.parallelize([0], 1)
+    given.checkpoint()
+    given.count()
+    before = checkpoint_files(spark)
+    with Evolving(given, every=2) as evolving:
+        for step in range(9):
+            assert evolving.blocks.collect() == [step]
+            assert 1 <= len(checkpoint_files(spark) - before) <= 2
+            evolving.blocks.unpersist(blocking=True)
+            evolving.advance(lambda number: number + 1)
+    assert not checkpoint_files(spark) - before
+    assert given.collect() == [0]
