@@ -1,13 +1,23 @@
 """Long jobs must give back the disk of every step that they are done with."""
 
 import hashlib
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from lotwise.models.trees import TreeSettings
 from lotwise.operators.splits import split_holdout
 from lotwise.storage import Scratch, checkpoint
 from tests.test_title_costs import checkpoint_files
+from tests.test_trees import ROBUST, ROWS, training
+
+
+@pytest.fixture(scope="module")
+def data(spark):
+    rows = training(spark, ROWS)
+    rows.grid(TreeSettings.bins)
+    return rows
 
 
 def live_shuffles(spark) -> set[str]:
@@ -38,3 +48,10 @@ def test_scratch_drops_its_own_checkpoints_and_no_others(spark):
         with pytest.raises(KeyError):
             scratch.drop(given)
     assert not checkpoint_files(spark) - files and given.count() == 5
+
+
+@pytest.mark.parametrize("branch_rows", [0, len(ROWS)])
+def test_boosting_leaves_no_shuffle_behind(spark, data, branch_rows):
+    before = live_shuffles(spark)
+    model = replace(ROBUST, tree=TreeSettings(7), iterations=1, branch_rows=branch_rows).fit(data)
+    assert len(model.trees[1]) > 64 and not live_shuffles(spark) - before
