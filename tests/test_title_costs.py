@@ -87,3 +87,17 @@ def test_no_task_weighs_much_more_than_its_share_of_titles(vectors, monkeypatch)
     monkeypatch.setattr(tfidf, "_MAX_TITLES_PER_TASK", 300)
     by_task = vectors().groupBy(F.spark_partition_id()).agg(F.count_distinct("id").alias("titles")).collect()
     assert sum(row.titles for row in by_task) == TITLES and max(row.titles for row in by_task) < 400
+
+
+def test_a_further_k_means_step_shuffles_and_leaves_nothing_per_title(spark, monkeypatch):
+    titles = 40_000
+    given = spark.range(titles).selectExpr("id", "concat('w', pmod(hash(id), 30)) AS term", "1D AS weight")
+    matrix, costs = TitleMatrix.of(given), []
+    monkeypatch.setattr("lotwise.operators.clustering._SETTLED_SHARE", -1)
+    for steps in (1, 3):
+        monkeypatch.setattr("lotwise.operators.clustering._MAX_EXACT_STEPS", steps)
+        before, files = shuffled_bytes(spark), checkpoint_files(spark)
+        _, members = fit_kmeans(matrix, 5)
+        costs.append((shuffled_bytes(spark) - before, len(checkpoint_files(spark) - files)))
+        assert members.count() == titles
+    assert costs[1][0] - costs[0][0] < 2 * titles and costs[1][1] <= costs[0][1] + 1
