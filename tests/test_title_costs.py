@@ -13,6 +13,7 @@ from lotwise.operators.latent import fit_latent_space
 from lotwise.operators.tfidf import Vocabulary
 from lotwise.operators.title_matrix import TitleMatrix, as_lists
 from lotwise.operators.topics import topic_mixtures
+from lotwise.storage import Scratch
 
 TITLES, WORDS = 6000, 8
 
@@ -101,3 +102,22 @@ def test_a_further_k_means_step_shuffles_and_leaves_nothing_per_title(spark, mon
         costs.append((shuffled_bytes(spark) - before, len(checkpoint_files(spark) - files)))
         assert members.count() == titles
     assert costs[1][0] - costs[0][0] < 2 * titles and costs[1][1] <= costs[0][1] + 1
+
+
+def test_blocks_of_whole_titles_equal_those_of_their_entries_for_half_the_shuffle(spark):
+    def entries(matrix: TitleMatrix) -> dict:
+        found = {}
+        for block in matrix.blocks.values().collect():
+            pairs = iter(zip(block.terms.take(block.columns).to_pylist(), block.weights.tolist()))
+            found |= {each: [next(pairs) for _ in range(n)] for each, n in zip(block.ids.to_pylist(), block.lengths)}
+        return found
+
+    words = ", ".join(f"concat('w', pmod(hash(id, {place}), 150))" for place in range(WORDS))
+    odd = [(-1, None), (-2, ""), (-3, "w1 W1"), (-4, "été w2 zz"), (-4, "w2"), (None, "w3"), (-5, "w4 w5 " * 300)]
+    plain = spark.range(TITLES).selectExpr("id", f"concat_ws(' ', {words}) AS name")
+    titles = plain.union(spark.createDataFrame(odd, "id bigint, name string"))
+    vocabulary, start = Vocabulary.fit(titles, spark.sql("SELECT 'w1' AS word")), shuffled_bytes(spark)
+    expected, between = entries(TitleMatrix.of(vocabulary.transform(titles))), shuffled_bytes(spark)
+    with Scratch() as scratch:
+        assert entries(vocabulary.matrix(titles, scratch)) == expected
+    assert shuffled_bytes(spark) - between < (between - start) / 2
