@@ -9,7 +9,7 @@ from lotwise.models.price_model import screened
 from lotwise.plans.pricing import MODEL_FOLDER, saved_model
 from lotwise.sources.outputs import Output
 from lotwise.sources.tables import stream_table
-from lotwise.storage import checkpoint, exists
+from lotwise.storage import Scratch, exists
 from lotwise.streaming.running import run_stream
 
 ANSWER = {"request_id": "bigint", "rejected": "boolean", "predicted_log": "double", "predicted_price": "double"}
@@ -35,7 +35,8 @@ def stream_price_requests(
     def answer(batch: DataFrame, _: int) -> None:
         requests = screened(batch)
         out.append_table("rejected_requests", requests.where(F.col("reason").isNotNull()), ["request_id"])
-        out.append_table("answers", checkpoint(price_model.answer(requests)), ["request_id"])
+        with Scratch() as scratch:
+            out.append_table("answers", scratch.keep(price_model.answer(requests)), ["request_id"])
 
     arriving = stream_table(spark, source, "price_requests", files_per_batch)
     run_stream(arriving, answer, out, "requests", every)

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from lotwise.models.price_model import screened
 from lotwise.models.trees import TreeSettings
 from lotwise.operators.splits import split_holdout
+from lotwise.operators.targets import NUMERIC_FEATURES
 from lotwise.storage import Scratch, checkpoint
 from tests.test_title_costs import checkpoint_files
 from tests.test_trees import ROBUST, ROWS, training
@@ -55,3 +57,10 @@ def test_boosting_leaves_no_shuffle_behind(spark, data, branch_rows):
     before = live_shuffles(spark)
     model = replace(ROBUST, tree=TreeSettings(7), iterations=1, branch_rows=branch_rows).fit(data)
     assert len(model.trees[1]) > 64 and not live_shuffles(spark) - before
+
+
+def test_screening_requests_leaves_no_shuffle_behind(spark):
+    numbers = (f"1 AS {name}" for name in NUMERIC_FEATURES)
+    requests = spark.range(40).selectExpr("id % 20 AS request_id", "'red hat' AS name", *numbers)
+    before = live_shuffles(spark)
+    assert len(screened(requests).collect()) == 20 and not live_shuffles(spark) - before
