@@ -4,15 +4,17 @@ import hashlib
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from lotwise.models import forest
 from lotwise.models.price_model import screened
 from lotwise.models.trees import TreeSettings
 from lotwise.operators.splits import split_holdout
 from lotwise.operators.targets import NUMERIC_FEATURES
 from lotwise.storage import Scratch, checkpoint
 from tests.test_title_costs import checkpoint_files
-from tests.test_trees import ROBUST, ROWS, training
+from tests.test_trees import ROBUST, ROWS, predictions, training
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,12 @@ def test_screening_requests_leaves_no_shuffle_behind(spark):
     requests = spark.range(40).selectExpr("id % 20 AS request_id", "'red hat' AS name", *numbers)
     before = live_shuffles(spark)
     assert len(screened(requests).collect()) == 20 and not live_shuffles(spark) - before
+
+
+def test_a_forest_frees_the_samples_of_each_batch_and_grows_the_same_trees(spark, data, monkeypatch):
+    learner, left, grow = forest.RandomForest(trees=4), [], forest.grow_branches
+    expected, before = sorted(learner.fit(data).pieces.collect()), live_shuffles(spark)
+    monkeypatch.setattr(forest, "_ROWS_PER_BATCH", 2 * data.count)
+    monkeypatch.setattr(forest, "grow_branches", lambda *given: left.append(live_shuffles(spark)) or grow(*given))
+    assert sorted(learner.fit(data).pieces.collect()) == expected
+    assert len(left) == 2 and left[1] <= left[0] and not live_shuffles(spark) - before
