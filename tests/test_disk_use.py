@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.models import forest
 from lotwise.models.price_model import screened
@@ -75,3 +76,14 @@ def test_a_forest_frees_the_samples_of_each_batch_and_grows_the_same_trees(spark
     monkeypatch.setattr(forest, "grow_branches", lambda *given: left.append(live_shuffles(spark)) or grow(*given))
     assert sorted(learner.fit(data).pieces.collect()) == expected
     assert len(left) == 2 and left[1] <= left[0] and not live_shuffles(spark) - before
+
+
+def test_a_large_forest_votes_in_turns_that_each_free_their_shuffles(spark, data, configure, monkeypatch):
+    model, left, votes = forest.RandomForest(trees=3).fit(data), [], forest.Forest._batch_votes
+    expected = predictions(model, data.rows)
+    largest = max(total for _, total in model.pieces.groupBy("tree").agg(F.sum(F.length("nodes"))).collect())
+    configure("spark.lotwise.broadcastBytes", largest)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(forest.Forest, "_batch_votes", lambda *each: left.append(live_shuffles(spark)) or votes(*each))
+    assert np.array_equal(predictions(model, data.rows), expected)
+    assert len(left) == 2 and left[1] <= left[0]
