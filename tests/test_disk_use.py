@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.models import forest
+from lotwise.models.catalog import load_model
 from lotwise.models.price_model import screened
 from lotwise.models.trees import TreeSettings
 from lotwise.operators.splits import split_holdout
@@ -87,3 +88,13 @@ def test_a_large_forest_votes_in_turns_that_each_free_their_shuffles(spark, data
     monkeypatch.setattr(forest.Forest, "_batch_votes", lambda *each: left.append(live_shuffles(spark)) or votes(*each))
     assert np.array_equal(predictions(model, data.rows), expected)
     assert len(left) == 2 and left[1] <= left[0]
+
+
+def test_a_moved_forest_replaces_an_earlier_one_and_is_stored_once(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "_ROWS_PER_BATCH", data.count)
+    files, model = checkpoint_files(spark), forest.RandomForest(trees=2).fit(data)
+    expected = sorted(model.pieces.collect())
+    model.save(spark, str(tmp_path))
+    moved = model.move_to(spark, str(tmp_path))
+    assert not checkpoint_files(spark) - files
+    assert sorted(moved.pieces.collect()) == sorted(load_model(spark, str(tmp_path)).pieces.collect()) == expected
