@@ -12,6 +12,7 @@ from lotwise.models import forest
 from lotwise.models.catalog import load_model
 from lotwise.models.price_model import screened
 from lotwise.models.trees import TreeSettings
+from lotwise.operators import latent
 from lotwise.operators.splits import split_holdout
 from lotwise.operators.targets import NUMERIC_FEATURES
 from lotwise.storage import Scratch, checkpoint
@@ -98,3 +99,18 @@ def test_a_moved_forest_replaces_an_earlier_one_and_is_stored_once(spark, data,
     moved = model.move_to(spark, str(tmp_path))
     assert not checkpoint_files(spark) - files
     assert sorted(moved.pieces.collect()) == sorted(load_model(spark, str(tmp_path)).pieces.collect()) == expected
+
+
+def test_a_further_latent_iteration_leaves_no_more_on_disk(spark, monkeypatch):
+    entries = spark.range(900).selectExpr("div(id, 3) AS id", "concat(id % 3, '_', hash(id) % 9) AS term", ".5D weight")
+    left, best_within = [], latent._best_within
+
+    def noted(*given):
+        left.append({file.parent for file in checkpoint_files(spark)})
+        return best_within(*given)
+
+    monkeypatch.setattr(latent, "_best_within", noted)
+    monkeypatch.setattr(latent, "_SETTLED_CHANGE", 0)
+    monkeypatch.setattr(latent, "_MAX_ITERATIONS", 3)
+    assert latent.fit_latent_space(entries, 2).points.count() == 300
+    assert len(left) == 4 and len(left[3] - left[1]) == 1

@@ -121,3 +121,10 @@ def test_blocks_of_whole_titles_equal_those_of_their_entries_for_half_the_shuffl
     with Scratch() as scratch:
         assert entries(vocabulary.matrix(titles, scratch)) == expected
     assert shuffled_bytes(spark) - between < (between - start) / 2
+
+
+def test_grouping_shuffles_wide_points_only_once(spark):
+    points = spark.range(8000).selectExpr("id", "transform(sequence(1, 50), at -> hash(id, at) / 2e9) AS coordinates")
+    before = shuffled_bytes(spark)
+    ward_groups(points, 2, pieces=4)
+    assert shuffled_bytes(spark) - before < 1.5 * 8000 * 50 * 8
