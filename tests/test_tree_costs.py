@@ -174,3 +174,46 @@ def test_evolving_blocks_keep_two_checkpoints_at_most_and_spare_those_of_others(
             evolving.advance(lambda number: number + 1)
     assert not checkpoint_files(spark) - before
     assert given.collect() == [0]
+
+
+def test_fits_of_one_draw_share_their_mask_and_their_sample(data, monkeypatch):
+    fits = [Fit(replace(ROBUST, tree=TreeSettings(2), rate=rate), data.everything) for rate in (0.1, 0.5)]
+    _, states = states_after(data, [*fits, Fit(fits[0].settings, Selection(300))], monkeypatch)
+    for state in states:
+        assert state.drawn[0] is state.drawn[1] is not state.drawn[2]
+        first, second, other = (boosting._sample(range(3), state, model) for model in range(3))
+        assert first.bins is second.bins and not np.array_equal(first.target, second.target)
+        assert np.array_equal(other.bins, state.block.features[state.drawn[2]])
+
+
+def test_limits_that_forbid_no_best_split_cost_no_further_search(data, monkeypatch):
+    calls = []
+    for name in ("best_splits", "apply_splits"):
+        monkeypatch.setattr(trees, name, lambda *given, work=getattr(trees, name): calls.append(1) or work(*given))
+    learners = [replace(ROBUST, tree=TreeSettings(1, min_leaf)) for min_leaf in range(1, 10)]
+    boost(data, [Fit(each, data.everything) for each in learners], 1)
+    assert len(calls) == 2
+
+
+def test_splits_found_for_many_limits_at_once_equal_those_found_for_each():
+    rows, tree = binned_rows(3000), trees.seedling()
+    variants = [TreeSettings(8, min_leaf, min_split) for min_split in (80, 2, 200) for min_leaf in (1, 30, 5)]
+    while (tree["state"] == trees.OPEN).any():
+        histogram = trees.split_histogram(tree, rows, trees.descend(tree, rows.bins), variants[0])
+        columns = trees.best_splits_each(tree, histogram, variants).T
+        assert np.array_equal(columns, [trees.best_splits(tree, histogram, each) for each in variants])
+        tree = trees.apply_splits(tree, columns[0], variants[0])
+
+
+def test_many_tiles_share_few_tasks(spark, data, monkeypatch):
+    fits, tasks = [Fit(ROBUST, Selection(25 * size)) for size in range(1, 25)], []
+    expected, leave = boost(data, fits, 0, measure=[0]).errors, Evolving.__exit__
+
+    def note_tasks(states, *_):
+        tasks.extend(states.blocks.glom().map(len).collect())
+        leave(states)
+
+    monkeypatch.setattr("lotwise.models.training_set._MAX_BLOCK_RESIDUALS", len(ROWS))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(Evolving, "__exit__", note_tasks)
+    assert boost(data, fits, 0, measure=[0]).errors == expected and tasks == [4] * 6
