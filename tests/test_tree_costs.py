@@ -217,3 +217,17 @@ def test_many_tiles_share_few_tasks(spark, data, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
     monkeypatch.setattr(Evolving, "__exit__", note_tasks)
     assert boost(data, fits, 0, measure=[0]).errors == expected and tasks == [4] * 6
+
+
+def test_a_forest_with_a_share_of_the_cores_leaves_the_others_free_and_grows_the_same_trees(spark, data, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    alone, beside = (RandomForest(trees=4, core_share=share).fit(data).pieces for share in (1.0, 0.5))
+    tasks = [each.where("node > 0").select(F.spark_partition_id()).distinct().count() for each in (alone, beside)]
+    assert tasks[1] <= 3 < tasks[0] and sorted(beside.collect()) == sorted(alone.collect())
+
+
+@pytest.mark.parametrize("shape", [(50, 4), (50, 1), (1, 4)])
+def test_bins_reach_their_branch_feature_by_feature(shape):
+    bins = np.asfortranarray(np.random.default_rng(0).integers(0, 256, shape, np.uint8))
+    back = Compressed.of(bins).array()
+    assert back.flags.f_contiguous and np.array_equal(back, bins)
